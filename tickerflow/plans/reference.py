@@ -14,7 +14,12 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 # File stems that define shared tables rather than queries, and their CTE names.
-SHARED = {"mentions_table": "mentions", "bars_table": "bars", "quarters_table": "quarters"}
+SHARED = {
+    "mentions_table": "mentions",
+    "bars_table": "bars",
+    "quarters_table": "quarters",
+    "listed_table": "listed",
+}
 
 
 def _body(path: Path) -> str:
