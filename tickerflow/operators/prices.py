@@ -44,15 +44,20 @@ INDICATOR_COLUMNS = [f"ma_{n}" for n in MA_SPANS] + [
 ]
 
 
-def finite_bars(raw: DataFrame) -> DataFrame:
-    """Bar rows with a clean ticker and NaN or infinite numbers as NULL."""
+def finite_values(raw: DataFrame) -> DataFrame:
+    """Bar rows with a clean ticker and NaN or infinite numbers as NULL; nothing dropped."""
     return raw.select(
         clean_ticker("stock").alias("stock"),
         F.col("date").cast("date").alias("date"),
         *[finite(F.col(c).cast("double")).alias(c) for c in ("open", "high", "low", "close", "adj_close")],
         F.col("volume").cast("bigint").alias("volume"),
         *[finite(F.col(c).cast("double")).alias(c) for c in ("dividend", "split")],
-    ).where(F.col("stock").isNotNull() & F.col("date").isNotNull())
+    )
+
+
+def finite_bars(raw: DataFrame) -> DataFrame:
+    """`finite_values` rows that have a ticker and a date."""
+    return finite_values(raw).where(F.col("stock").isNotNull() & F.col("date").isNotNull())
 
 
 def clean_bars(raw: DataFrame) -> DataFrame:
@@ -218,6 +223,6 @@ def tracked_stocks(raw: DataFrame) -> DataFrame:
 
 def merge_history(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     """Stored and fetched bars in one history: whole-row repeats once, revisions side by side."""
-    left = finite_bars(stored).select(*BAR_COLUMNS)
-    right = finite_bars(fetched.select(*BAR_COLUMNS)).select(*BAR_COLUMNS)
-    return left.unionByName(right).distinct()
+    left = finite_values(stored.select(*BAR_COLUMNS))
+    right = finite_values(fetched.select(*BAR_COLUMNS))
+    return left.unionByName(right).where(F.col("stock").isNotNull()).distinct()

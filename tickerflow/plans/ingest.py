@@ -1 +1,162 @@
-"""placeholder"""
+"""Ingest jobs: landed payloads to typed tables, with keyed appends and snapshot replacement.
+
+Writers store below the shared checkpoint folder unless a target is given,
+and each job returns what its table holds afterwards.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickerflow.functions import clean_ticker, parse_iso_date, round_decimal
+from tickerflow.operators.dedup import keep_one
+from tickerflow.operators.news import MENTION_COLUMNS, clean_mention_rows
+from tickerflow.operators.prices import BAR_COLUMNS, INDICATOR_COLUMNS, clean_bars, merge_history, with_indicators
+from tickerflow.session import new_store_path
+from tickerflow.sinks import append_new, replace_table
+from tickerflow.sources import payloads as parse
+from tickerflow.sources.tables import read_table
+
+MENTION_KEYS = ["stock", "time_published"]
+BAR_KEYS = ["stock", "date"]
+
+
+def feed_mentions(items: DataFrame) -> DataFrame:
+    """Feed items flattened to one mention per (stock, time_published).
+
+    Overlapping polls repeat an article; the earliest poll wins, then the
+    lowest item id, then the earliest entry in the ticker array.
+    """
+    rows = parse.feed_mention_rows(items)
+    first = keep_one(rows, MENTION_KEYS, [F.col("polled_at"), F.col("item_id"), F.col("pos")])
+    return first.select(*parse.MENTION_ROW_COLUMNS)
+
+
+def ingest_news_feed(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Append feed mentions whose key the stored mentions table lacks; return the table.
+
+    A rerun over the same items appends nothing.
+    """
+    target = target or new_store_path(spark, "feed_mentions")
+    append_new(feed_mentions(read_table(spark, root, "feed_items")), target, MENTION_KEYS)
+    return spark.read.parquet(target)
+
+
+def feed_item_drops(spark: SparkSession, root: str) -> DataFrame:
+    """How many feed items were dropped for an unparseable time or for having no ticker."""
+    return parse.feed_drop_counts(read_table(spark, root, "feed_items"))
+
+
+def read_article_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed article, an overall-score row plus one row per ticker score."""
+    return parse.article_sentiment_rows(read_table(spark, root, "feed_items"))
+
+
+def triage_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Status of every landed price payload, flagging stocks with no usable payload."""
+    return parse.triage(read_table(spark, root, "price_payloads"))
+
+
+def failed_price_stocks(spark: SparkSession, root: str) -> DataFrame:
+    """Stocks whose every price payload failed, with the statuses seen."""
+    return parse.failed_stocks(triage_payloads(spark, root))
+
+
+def read_price_bars(spark: SparkSession, root: str) -> DataFrame:
+    """One row per stock, date and payload from every payload with a daily series."""
+    return parse.price_bar_rows(read_table(spark, root, "price_payloads"))
+
+
+def latest_payload_bars(payloads: DataFrame) -> DataFrame:
+    """Bars of usable payloads, one per (stock, date): latest fetch, then highest payload id."""
+    rows = parse.price_bar_rows(payloads, usable_only=True).where(
+        F.col("stock").isNotNull() & F.col("date").isNotNull()
+    )
+    latest = keep_one(rows, BAR_KEYS, [F.col("fetched_at"), F.col("payload_id")], largest=True)
+    return latest.select(*BAR_COLUMNS)
+
+
+def new_bars_with_indicators(fetched: DataFrame, stored: DataFrame) -> DataFrame:
+    """Fetched bars not yet stored, with indicators computed over each stock's whole history.
+
+    Only stocks that have fetched bars are read from the stored history, and
+    a fetched bar replaces a stored one on the same day for the computation.
+    """
+    stocks = fetched.select("stock").distinct()
+    kept = stored.join(stocks, "stock", "left_semi").join(fetched.select(*BAR_KEYS), BAR_KEYS, "left_anti")
+    history = fetched.unionByName(kept.select(*BAR_COLUMNS))
+    indicators = with_indicators(history)
+    fresh = indicators.join(fetched.select(*BAR_KEYS), BAR_KEYS, "left_semi").join(
+        stored.select(*BAR_KEYS), BAR_KEYS, "left_anti"
+    )
+    return fresh.select(*BAR_COLUMNS, *INDICATOR_COLUMNS)
+
+
+def ingest_daily_prices(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Append new payload bars with indicators to the prices table; return the table."""
+    payloads = read_table(spark, root, "price_payloads")
+    stored = clean_bars(read_table(spark, root, "daily_bars"))
+    fresh = new_bars_with_indicators(latest_payload_bars(payloads), stored)
+    target = target or new_store_path(spark, "prices")
+    append_new(fresh, target, BAR_KEYS)
+    return spark.read.parquet(target)
+
+
+def merge_bar_history(spark: SparkSession, root: str) -> DataFrame:
+    """Stored bars and payload bars in one history, whole-row repeats once."""
+    fetched = parse.price_bar_rows(read_table(spark, root, "price_payloads"))
+    return merge_history(read_table(spark, root, "daily_bars"), fetched)
+
+
+def import_overview(spark: SparkSession, root: str) -> DataFrame:
+    """One row per company from overview payloads: the latest fetch, then highest payload id."""
+    rows = parse.overview_rows(read_table(spark, root, "overview_payloads"))
+    latest = keep_one(rows, ["symbol"], [F.col("fetched_at"), F.col("payload_id")], largest=True)
+    columns = ["name", "sector", *parse.OVERVIEW_NUMBERS.values(), *parse.OVERVIEW_DATES.values()]
+    return latest.select("symbol", *columns)
+
+
+def calendar_snapshot(calendar: DataFrame, bars: DataFrame) -> DataFrame:
+    """The first upcoming report of every calendar stock that has stored bars.
+
+    Calendar order: earliest report date, then earliest fiscal end, then the
+    smallest estimate text, missing values last.
+    """
+    rows = calendar.select(
+        clean_ticker("symbol").alias("stock"),
+        parse_iso_date("report_date").alias("report_date"),
+        parse_iso_date("fiscal_date_ending").alias("fiscal_date_ending"),
+        F.col("estimate").alias("estimate_text"),
+        "currency",
+    )
+    priced = bars.select(clean_ticker("stock").alias("stock")).distinct()
+    order = []
+    for c in ("report_date", "fiscal_date_ending", "estimate_text"):
+        order += [F.col(c).isNull(), F.col(c)]
+    first = keep_one(rows.join(priced, "stock", "left_semi"), ["stock"], order)
+    return first.select(
+        "stock",
+        "report_date",
+        "fiscal_date_ending",
+        round_decimal("estimate_text", 15, 2).alias("estimate"),
+        "currency",
+    )
+
+
+def refresh_earnings_calendar(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Replace the upcoming-earnings snapshot as a whole; fails before writing if a stock repeats."""
+    snapshot = calendar_snapshot(read_table(spark, root, "earnings_calendar"), read_table(spark, root, "daily_bars"))
+    target = target or new_store_path(spark, "future_earnings")
+    replace_table(snapshot, target, ["stock"])
+    return spark.read.parquet(target)
+
+
+def mention_batch(raw: DataFrame) -> DataFrame:
+    """Stored-mention rows cleaned for appending, repeats kept."""
+    return clean_mention_rows(raw).select(*MENTION_COLUMNS)
+
+
+def append_mentions(batch: DataFrame, target: str) -> int:
+    """Append batch mentions whose key the target lacks; the lowest ingest_seq wins in the batch."""
+    return append_new(batch.select(*MENTION_COLUMNS), target, MENTION_KEYS, [F.col("ingest_seq")])

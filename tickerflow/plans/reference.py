@@ -19,6 +19,7 @@ SHARED = {
     "bars_table": "bars",
     "quarters_table": "quarters",
     "listed_table": "listed",
+    "payload_bars_table": "payload_bars",
 }
 
 

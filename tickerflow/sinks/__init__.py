@@ -30,16 +30,17 @@ def append_new(
     batch: DataFrame,
     target: str,
     keys: Sequence[str],
-    order: Sequence[Column],
+    order: Sequence[Column] | None = None,
 ) -> int:
     """Append the batch rows whose key the target lacks; the stored row always wins.
 
     Within the batch one row per key survives, chosen by `order` (smallest
-    first). Running the same batch again appends nothing. Returns the number
-    of rows appended.
+    first); without `order` the batch must already be unique on `keys`.
+    Running the same batch again appends nothing. Returns the number of rows
+    appended.
     """
     spark = batch.sparkSession
-    fresh = keep_one(batch, keys, order).select(*batch.columns)
+    fresh = keep_one(batch, keys, order).select(*batch.columns) if order else batch
     stored = read_if_exists(spark, target, batch.schema)
     if stored is not None:
         fresh = fresh.join(stored.select(*keys), list(keys), "left_anti")
