@@ -20,6 +20,8 @@ SHARED = {
     "quarters_table": "quarters",
     "listed_table": "listed",
     "payload_bars_table": "payload_bars",
+    "articles_table": "articles",
+    "article_scores_table": "article_scores",
 }
 
 
