@@ -171,14 +171,15 @@ def usable_quarters(table: DataFrame) -> DataFrame:
 
 
 def join_latest_quarter(bars: DataFrame, quarters: DataFrame, on: str = "reported_date",
-                        prefix: str = "earnings_") -> DataFrame:
+                        prefix: str = "earnings_", keep_stocks_without: bool = False) -> DataFrame:
     """Backward as-of join: each bar takes the whole latest quarter published strictly before it.
 
     Bars and quarters are stacked into one per-stock series; on a shared day
     the bar sorts first, so a quarter published that day is not yet visible.
     The quarter travels as one struct, so fields of different quarters never
-    mix. Bars without an earlier quarter are dropped. One sort per stock, no
-    inequality join.
+    mix. Bars without an earlier quarter are dropped; with
+    `keep_stocks_without`, stocks that have no quarter at all keep their bars
+    with NULL earnings. One sort per stock, no inequality join.
     """
     q = quarters.select(
         "stock",
@@ -200,7 +201,11 @@ def join_latest_quarter(bars: DataFrame, quarters: DataFrame, on: str = "reporte
     )
     w = by_stock(["date", "_side", "_fiscal"]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     seen = stacked.withColumn("_latest", F.last("_quarter", ignorenulls=True).over(w))
-    out = seen.where((F.col("_side") == 0) & F.col("_latest").isNotNull())
+    matched = F.col("_latest").isNotNull()
+    if keep_stocks_without:
+        seen = seen.withColumn("_has_q", F.max("_side").over(Window.partitionBy("stock")))
+        matched = matched | (F.col("_has_q") == 0)
+    out = seen.where((F.col("_side") == 0) & matched)
     return out.select(
         "stock",
         "date",

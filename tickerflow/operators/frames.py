@@ -42,3 +42,16 @@ def carry_forward(col: str | Column, window: WindowSpec) -> Column:
     return F.last(c, ignorenulls=True).over(
         window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+
+
+def materialize(df):
+    """Compute `df` once into the shared checkpoint folder and continue from the stored copy.
+
+    Used where several aggregates read the same expensive rows: they then read
+    the checkpoint instead of recomputing the plan, and a lost executor costs
+    a re-read, not a recomputation from the landed tables.
+    """
+    from tickerflow.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerflow.operators.frames import materialize
+
 
 def top_n(df: DataFrame, order: Sequence[Column], n: int, rank_col: str = "rank") -> DataFrame:
     """The first n rows by `order`, numbered 1..n.
@@ -45,11 +47,10 @@ def number_all(df: DataFrame, order: Sequence[Column], col: str = "position") ->
     per partition reaches the broadcast side, so it is bounded by the
     partition count, not the data.
     """
-    sorted_rows = (
+    sorted_rows = materialize(
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     sizes = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"), F.min("_id").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -1 +1,495 @@
-"""placeholder"""
+"""Forecast jobs: feature tables, per-stock close models, predictions, metrics and picks.
+
+Per-stock linear models come from `operators.models` (normal equations built
+by Spark aggregates). The pooled boosted-tree jobs use MLlib's
+`GBTRegressor` on all stocks at once, with prices expressed relative to the
+day's open so stocks of any price level share one model.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+import numpy as np
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickerflow.functions import utc_instant
+from tickerflow.operators import features as feats
+from tickerflow.operators import models as ops
+from tickerflow.operators.frames import by_stock, materialize
+from tickerflow.operators.news import daily_sentiment
+from tickerflow.operators.prices import INDICATOR_COLUMNS, price_indicators
+from tickerflow.operators.ranking import top_n, top_n_per_group
+from tickerflow.plans import common
+from tickerflow.session import new_store_path
+from tickerflow.sinks import append_new
+
+AS_OF = "2023-07-01 00:00:00"
+MIN_TRAIN, MIN_TEST = 30, 2
+
+
+# ---------------------------------------------------------------- feature tables
+
+def feature_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Internal wide feature rows: published columns plus the current-bar inputs."""
+    enriched = feats.enriched_bars(common.bars(spark, root), common.quarters(spark, root), common.mentions(spark, root))
+    return feats.feature_rows(enriched)
+
+
+def feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """Point-in-time training rows: today's open, target close and the previous bar's values."""
+    return feats.feature_table(feature_rows(spark, root))
+
+
+def time_split(spark: SparkSession, root: str, months: int = 2) -> DataFrame:
+    """Train or test per feature row: the last `months` before each stock's latest date are test."""
+    return feats.with_split(feature_table(spark, root), months).select("stock", "date", "cutoff", "split")
+
+
+def resample_features(spark: SparkSession, root: str, period: str = "weekly") -> DataFrame:
+    """Weekly or monthly model inputs from the daily indicator rows."""
+    indicators = price_indicators(common.bars(spark, root))
+    return feats.resample_features(indicators, daily_sentiment(common.mentions(spark, root)), period)
+
+
+# ---------------------------------------------------------------- per-stock models
+
+def modelling_rows(spark: SparkSession, root: str, months: int = 2) -> DataFrame:
+    """Feature rows with split, model input `x`, current-bar input `x_now` and target `y`."""
+    rows = feats.with_split(feature_rows(spark, root), months)
+    current = ["open"] + [f"cur_{c}" for c in feats.LAGGED]
+    return rows.select(
+        "stock", "date", "split", ops.feature_vector(feats.FEATURES, "x"), ops.feature_vector(current, "x_now"),
+        F.col("target").alias("y"),
+    )
+
+
+def eligible(rows: DataFrame, keys: Sequence[str], min_train: int, min_test: int) -> DataFrame:
+    """Keys with enough train and test rows, with both counts."""
+    counts = rows.groupBy(*keys).agg(
+        F.count(F.when(F.col("split") == "train", F.lit(1))).alias("n_train"),
+        F.count(F.when(F.col("split") == "test", F.lit(1))).alias("n_test"),
+    )
+    return counts.where((F.col("n_train") >= min_train) & (F.col("n_test") >= min_test))
+
+
+def fit_and_evaluate(rows: DataFrame, keys: Sequence[str], k: int, min_train: int = MIN_TRAIN,
+                     min_test: int = MIN_TEST) -> DataFrame:
+    """Fit per key on train rows, score the test rows; one row per eligible key with model and metrics."""
+    keys = list(keys)
+    ok_keys = eligible(rows, keys, min_train, min_test)
+    rows = materialize(rows.join(ok_keys.select(*keys), keys, "left_semi"))
+    fits = ops.fit_least_squares(rows.where(F.col("split") == "train"), keys, k)
+    scored = rows.where(F.col("split") == "test").join(fits.where(F.col("status") == "ok"), keys).withColumn(
+        "prediction", ops.predict()
+    )
+    metrics = ops.holdout_metrics(scored, keys).drop("n_test")
+    return (
+        ok_keys.join(fits.drop("n_train"), keys, "left")
+        .join(metrics, keys, "left")
+        .withColumn("status", F.coalesce(F.col("status"), F.lit("failed")))
+    )
+
+
+def price_models(spark: SparkSession, root: str, as_of=AS_OF, rows: DataFrame | None = None) -> DataFrame:
+    """One least-squares close model per stock with holdout metrics (not stored)."""
+    rows = modelling_rows(spark, root) if rows is None else rows
+    fitted = fit_and_evaluate(rows, ["stock"], len(feats.FEATURES))
+    return fitted.withColumn("trained_at", utc_instant(as_of)).withColumn(
+        "features", F.array(*[F.lit(f) for f in feats.FEATURES])
+    )
+
+
+MODEL_COLUMNS = ["stock", "trained_at", "rmse", "n_train", "n_test", "features", "coef", "means", "intercept",
+                 "status", "nrmse", "r2"]
+
+
+def train_price_models(spark: SparkSession, root: str, target: str | None = None, as_of=AS_OF,
+                       rows: DataFrame | None = None) -> DataFrame:
+    """Fit and store one close model per stock; report holdout accuracy and failures per stock."""
+    target = target or new_store_path(spark, "price_models")
+    price_models(spark, root, as_of, rows).select(*MODEL_COLUMNS).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).select("stock", "n_train", "n_test", "rmse", "nrmse", "r2", "status")
+
+
+def stored_models(spark: SparkSession, root: str, models: str | None = None,
+                  rows: DataFrame | None = None) -> DataFrame:
+    """The model table at `models`, or freshly trained and stored ones."""
+    if models is None:
+        models = new_store_path(spark, "price_models")
+        train_price_models(spark, root, models, rows=rows)
+    return spark.read.parquet(models)
+
+
+def score_range(rows: DataFrame, models: DataFrame, requested: DataFrame, start: str, end: str) -> DataFrame:
+    """Forecasts for rows dated start..end from the current-bar inputs, dated one day later.
+
+    Status: ok, no_model (stock has no model), failed (the model or its score
+    is unusable); a requested stock without rows in range gets one no_data row.
+    """
+    in_range = rows.where(F.col("date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end)))).join(
+        requested, "stock", "left_semi"
+    )
+    m = models.select("stock", "coef", "means", "intercept", F.col("status").alias("_fit"))
+    scored = in_range.join(m, "stock", "left").withColumn("_p", ops.predict("x_now"))
+    status = (
+        F.when(F.col("_fit").isNull(), "no_model")
+        .when((F.col("_fit") != "ok") | F.col("_p").isNull() | F.isnan("_p"), "failed")
+        .otherwise("ok")
+    )
+    out = scored.select(
+        "stock",
+        F.date_add("date", 1).alias("date"),
+        F.col("date").alias("feature_date"),
+        F.when(status == "ok", F.col("_p")).alias("prediction"),
+        status.alias("status"),
+    )
+    missing = requested.join(in_range.select("stock").distinct(), "stock", "left_anti").select(
+        "stock",
+        F.lit(None).cast("date").alias("date"),
+        F.lit(None).cast("date").alias("feature_date"),
+        F.lit(None).cast("double").alias("prediction"),
+        F.lit("no_data").alias("status"),
+    )
+    return out.unionByName(missing)
+
+
+def predict_prices(spark: SparkSession, root: str, start: str = "2023-05-01", end: str = "2023-06-30",
+                   stocks: Sequence[str] | None = None, models: str | None = None,
+                   target: str | None = None) -> DataFrame:
+    """Score each bar in start..end with its stock's model; store and return the forecasts."""
+    bars = common.bars(spark, root)
+    if stocks is None:
+        requested = bars.select("stock").distinct()
+    else:
+        requested = spark.createDataFrame([(s.strip().upper(),) for s in stocks], "stock string").distinct()
+    rows = materialize(modelling_rows(spark, root))
+    forecasts = score_range(rows, stored_models(spark, root, models, rows), requested, start, end)
+    target = target or new_store_path(spark, "predictions")
+    append_new(forecasts, target, ["stock", "feature_date"])
+    return spark.read.parquet(target)
+
+
+def next_bar_actuals(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each ok forecast beside the close of the stock's next bar after the feature date."""
+    w = by_stock()
+    nxt = bars.select(
+        "stock", F.col("date").alias("feature_date"),
+        F.lead("date").over(w).alias("actual_date"), F.lead("close").over(w).alias("actual_close"),
+    )
+    ok = forecasts.where(F.col("status") == "ok").select("stock", "feature_date", "prediction")
+    joined = ok.join(nxt, ["stock", "feature_date"], "left")
+    return joined.select(
+        "stock", "feature_date", "prediction", "actual_date", "actual_close",
+        (F.col("prediction") - F.col("actual_close")).alias("error"),
+    )
+
+
+def predictions_vs_actual(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts beside the actual close of the next bar."""
+    return next_bar_actuals(predict_prices(spark, root), common.bars(spark, root))
+
+
+def worst_predictions(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """Per stock, the n forecast dates with the largest absolute error."""
+    pairs = predictions_vs_actual(spark, root).where(F.col("error").isNotNull()).withColumn(
+        "abs_error", F.abs("error")
+    )
+    ranked = top_n_per_group(pairs, ["stock"], [F.col("abs_error").desc(), F.col("feature_date").asc()], n)
+    return ranked.select("stock", "rank", "feature_date", "abs_error")
+
+
+def regression_metrics(spark: SparkSession, root: str, p: int | None = None) -> DataFrame:
+    """RMSE, normalised RMSE, R squared and adjusted R squared of the forecasts per stock."""
+    return ops.regression_metrics(predictions_vs_actual(spark, root), len(feats.FEATURES) if p is None else p)
+
+
+def sentiment_ablation(spark: SparkSession, root: str) -> DataFrame:
+    """Holdout accuracy with and without the sentiment inputs, for stocks in the news.
+
+    The variant without sentiment sets those inputs to a constant, which the
+    fit gives zero weight: the same as leaving them out, on the same rows.
+    """
+    rows = modelling_rows(spark, root).join(common.mentions(spark, root).select("stock").distinct(), "stock",
+                                            "left_semi")
+    drop = [feats.FEATURES.index(c) for c in feats.SENTIMENT_FEATURES]
+    without = F.transform("x", lambda v, i: F.when(i.isin(drop), F.lit(0.0)).otherwise(v))
+    both = rows.withColumn("variant", F.lit("with")).unionByName(
+        rows.withColumn("x", without).withColumn("variant", F.lit("without"))
+    )
+    fitted = fit_and_evaluate(both, ["stock", "variant"], len(feats.FEATURES))
+    return fitted.select("stock", "variant", "n_test", "rmse", "nrmse", "r2")
+
+
+# ---------------------------------------------------------------- horizons and picks
+
+DAILY_INPUTS = ["adj_close", "volume", *INDICATOR_COLUMNS]
+PERIOD_INPUTS = ["adj_close", "volume", "ma_30", "ma_200", "high_52w", "low_52w", "sentiment"]
+HOLDOUT_MONTHS = {"daily": 12, "weekly": 2, "monthly": 2}
+
+
+def horizon_rows(series: DataFrame, horizon: str, inputs: list[str], width: int) -> DataFrame:
+    """Lagged inputs (padded to `width` with constants), target close and current inputs per row."""
+    w = by_stock()
+    pad = [F.lit(0.0)] * (width - len(inputs))
+    lagged = series.select(
+        "stock", "date", "close",
+        F.array(*[F.nanvl(F.lag(c).over(w).cast("double"), F.lit(None).cast("double")) for c in inputs], *pad).alias("x"),
+        F.array(*[F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")) for c in inputs], *pad).alias("x_now"),
+        F.row_number().over(w).alias("_n"),
+    )
+    out = feats.with_split(lagged, HOLDOUT_MONTHS[horizon])
+    return out.select(
+        "stock", F.lit(horizon).alias("horizon"), "date", "split", "x", "x_now", F.col("close").alias("y"),
+        (F.col("_n") == 1).alias("_first"),
+    )
+
+
+def score_stocks(spark: SparkSession, root: str) -> DataFrame:
+    """Per stock and horizon: fit on lagged rows, holdout metrics, and a forecast from the newest row."""
+    bars = common.bars(spark, root)
+    indicators = price_indicators(bars)
+    daily = daily_sentiment(common.mentions(spark, root))
+    width = len(DAILY_INPUTS)
+    series = [horizon_rows(indicators, "daily", DAILY_INPUTS, width)]
+    for period in ("weekly", "monthly"):
+        resampled = feats.resample_features(indicators, daily, period).withColumnRenamed("period_end", "date")
+        series.append(horizon_rows(resampled, period, PERIOD_INPUTS, width))
+    rows = materialize(series[0].unionByName(series[1]).unionByName(series[2]))
+    keys = ["stock", "horizon"]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct("x_now", "y"), "date").alias("_last"))
+    fitted = fit_and_evaluate(rows.where(~F.col("_first")), keys, width, min_train=10)
+    p = F.when(F.col("horizon") == "daily", F.lit(len(DAILY_INPUTS))).otherwise(F.lit(len(PERIOD_INPUTS)))
+    out = fitted.where(F.col("status") == "ok").join(newest, keys).select(
+        *keys, "n_test", "nrmse", "r2", ops.adjusted_r2(F.col("r2"), F.col("n_test"), p).alias("adj_r2"),
+        ops.predict("_last.x_now").alias("prediction"), F.col("_last.y").alias("cur_price"),
+    )
+    return out.withColumn("ratio", F.try_divide(F.col("prediction"), F.col("cur_price")))
+
+
+def accurate(scores: DataFrame, horizon: str) -> DataFrame:
+    """Rows of one horizon whose adjusted R squared is below 2 or NULL; daily also needs r2 > 0."""
+    rows = scores.where((F.col("horizon") == horizon) & (F.col("adj_r2").isNull() | (F.col("adj_r2") < 2)))
+    if horizon == "daily":
+        rows = rows.where(F.col("r2") > 0)
+    return rows
+
+
+def best_upside(scores: DataFrame, horizon: str, n: int = 10) -> DataFrame:
+    return top_n(accurate(scores, horizon), [F.col("ratio").desc_nulls_last(), F.col("stock").asc()], n)
+
+
+def pick(scores: DataFrame, horizon: str = "daily", upside: int = 10, n: int = 5) -> DataFrame:
+    """From the `upside` best forecast ratios, the n most accurate models."""
+    best = best_upside(scores, horizon, upside).drop("rank")
+    picks = top_n(best, [F.col("nrmse").asc_nulls_last(), F.col("stock").asc()], n)
+    return picks.select("horizon", "rank", "stock", "ratio", "nrmse", "r2", "adj_r2")
+
+
+def recommend(spark: SparkSession, root: str, horizon: str = "daily") -> DataFrame:
+    """Five picks per horizon: best upside among accurate models, then lowest normalised RMSE."""
+    return pick(score_stocks(spark, root), horizon)
+
+
+def consensus_picks(spark: SparkSession, root: str) -> DataFrame:
+    """Stocks in both the weekly and the monthly top ten by forecast upside."""
+    scores = score_stocks(spark, root)
+    sides = []
+    for h in ("weekly", "monthly"):
+        sides.append(best_upside(scores, h).select(
+            "stock", *[F.col(c).alias(f"{h}_{c}") for c in ("ratio", "nrmse", "adj_r2")]
+        ))
+    return sides[0].join(sides[1], "stock").select(
+        "stock", "weekly_ratio", "weekly_nrmse", "weekly_adj_r2", "monthly_ratio", "monthly_nrmse", "monthly_adj_r2"
+    )
+
+
+# ---------------------------------------------------------------- close-on-open line, registry
+
+def close_on_open(bars: DataFrame, months: int = 12, as_of=AS_OF) -> DataFrame:
+    """Per stock: least-squares close = intercept + slope * open on train rows, metrics on the holdout."""
+    rows = feats.with_split(bars.where(F.col("open").isNotNull() & F.col("close").isNotNull()), months)
+    train = rows.where(F.col("split") == "train")
+    fit = train.groupBy("stock").agg(
+        F.count(F.lit(1)).alias("n_train"),
+        F.var_pop("open").alias("_vx"),
+        F.regr_slope("close", "open").alias("_slope"),
+        F.regr_intercept("close", "open").alias("_intercept"),
+    )
+    usable = (F.col("n_train") >= 2) & (F.col("_vx") > 0)
+    fit = fit.select(
+        "stock", "n_train", F.when(usable, F.col("_slope")).alias("slope"),
+        F.when(usable, F.col("_intercept")).alias("intercept"),
+    )
+    test = rows.where(F.col("split") == "test").join(fit, "stock").withColumn(
+        "prediction", F.col("intercept") + F.col("slope") * F.col("open")
+    ).withColumn("y", F.col("close"))
+    counts = rows.where(F.col("split") == "test").groupBy("stock").agg(F.count(F.lit(1)).alias("n_test"))
+    metrics = ops.holdout_metrics(test.where(F.col("prediction").isNotNull()), ["stock"]).drop("n_test")
+    return (
+        fit.join(counts, "stock", "left")
+        .join(metrics, "stock", "left")
+        .select(
+            "stock", "n_train", F.coalesce(F.col("n_test"), F.lit(0)).cast("bigint").alias("n_test"),
+            "slope", "intercept", "rmse", "nrmse", "r2",
+        )
+        .withColumn("trained_at", utc_instant(as_of))
+    )
+
+
+def linear_close_forecast(spark: SparkSession, root: str, months: int = 12) -> DataFrame:
+    """Per stock close-on-open line with holdout RMSE, normalised RMSE and R squared."""
+    return close_on_open(common.bars(spark, root), months).drop("trained_at")
+
+
+REGISTRY_COLUMNS = ["stock", "trained_at", "rmse", "slope", "intercept", "n_train"]
+
+
+def registry_snapshot(bars: DataFrame, through: str, months: int = 12) -> DataFrame:
+    """Close-on-open models as they would have been trained on bars up to `through`."""
+    cut = bars.where(F.col("date") <= F.to_date(F.lit(through)))
+    return close_on_open(cut, months, f"{through} 23:59:59").where(F.col("slope").isNotNull()).select(
+        *REGISTRY_COLUMNS
+    )
+
+
+def promote_models(spark: SparkSession, root: str, policy: str = "BETTER") -> DataFrame:
+    """Offer models trained on all bars to a registry trained through 2022; apply the policy.
+
+    The registry holds, per stock, the close-on-open model fitted on bars up
+    to 2022-12-31; candidates are fitted on the whole history.
+    """
+    bars = common.bars(spark, root)
+    stored = registry_snapshot(bars, "2022-12-31")
+    candidates = close_on_open(bars).where(F.col("slope").isNotNull()).select(*REGISTRY_COLUMNS)
+    return ops.promote_models(stored, candidates, policy)
+
+
+def resolve_models(spark: SparkSession, root: str, stocks: Sequence[str] | None = None) -> DataFrame:
+    """Newest stored model per requested stock; stocks without one are trained now.
+
+    The stored registry keeps dated versions fitted through mid-2021 and
+    through 2021 for stocks whose bars start before 2020; later listings have
+    no stored model and are fitted on their whole history. `source` tells
+    which path each stock took.
+    """
+    bars = common.bars(spark, root)
+    early = bars.groupBy("stock").agg(F.min("date").alias("first")).where(F.col("first") < F.to_date(F.lit("2020-01-01")))
+    history = bars.join(early.select("stock"), "stock", "left_semi")
+    registry = registry_snapshot(history, "2021-06-30").unionByName(registry_snapshot(history, "2021-12-31"))
+    if stocks is None:
+        requested = bars.select("stock").distinct()
+    else:
+        requested = spark.createDataFrame([(s.strip().upper(),) for s in stocks], "stock string").distinct()
+    found = ops.newest_models(registry).join(requested, "stock", "left_semi").withColumn("source", F.lit("stored"))
+    missing = requested.join(found.select("stock"), "stock", "left_anti")
+    trained = close_on_open(bars.join(missing, "stock", "left_semi")).select(*REGISTRY_COLUMNS).withColumn(
+        "source", F.lit("trained")
+    )
+    return found.unionByName(trained)
+
+
+# ---------------------------------------------------------------- pooled boosted trees
+
+PRICE_INPUTS = ["prev_adj_close", "prev_ma_30", "prev_ma_200", "prev_high_52w", "prev_low_52w"]
+MISSING = -1e9
+
+
+def relative_rows(rows: DataFrame) -> DataFrame:
+    """Pooled-model rows: prices over today's open, log volume, EPS over open; label close/open."""
+    o = F.col("open")
+    return rows.where(o.isNotNull() & (o > 0) & F.col("target").isNotNull()).select(
+        "stock", "date", "open", "target",
+        *[F.coalesce(F.col(c) / o, F.lit(MISSING)).alias(c) for c in PRICE_INPUTS],
+        F.coalesce(F.log1p(F.greatest(F.col("prev_volume").cast("double"), F.lit(0.0))), F.lit(MISSING)).alias(
+            "prev_volume"
+        ),
+        F.coalesce(F.col("prev_earnings_reported_eps") / o, F.lit(MISSING)).alias("prev_earnings_reported_eps"),
+        *[F.coalesce(F.col(c), F.lit(MISSING)).alias(c) for c in feats.SENTIMENT_FEATURES],
+        (F.col("target") / o).alias("label"),
+    )
+
+
+TREE_INPUTS = PRICE_INPUTS + ["prev_volume", "prev_earnings_reported_eps", *feats.SENTIMENT_FEATURES]
+
+
+def assembled(rows: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=TREE_INPUTS, outputCol="features").transform(relative_rows(rows))
+
+
+def pooled_rmse(model, rows: DataFrame) -> float:
+    """RMSE in price units of a relative-close model on the given rows."""
+    pred = model.transform(rows).select(((F.col("prediction") * F.col("open") - F.col("target")) ** 2).alias("se"))
+    return float(pred.agg(F.sqrt(F.avg("se"))).first()[0])
+
+
+def trial_settings(trial: int) -> dict:
+    """Seeded random setting of one trial: learning rate log-uniform, depth, sampling rates."""
+    rng = np.random.default_rng(trial)
+    return {
+        "learning_rate": float(10 ** rng.uniform(-5, 0)),
+        "max_depth": int(rng.integers(3, 11)),
+        "row_sampling": float(rng.uniform(0.1, 1.0)),
+        "feature_sampling": float(rng.uniform(0.1, 1.0)),
+    }
+
+
+def gbt(settings: dict | None = None, trees: int = 20, seed: int = 42) -> GBTRegressor:
+    s = settings or {"learning_rate": 0.1, "max_depth": 5, "row_sampling": 0.8, "feature_sampling": 0.8}
+    return GBTRegressor(
+        featuresCol="features", labelCol="label", maxIter=trees, stepSize=s["learning_rate"],
+        maxDepth=s["max_depth"], subsamplingRate=s["row_sampling"],
+        featureSubsetStrategy=str(round(s["feature_sampling"], 4)), seed=seed,
+    )
+
+
+def tune_price_model(spark: SparkSession, root: str, trials: int = 100, trees: int = 10,
+                     parallel: int = 4) -> DataFrame:
+    """Random search over boosted-tree settings, scored on time-ordered validation rows.
+
+    Validation is the last two calendar months of each stock's training rows;
+    test rows never take part. Trials run as concurrent Spark jobs over one
+    persisted copy of the training rows.
+    """
+    train = feats.with_split(feature_table(spark, root), 2).where(F.col("split") == "train").drop("cutoff", "split")
+    inner = feats.with_split(train, 2)
+    fit_rows = assembled(inner.where(F.col("split") == "train")).persist()
+    valid_rows = assembled(inner.where(F.col("split") == "test")).persist()
+
+    def run(trial: int):
+        s = trial_settings(trial)
+        model = gbt(s, trees).fit(fit_rows)
+        return (trial, s["learning_rate"], s["max_depth"], s["row_sampling"], s["feature_sampling"],
+                pooled_rmse(model, valid_rows))
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        results = list(pool.map(run, range(trials)))
+    fit_rows.unpersist()
+    valid_rows.unpersist()
+    table = spark.createDataFrame(
+        results, "trial int, learning_rate double, max_depth int, row_sampling double, feature_sampling double, rmse double"
+    )
+    best = top_n(table, [F.col("rmse").asc_nulls_last(), F.col("trial").asc()], 1).select("trial")
+    return table.join(best.withColumn("best", F.lit(True)), "trial", "left").select(
+        "trial", "learning_rate", "max_depth", "row_sampling", "feature_sampling", "rmse",
+        F.coalesce(F.col("best"), F.lit(False)).alias("best"),
+    )
+
+
+def feature_importance(spark: SparkSession, root: str, trees: int = 20) -> DataFrame:
+    """Features ranked by importance in a pooled boosted-tree model of close over open.
+
+    `open` itself is the scale of every price input and of the label, so its
+    importance is 0 by construction; every other feature gets its share.
+    """
+    train = feats.with_split(feature_table(spark, root), 2).where(F.col("split") == "train")
+    model = gbt(trees=trees).fit(assembled(train))
+    weights = dict(zip(TREE_INPUTS, model.featureImportances.toArray().tolist()))
+    rows = [(f, float(weights.get(f, 0.0))) for f in feats.FEATURES]
+    table = spark.createDataFrame(rows, "feature string, importance double")
+    ranked = top_n(table, [F.col("importance").desc(), F.col("feature").asc()], len(rows))
+    return ranked.select("rank", "feature", "importance")
