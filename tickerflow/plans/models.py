@@ -402,8 +402,9 @@ MISSING = -1e9
 def relative_rows(rows: DataFrame) -> DataFrame:
     """Pooled-model rows: prices over today's open, log volume, EPS over open; label close/open."""
     o = F.col("open")
+    extra = [c for c in ("is_valid",) if c in rows.columns]
     return rows.where(o.isNotNull() & (o > 0) & F.col("target").isNotNull()).select(
-        "stock", "date", "open", "target",
+        "stock", "date", "open", "target", *extra,
         *[F.coalesce(F.col(c) / o, F.lit(MISSING)).alias(c) for c in PRICE_INPUTS],
         F.coalesce(F.log1p(F.greatest(F.col("prev_volume").cast("double"), F.lit(0.0))), F.lit(MISSING)).alias(
             "prev_volume"
@@ -438,38 +439,41 @@ def trial_settings(trial: int) -> dict:
     }
 
 
-def gbt(settings: dict | None = None, trees: int = 20, seed: int = 42) -> GBTRegressor:
+def gbt(settings: dict | None = None, trees: int = 20, seed: int = 42, early_stop: bool = False) -> GBTRegressor:
+    """MLlib boosted trees; with `early_stop`, rows flagged `is_valid` stop boosting once it stalls."""
     s = settings or {"learning_rate": 0.1, "max_depth": 5, "row_sampling": 0.8, "feature_sampling": 0.8}
-    return GBTRegressor(
+    model = GBTRegressor(
         featuresCol="features", labelCol="label", maxIter=trees, stepSize=s["learning_rate"],
         maxDepth=s["max_depth"], subsamplingRate=s["row_sampling"],
         featureSubsetStrategy=str(round(s["feature_sampling"], 4)), seed=seed,
     )
+    if early_stop:
+        model = model.setValidationIndicatorCol("is_valid")
+    return model
 
 
-def tune_price_model(spark: SparkSession, root: str, trials: int = 100, trees: int = 10,
-                     parallel: int = 4) -> DataFrame:
+def tune_price_model(spark: SparkSession, root: str, trials: int = 100, trees: int = 20,
+                     parallel: int = 8) -> DataFrame:
     """Random search over boosted-tree settings, scored on time-ordered validation rows.
 
     Validation is the last two calendar months of each stock's training rows;
-    test rows never take part. Trials run as concurrent Spark jobs over one
-    persisted copy of the training rows.
+    test rows never take part. Boosting stops early once the validation error
+    stalls, as the searched model would in use. Trials run as concurrent Spark
+    jobs over one checkpointed copy of the training rows.
     """
     train = feats.with_split(feature_table(spark, root), 2).where(F.col("split") == "train").drop("cutoff", "split")
-    inner = feats.with_split(train, 2)
-    fit_rows = assembled(inner.where(F.col("split") == "train")).persist()
-    valid_rows = assembled(inner.where(F.col("split") == "test")).persist()
+    inner = feats.with_split(train, 2).withColumn("is_valid", F.col("split") == "test")
+    rows = materialize(assembled(inner.select("stock", "date", "open", "target", "is_valid", *feats.FEATURES[1:])))
+    valid_rows = rows.where(F.col("is_valid"))
 
     def run(trial: int):
         s = trial_settings(trial)
-        model = gbt(s, trees).fit(fit_rows)
+        model = gbt(s, trees, early_stop=True).fit(rows)
         return (trial, s["learning_rate"], s["max_depth"], s["row_sampling"], s["feature_sampling"],
                 pooled_rmse(model, valid_rows))
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         results = list(pool.map(run, range(trials)))
-    fit_rows.unpersist()
-    valid_rows.unpersist()
     table = spark.createDataFrame(
         results, "trial int, learning_rate double, max_depth int, row_sampling double, feature_sampling double, rmse double"
     )

@@ -22,6 +22,9 @@ SHARED = {
     "payload_bars_table": "payload_bars",
     "articles_table": "articles",
     "article_scores_table": "article_scores",
+    "indicator_rows_table": "feature_rows_indicators",
+    "feature_rows_table": "feature_rows",
+    "feature_table_table": "feature_table_rows",
 }
 
 
