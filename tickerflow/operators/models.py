@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, DoubleType
 
 # Relative ridge penalty on the standardised system; keeps collinear features solvable.
 RIDGE = 1e-6
@@ -27,7 +28,7 @@ def feature_vector(cols: Sequence[str], name: str = "x") -> Column:
     return F.array(*[F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")) for c in cols]).alias(name)
 
 
-@pandas_udf("array<double>")
+@pandas_udf(ArrayType(DoubleType()))
 def solve_normal_equations(zz: pd.Series, zy: pd.Series, n: pd.Series) -> pd.Series:
     """Solve (Z'Z + ridge * n * I) b = Z'y for each row's packed upper-triangular Z'Z."""
     out = []
