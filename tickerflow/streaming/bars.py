@@ -10,6 +10,7 @@ from tickerflow.streaming.runner import (
     landed_stream,
     latest_version,
     run_until_drained,
+    stored_batches,
     write_batch,
     written_before,
 )
@@ -18,7 +19,7 @@ OUTPUT = ["stock", "date", "adj_close", *INDICATOR_COLUMNS]
 
 
 def stream_indicators(spark: SparkSession, history: str, landing: str, store: str, checkpoint: str,
-                      since: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                      since: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Indicator rows for bars as they land, using each stock's stored history for the warm-up.
 
     A micro-batch recomputes only the stocks it brings bars for, from the
@@ -29,11 +30,13 @@ def stream_indicators(spark: SparkSession, history: str, landing: str, store: st
     """
     bars_path, out_path = f"{store}/bars", f"{store}/indicators"
     stored = spark.read.parquet(history).select(*BAR_COLUMNS)
+    bar_schema = finite_bars(stored).schema
+    out_schema = with_indicators(clean_bars(stored)).select(*OUTPUT).schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = finite_bars(batch.select(*BAR_COLUMNS)).persist()
-        earlier = written_before(spark, bars_path, batch_id)
-        prior = stored if earlier is None else stored.unionByName(earlier.select(*BAR_COLUMNS))
+        earlier = written_before(spark, bars_path, batch_id, bar_schema)
+        prior = stored.unionByName(earlier.select(*BAR_COLUMNS))
         write_batch(fresh, bars_path, batch_id)
         starts = fresh.groupBy("stock").agg(F.min("date").alias("_from"))
         bars = clean_bars(prior.join(starts.select("stock"), "stock", "left_semi").unionByName(fresh))
@@ -44,4 +47,4 @@ def stream_indicators(spark: SparkSession, history: str, landing: str, store: st
         fresh.unpersist()
 
     run_until_drained(landed_stream(spark, landing, files_per_batch), handle, checkpoint, "stream_indicators")
-    return latest_version(spark.read.parquet(out_path), ["stock", "date"]).select(*OUTPUT)
+    return latest_version(stored_batches(spark, out_path, out_schema), ["stock", "date"]).select(*OUTPUT)

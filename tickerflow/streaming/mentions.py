@@ -13,19 +13,18 @@ from tickerflow.streaming.runner import (
     BATCH,
     landed_stream,
     run_until_drained,
+    stored_batches,
     write_batch,
     written_before,
 )
 
 
-def unseen(rows: DataFrame, stored: DataFrame | None, time_col: str = "time_published") -> DataFrame:
+def unseen(rows: DataFrame, stored: DataFrame, time_col: str = "time_published") -> DataFrame:
     """Rows whose key earlier micro-batches have not stored.
 
     Stored keys are read only within the batch's own time range, which the
     Parquet scan turns into row-group skipping.
     """
-    if stored is None:
-        return rows
     bounds = rows.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi")).first()
     if bounds["lo"] is None:
         return rows
@@ -34,7 +33,7 @@ def unseen(rows: DataFrame, stored: DataFrame | None, time_col: str = "time_publ
 
 
 def stream_mentions(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                    files_per_batch: int = 1) -> DataFrame:
+                    files_per_batch: int | None = None) -> DataFrame:
     """Store every feed mention key once, however many polls repeat it.
 
     Items are flattened per micro-batch; within a batch the earliest poll wins
@@ -42,13 +41,16 @@ def stream_mentions(spark: SparkSession, landing: str, target: str, checkpoint:
     first wins, so polls processed in order give the batch job's result.
     """
 
+    stream = landed_stream(spark, landing, files_per_batch)
+    schema = feed_mentions(spark.read.schema(stream.schema).parquet(landing)).schema
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = feed_mentions(batch)
-        fresh = unseen(rows, written_before(spark, target, batch_id))
+        fresh = unseen(rows, written_before(spark, target, batch_id, schema))
         write_batch(fresh, target, batch_id)
 
-    run_until_drained(landed_stream(spark, landing, files_per_batch), handle, checkpoint, "stream_mentions")
-    return spark.read.parquet(target).select(*MENTION_ROW_COLUMNS)
+    run_until_drained(stream, handle, checkpoint, "stream_mentions")
+    return stored_batches(spark, target, schema).select(*MENTION_ROW_COLUMNS)
 
 
 def window_counts(rows: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ def window_counts(rows: DataFrame) -> DataFrame:
 
 
 def stream_trending(spark: SparkSession, landing: str, store: str, checkpoint: str,
-                    files_per_batch: int = 1) -> DataFrame:
+                    files_per_batch: int | None = None) -> DataFrame:
     """Daily tone and trailing 7-day counts per stock, kept current as mention rows land.
 
     Each micro-batch keeps the lowest ingest_seq per key, drops keys stored by
@@ -78,16 +80,20 @@ def stream_trending(spark: SparkSession, landing: str, store: str, checkpoint: s
     result sums the per-batch counts, so a late row lands in its own window.
     """
     keys_path, counts_path = f"{store}/mentions", f"{store}/window_counts"
+    stream = landed_stream(spark, landing, files_per_batch)
+    sample = clean_mention_rows(spark.read.schema(stream.schema).parquet(landing))
+    key_schema = sample.select(*MENTION_KEYS, "sentiment", "ingest_seq").schema
+    count_schema = window_counts(sample).schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = keep_one(clean_mention_rows(batch), MENTION_KEYS, [F.col("ingest_seq")])
-        fresh = unseen(rows, written_before(spark, keys_path, batch_id)).persist()
+        fresh = unseen(rows, written_before(spark, keys_path, batch_id, key_schema)).persist()
         write_batch(fresh.select(*MENTION_KEYS, "sentiment", "ingest_seq"), keys_path, batch_id)
         write_batch(window_counts(fresh), counts_path, batch_id)
         fresh.unpersist()
 
-    run_until_drained(landed_stream(spark, landing, files_per_batch), handle, checkpoint, "stream_trending")
-    return trending_windows(spark.read.parquet(counts_path))
+    run_until_drained(stream, handle, checkpoint, "stream_trending")
+    return trending_windows(stored_batches(spark, counts_path, count_schema))
 
 
 def trending_windows(counts: DataFrame) -> DataFrame:

@@ -6,16 +6,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tickerflow.sinks import read_if_exists
 
 BATCH = "batch_id"
 
 
-def landed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files of a landing folder as a stream, oldest file first."""
+def landed_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files of a landing folder as a stream, oldest file first.
+
+    Without `files_per_batch` a micro-batch takes every file landed since the
+    previous one, so files landed together are processed together.
+    """
     schema = spark.read.parquet(landing).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
+    return reader.parquet(landing)
 
 
 def run_until_drained(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -45,12 +53,16 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def written_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+def stored_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Everything `write_batch` stored under `path`, with its batch_id; empty before the first rows."""
+    full = StructType([*schema.fields, StructField(BATCH, LongType())])
+    stored = read_if_exists(spark, path, full)
+    return stored if stored is not None else spark.createDataFrame([], full)
+
+
+def written_before(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> DataFrame:
     """Rows written by earlier micro-batches (a retried batch never sees its own earlier output)."""
-    stored = read_if_exists(spark, path)
-    if stored is None:
-        return None
-    return stored.where(F.col(BATCH) < int(batch_id))
+    return stored_batches(spark, path, schema).where(F.col(BATCH) < int(batch_id))
 
 
 def latest_version(df: DataFrame, keys: list[str]) -> DataFrame:
