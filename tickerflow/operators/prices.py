@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions import clean_ticker, finite
 from tickerflow.operators.dedup import keep_one
-from tickerflow.operators.frames import by_stock, full_frame, previous_full_frame
+from tickerflow.operators.frames import by_stock, previous_full_frame, with_trailing_stats
 from tickerflow.operators.ranking import top_n
 
 DEFAULT_AS_OF = "2023-07-01"
@@ -70,16 +70,17 @@ def clean_bars(raw: DataFrame) -> DataFrame:
 def with_indicators(bars: DataFrame, drop_warmup: bool = True) -> DataFrame:
     """Adds the ten trailing indicators of adj_close; frames count rows.
 
-    All frames share one partitioning and sort, so this is one shuffle and
-    one window pass per stock.
+    All indicators share one partitioning and sort per stock, and each costs a
+    constant number of steps per row whatever its width (see
+    `with_trailing_stats`).
     """
-    w = by_stock()
-    cols = [F.col(c) for c in bars.columns]
-    cols += [full_frame(F.avg, "adj_close", w, n).alias(f"ma_{n}") for n in MA_SPANS]
-    for name, n in EXTREME_SPANS:
-        cols.append(full_frame(F.max, "adj_close", w, n).alias(f"high_{name}"))
-        cols.append(full_frame(F.min, "adj_close", w, n).alias(f"low_{name}"))
-    out = bars.select(*cols)
+    out = with_trailing_stats(
+        bars,
+        "adj_close",
+        by_stock(),
+        means={f"ma_{n}": n for n in MA_SPANS},
+        extremes=dict(EXTREME_SPANS),
+    ).select(*bars.columns, *INDICATOR_COLUMNS)
     if drop_warmup:
         out = out.where(reduce(and_, [F.col(c).isNotNull() for c in INDICATOR_COLUMNS]))
     return out
