@@ -15,6 +15,7 @@ from tickerflow.operators.news import MENTION_COLUMNS, clean_mention_rows
 from tickerflow.operators.prices import BAR_COLUMNS, INDICATOR_COLUMNS, clean_bars, merge_history, with_indicators
 from tickerflow.session import new_store_path
 from tickerflow.sinks import append_new, replace_table
+from tickerflow.sources import items as item_source
 from tickerflow.sources import payloads as parse
 from tickerflow.sources.tables import read_table
 
@@ -160,3 +161,14 @@ def mention_batch(raw: DataFrame) -> DataFrame:
 def append_mentions(batch: DataFrame, target: str) -> int:
     """Append batch mentions whose key the target lacks; the lowest ingest_seq wins in the batch."""
     return append_new(batch.select(*MENTION_COLUMNS), target, MENTION_KEYS, [F.col("ingest_seq")])
+
+
+def import_price_items(spark: SparkSession, items_path: str) -> DataFrame:
+    """Typed bars from an exported price-item store (JSON lines, every value text).
+
+    Attribute names are resolved (`adjusted_close` or `adj_close`, ...),
+    text numbers and dates are converted leniently, and one bar per (stock,
+    date) is kept with the same rule as the stored bars table.
+    """
+    items = item_source.parse_item_lines(spark.read.text(items_path))
+    return clean_bars(item_source.price_item_rows(items))
