@@ -8,9 +8,14 @@ values are all present, which is exactly `count(x) over frame = n`.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
+
+from tickerflow.functions import finite
 
 
 def by_stock(order: Sequence[str | Column] = ("date",), key: str = "stock") -> WindowSpec:
@@ -44,6 +49,13 @@ def carry_forward(col: str | Column, window: WindowSpec) -> Column:
     )
 
 
+def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows whose listed columns all hold a value; NaN and infinities count as missing."""
+    floating = {f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))}
+    present = [(finite(c) if c in floating else F.col(c)).isNotNull() for c in columns]
+    return df.where(reduce(and_, present)) if present else df
+
+
 def materialize(df):
     """Compute `df` once into the shared checkpoint folder and continue from the stored copy.
 

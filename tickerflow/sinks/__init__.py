@@ -6,6 +6,7 @@ None of them overwrites a path that the plan being written also reads.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -91,3 +92,19 @@ def export_csv(df: DataFrame, target: str, sort: Sequence[Column] = (), compress
         .option("compression", compression)
         .csv(target)
     )
+
+
+# Whole words expanded in report column names.
+DISPLAY_WORDS = {"ma": "moving average", "adj": "adjusted"}
+
+
+def display_name(column: str) -> str:
+    """`adj_close` -> `adjusted close`, `ma_30` -> `moving average 30`: words split on `_`, lower case."""
+    words = [w for w in re.split(r"[_\s]+", column.lower()) if w]
+    return " ".join(DISPLAY_WORDS.get(w, w) for w in words)
+
+
+def display_columns(df: DataFrame) -> DataFrame:
+    """Readable report column names, shortest original name first (ties keep their order)."""
+    order = sorted(df.columns, key=lambda c: len(" ".join(re.split(r"[_\s]+", c.lower()))))
+    return df.select(*[df[c].alias(display_name(c)) for c in order])
