@@ -87,11 +87,23 @@ def feature_table(rows: DataFrame) -> DataFrame:
     return rows.select("stock", "date", "open", "target", *FEATURES[1:])
 
 
-def with_split(df: DataFrame, months: int = 2, date_col: str = "date") -> DataFrame:
-    """Adds `cutoff` (the stock's latest date minus `months`) and `split` (train when date <= cutoff)."""
+def with_split(df: DataFrame, months: int = 2, date_col: str = "date", compat: bool = False) -> DataFrame:
+    """Adds `cutoff` (the stock's latest date minus `months`) and `split` (train when date <= cutoff).
+
+    With `compat`, a row dated exactly on the cutoff appears twice, once in
+    train and once in test, as the original split did.
+    """
     latest = F.max(date_col).over(Window.partitionBy("stock"))
     out = df.withColumn("cutoff", F.add_months(latest, -int(months)))
-    return out.withColumn("split", F.when(F.col(date_col) <= F.col("cutoff"), "train").otherwise("test"))
+    d, cut = F.col(date_col), F.col("cutoff")
+    if compat:
+        sides = (
+            F.when(d == cut, F.array(F.lit("train"), F.lit("test")))
+            .when(d < cut, F.array(F.lit("train")))
+            .otherwise(F.array(F.lit("test")))
+        )
+        return out.withColumn("split", F.explode(sides))
+    return out.withColumn("split", F.when(d <= cut, "train").otherwise("test"))
 
 
 def resample_features(indicators: DataFrame, daily: DataFrame, period: str = "weekly") -> DataFrame:

@@ -149,11 +149,14 @@ def monthly_top_stocks(mentions: DataFrame, n: int = 50) -> DataFrame:
 
 
 def top_articles(mentions: DataFrame, n: int = 10, min_relevance: float = 0.3,
-                 min_tone: float = 0.2) -> DataFrame:
-    """Each stock's most relevant strongly toned articles, with site and readable title."""
-    strong = mentions.where(
-        (F.col("relevance_score") >= min_relevance) & (F.abs(F.col("sentiment")) >= min_tone)
-    )
+                 min_tone: float = 0.2, compat: bool = False) -> DataFrame:
+    """Each stock's most relevant strongly toned articles, with site and readable title.
+
+    Strong tone means |sentiment| >= min_tone. With `compat`, only positive
+    articles qualify (sentiment >= min_tone), as the original dashboard did.
+    """
+    tone = F.col("sentiment") if compat else F.abs(F.col("sentiment"))
+    strong = mentions.where((F.col("relevance_score") >= min_relevance) & (tone >= min_tone))
     ranked = top_n_per_group(
         strong,
         ["stock"],

@@ -116,10 +116,25 @@ def last_value(c: str):
     return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("date")))
 
 
-def resample_bars(bars: DataFrame, period: str = "weekly", as_of=DEFAULT_AS_OF) -> DataFrame:
+def period_spine(periods: DataFrame, label: str, period: str) -> DataFrame:
+    """Every period label from each stock's first to its last one, gaps included."""
+    span = periods.groupBy("stock").agg(F.min(label).alias("_lo"), F.max(label).alias("_hi"))
+    if period == "weekly":
+        labels = F.sequence(F.col("_lo"), F.col("_hi"), F.expr("INTERVAL 7 DAYS"))
+    else:
+        steps = F.sequence(F.lit(0), F.round(F.months_between("_hi", "_lo")).cast("int"))
+        labels = F.transform(steps, lambda i: F.last_day(F.add_months(F.col("_lo"), i)))
+    return span.select("stock", F.explode(labels).alias(label))
+
+
+def resample_bars(bars: DataFrame, period: str = "weekly", as_of=DEFAULT_AS_OF,
+                  compat: bool = False) -> DataFrame:
     """Weekly or monthly bars, periods ending before as_of only.
 
     An aggregate, not a window: partial aggregation runs before the shuffle.
+    Periods without bars are omitted; with `compat` they appear between a
+    stock's first and last period with NULL prices, volume 0 and n_bars 0,
+    as a calendar resample would give them.
     """
     label = "week_end" if period == "weekly" else "month_end"
     out = (
@@ -135,6 +150,11 @@ def resample_bars(bars: DataFrame, period: str = "weekly", as_of=DEFAULT_AS_OF)
             F.count(F.lit(1)).cast("int").alias("n_bars"),
         )
     )
+    if compat:
+        out = period_spine(out, label, period).join(out, ["stock", label], "left").withColumns({
+            "volume": F.coalesce(F.col("volume"), F.lit(0).cast("bigint")),
+            "n_bars": F.coalesce(F.col("n_bars"), F.lit(0)),
+        })
     return out.where(F.col(label) < F.to_date(F.lit(str(as_of)))).select(
         "stock", label, "open", "high", "low", "close", "adj_close", "volume", "n_bars"
     )
