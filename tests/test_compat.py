@@ -83,3 +83,36 @@ def test_earnings_at_fiscal_end_or_report(spark):
     early = {r["date"]: r["earnings_fiscal_date_ending"]
              for r in join_latest_quarter(bars, quarters, on="fiscal_date_ending").collect()}
     assert early == {D(2023, 4, 3): D(2023, 3, 31), D(2023, 4, 25): D(2023, 3, 31)}
+
+
+def test_fill_direction(spark):
+    from tickerflow.plans.prices import minmax_scaled, news_days_with_prices
+
+    daily = spark.createDataFrame(
+        [("AAA", D(2023, 1, d), 0.25 * d) for d in (2, 3, 4, 5)], "stock string, date date, weighted_sentiment double"
+    )
+    bars = spark.createDataFrame(
+        [("AAA", D(2023, 1, d), float(d)) for d in (2, 5)], "stock string, date date, close double"
+    ).select("stock", "date", *[F.col("close").alias(c) for c in ("open", "high", "low")], "close",
+             F.col("close").alias("adj_close"), F.lit(1).cast("bigint").alias("volume"))
+    forward = [r["close"] for r in news_days_with_prices(daily, bars).orderBy("date").collect()]
+    backward = [r["close"] for r in news_days_with_prices(daily, bars, compat=True).orderBy("date").collect()]
+    assert forward == [2.0, 2.0, 2.0, 5.0]
+    assert backward == [2.0, 5.0, 5.0, 5.0]
+    series = news_days_with_prices(daily, bars)
+    ahead = minmax_scaled(series, window=2, compat=True).orderBy("date").collect()
+    behind = minmax_scaled(series, window=2).orderBy("date").collect()
+    assert behind[0]["smooth_sentiment"] is None and ahead[-1]["smooth_sentiment"] is None
+    assert ahead[0]["smooth_sentiment"] == behind[1]["smooth_sentiment"]
+
+
+def test_feature_shift(spark):
+    from tickerflow.operators.features import LAGGED, feature_rows
+
+    rows = [("AAA", D(2023, 1, d), float(d), float(d) + 0.5) for d in (2, 3, 4, 5)]
+    df = spark.createDataFrame(rows, "stock string, date date, open double, close double")
+    df = df.select("*", *[F.col("open").alias(c) for c in LAGGED])
+    lagged = [(r["date"].day, r["prev_adj_close"]) for r in feature_rows(df).orderBy("date").collect()]
+    led = [(r["date"].day, r["prev_adj_close"]) for r in feature_rows(df, compat=True).orderBy("date").collect()]
+    assert lagged == [(3, 2.0), (4, 3.0), (5, 4.0)]
+    assert led == [(3, 4.0), (4, 5.0)]

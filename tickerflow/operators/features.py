@@ -65,21 +65,29 @@ def enriched_bars(bars: DataFrame, quarters: DataFrame, mentions: DataFrame) ->
     return filled.where(F.col("_mentioned").isNull() | known).drop("_mentioned")
 
 
-def feature_rows(enriched: DataFrame) -> DataFrame:
+def feature_rows(enriched: DataFrame, compat: bool = False) -> DataFrame:
     """Per bar: target close, the model inputs (lagged) and the same inputs of the bar itself.
 
     The first remaining bar of each stock has no previous bar and is dropped.
+    With `compat`, inputs come from the next bar instead (the original's
+    shift on oldest-first data) and both the first and the last bar are
+    dropped; this looks ahead and is kept only to reproduce old results.
     """
     w = by_stock()
-    return enriched.select(
+    shift = F.lead if compat else F.lag
+    rows = enriched.select(
         "stock",
         "date",
         "open",
         F.col("close").alias("target"),
-        *[F.lag(c).over(w).alias(f"prev_{c}") for c in LAGGED],
+        *[shift(c).over(w).alias(f"prev_{c}") for c in LAGGED],
         *[F.col(c).alias(f"cur_{c}") for c in LAGGED],
         F.row_number().over(w).alias("_n"),
-    ).where(F.col("_n") > 1).drop("_n")
+        F.lead("date").over(w).isNull().alias("_last"),
+    ).where(F.col("_n") > 1)
+    if compat:
+        rows = rows.where(~F.col("_last"))
+    return rows.drop("_n", "_last")
 
 
 def feature_table(rows: DataFrame) -> DataFrame:

@@ -66,18 +66,24 @@ def tracked_stocks(spark: SparkSession, root: str) -> DataFrame:
     return ops.tracked_stocks(read_table(spark, root, "daily_bars"))
 
 
-def news_days_with_prices(daily: DataFrame, bars: DataFrame) -> DataFrame:
+def series_order(compat: bool = False):
+    """Per-stock date order; `compat` reverses it, as the original's newest-first frames did."""
+    return by_stock([F.col("date").desc()]) if compat else by_stock()
+
+
+def news_days_with_prices(daily: DataFrame, bars: DataFrame, compat: bool = False) -> DataFrame:
     """Each stock's news days with that day's bar; missing bars carried from earlier rows.
 
     Only stocks that have bars take part. The fill runs per stock in date
-    order over news days only, so it never looks ahead.
+    order over news days only, so it never looks ahead. With `compat` it runs
+    newest first, filling a gap from the next later bar instead.
     """
     fields = ["open", "high", "low", "close", "adj_close", "volume"]
     priced = daily.select("stock", "date", F.col("weighted_sentiment").alias("sentiment")).join(
         bars.select("stock").distinct(), "stock", "left_semi"
     )
     joined = priced.join(bars.select("stock", "date", *fields), ["stock", "date"], "left")
-    w = by_stock()
+    w = series_order(compat)
     return joined.select(
         "stock", "date", "sentiment", *[carry_forward(c, w).alias(c) for c in fields]
     )
@@ -99,8 +105,11 @@ def prices_on_news_days(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def minmax_scaled(series: DataFrame, window: int = 7) -> DataFrame:
-    """Close and sentiment scaled to [-1, 1] per stock, then a 7-row trailing mean."""
+def minmax_scaled(series: DataFrame, window: int = 7, compat: bool = False) -> DataFrame:
+    """Close and sentiment scaled to [-1, 1] per stock, then a 7-row trailing mean.
+
+    With `compat` the mean covers the row and the 6 after it (newest-first frames).
+    """
     per_stock = series.groupBy("stock").agg(
         *[F.min(c).alias(f"_min_{c}") for c in ("close", "sentiment")],
         *[F.max(c).alias(f"_max_{c}") for c in ("close", "sentiment")],
@@ -116,7 +125,7 @@ def minmax_scaled(series: DataFrame, window: int = 7) -> DataFrame:
             for c in ("close", "sentiment")
         ],
     )
-    w = by_stock()
+    w = series_order(compat)
     return scaled.select(
         "stock",
         "date",
