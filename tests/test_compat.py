@@ -116,3 +116,27 @@ def test_feature_shift(spark):
     led = [(r["date"].day, r["prev_adj_close"]) for r in feature_rows(df, compat=True).orderBy("date").collect()]
     assert lagged == [(3, 2.0), (4, 3.0), (5, 4.0)]
     assert led == [(3, 4.0), (4, 5.0)]
+
+
+def test_eps_growth_rules(spark):
+    from tickerflow.operators.earnings import eps_growth_leaders
+
+    def q(stock, month, eps):
+        return (stock, D(2022, month, 28), D(2022, month, 28) + dt.timedelta(days=20), eps)
+
+    rows = [
+        # Improves now, but its oldest quarter is below the second oldest.
+        q("AAA", 1, 1.0), q("AAA", 4, 2.0), q("AAA", 7, 1.0), q("AAA", 10, 1.5),
+        # Oldest above second oldest; latest improves from a negative EPS.
+        q("BBB", 1, 3.0), q("BBB", 4, 1.0), q("BBB", 7, -1.0), q("BBB", 10, 0.5),
+        # Latest change is 0/0: the written rule falls back to the change before it.
+        q("CCC", 1, 3.0), q("CCC", 4, 1.0), q("CCC", 7, 0.0), q("CCC", 10, 0.0),
+        # Latest change is x/0: the written rule drops the stock.
+        q("DDD", 1, 3.0), q("DDD", 4, 1.0), q("DDD", 7, 0.0), q("DDD", 10, 2.0),
+    ]
+    table = spark.createDataFrame(rows, "stock string, fiscal_date_ending date, reported_date date, "
+                                  "reported_eps double")
+    default = {r["stock"]: r["growth"] for r in eps_growth_leaders(table).collect()}
+    assert default == {"AAA": 0.5, "BBB": 1.5}
+    written = {r["stock"]: r["growth"] for r in eps_growth_leaders(table, compat=True).collect()}
+    assert written == {"BBB": -1.5, "CCC": -1.0}

@@ -61,13 +61,22 @@ def eps_changes(table: DataFrame) -> DataFrame:
     )
 
 
-def eps_growth_leaders(table: DataFrame, n: int = 20, min_quarters: int = 3) -> DataFrame:
-    """Stocks whose latest EPS grew most over the previous quarter's EPS magnitude."""
+def eps_growth_leaders(table: DataFrame, n: int = 20, min_quarters: int = 3, compat: bool = False) -> DataFrame:
+    """Stocks whose latest EPS grew most over the previous quarter's EPS magnitude.
+
+    With `compat`, the original page's rule: a stock qualifies when its
+    oldest EPS beats its second oldest, growth is divided by the signed
+    previous EPS, a 0/0 latest change falls back to the change before it and
+    an x/0 latest change removes the stock.
+    """
     w = by_stock(["fiscal_date_ending"])
     rows = table.where(F.col("reported_eps").isNotNull() & F.col("reported_date").isNotNull())
     with_prev = rows.select(
-        "stock", "fiscal_date_ending", "reported_eps", F.lag("reported_eps").over(w).alias("previous_eps")
+        "stock", "fiscal_date_ending", "reported_eps", F.lag("reported_eps").over(w).alias("previous_eps"),
+        F.row_number().over(w).alias("_n"),
     )
+    if compat:
+        return _written_growth_leaders(with_prev, n, min_quarters)
     latest = with_prev.groupBy("stock").agg(
         F.count(F.lit(1)).alias("quarters"),
         F.max_by(F.struct("fiscal_date_ending", "reported_eps", "previous_eps"), "fiscal_date_ending").alias("q"),
@@ -81,6 +90,29 @@ def eps_growth_leaders(table: DataFrame, n: int = 20, min_quarters: int = 3) ->
     return ranked.select("rank", "stock", "fiscal_date_ending", "reported_eps", "previous_eps", "growth")
 
 
+def _written_growth_leaders(with_prev: DataFrame, n: int, min_quarters: int) -> DataFrame:
+    eps, prev = F.col("reported_eps"), F.col("previous_eps")
+    zero_over_zero = (prev == 0) & (eps == prev)
+    usable = prev.isNotNull() & ~zero_over_zero
+    per_stock = with_prev.groupBy("stock").agg(
+        F.count(F.lit(1)).alias("quarters"),
+        F.max(F.when(F.col("_n") == 1, eps)).alias("_oldest"),
+        F.max(F.when(F.col("_n") == 2, eps)).alias("_second"),
+        F.max_by(
+            F.struct("fiscal_date_ending", "reported_eps", "previous_eps"),
+            F.when(usable, F.col("fiscal_date_ending")),
+        ).alias("q"),
+    )
+    picked = per_stock.where(
+        (F.col("quarters") >= min_quarters) & (F.col("_oldest") > F.col("_second")) & F.col("q").isNotNull()
+    ).select("stock", "q.*")
+    growing = picked.where(F.col("previous_eps") != 0).withColumn(
+        "growth", (F.col("reported_eps") - F.col("previous_eps")) / F.col("previous_eps")
+    )
+    ranked = top_n(growing, [F.col("growth").desc(), F.col("stock").asc()], n)
+    return ranked.select("rank", "stock", "fiscal_date_ending", "reported_eps", "previous_eps", "growth")
+
+
 def trailing_eps(table: DataFrame, quarters: int = 4) -> DataFrame:
     """Sum of the last four reported EPS values, in report order."""
     w = by_stock(["reported_date", "fiscal_date_ending"])
