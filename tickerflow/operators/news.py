@@ -52,11 +52,21 @@ def clean_mention_rows(raw: DataFrame) -> DataFrame:
     ).where(F.col("stock").isNotNull())
 
 
-def conform_mentions(raw: DataFrame) -> DataFrame:
-    """The typed mentions table: one row per (stock, time_published), first stored row winning."""
-    return keep_one(
-        clean_mention_rows(raw), ["stock", "time_published"], [F.col("ingest_seq")]
-    ).select(*MENTION_COLUMNS)
+def conform_mentions(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The typed mentions table: one row per (stock, time_published), first stored row winning.
+
+    With `columns`, only those value columns travel through the keyed
+    deduplication (and only they are read from storage); the winner is the
+    same, since the lowest ingest_seq decides.
+    """
+    keys = ["stock", "time_published"]
+    if columns is None:
+        carried, out = MENTION_COLUMNS, MENTION_COLUMNS
+    else:
+        out = keys + [c for c in columns if c not in keys]
+        carried = out + ([] if "ingest_seq" in out else ["ingest_seq"])
+    rows = clean_mention_rows(raw).select(*carried)
+    return keep_one(rows, keys, [F.col("ingest_seq")]).select(*out)
 
 
 def in_window(mentions: DataFrame, as_of=DEFAULT_AS_OF, days: int | None = None,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerflow.operators.earnings import earnings_table
@@ -10,9 +12,12 @@ from tickerflow.operators.prices import clean_bars
 from tickerflow.sources.tables import read_table
 
 
-def mentions(spark: SparkSession, root: str) -> DataFrame:
-    """The typed mentions table, one row per (stock, time_published)."""
-    return conform_mentions(read_table(spark, root, "news_mentions"))
+def mentions(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The typed mentions table, one row per (stock, time_published).
+
+    `columns` names the value columns a job needs; the others are never read.
+    """
+    return conform_mentions(read_table(spark, root, "news_mentions"), columns)
 
 
 def bars(spark: SparkSession, root: str) -> DataFrame:

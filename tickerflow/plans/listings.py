@@ -27,7 +27,7 @@ def profile_listings(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_stocks(spark: SparkSession, root: str, as_of=news_ops.DEFAULT_AS_OF) -> DataFrame:
     """Watchlist equities that have no stored prices yet."""
-    watch = news_ops.watchlist(news_ops.in_window(common.mentions(spark, root), as_of, months=1))
+    watch = news_ops.watchlist(news_ops.in_window(common.mentions(spark, root, []), as_of, months=1))
     return ops.missing_stocks(watch, common.bars(spark, root))
 
 

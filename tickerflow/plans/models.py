@@ -36,7 +36,8 @@ MIN_TRAIN, MIN_TEST = 30, 2
 
 def feature_rows(spark: SparkSession, root: str) -> DataFrame:
     """Internal wide feature rows: published columns plus the current-bar inputs."""
-    enriched = feats.enriched_bars(common.bars(spark, root), common.quarters(spark, root), common.mentions(spark, root))
+    mentions = common.mentions(spark, root, ["sentiment", "relevance_score"])
+    enriched = feats.enriched_bars(common.bars(spark, root), common.quarters(spark, root), mentions)
     return feats.feature_rows(enriched)
 
 
@@ -53,7 +54,8 @@ def time_split(spark: SparkSession, root: str, months: int = 2) -> DataFrame:
 def resample_features(spark: SparkSession, root: str, period: str = "weekly") -> DataFrame:
     """Weekly or monthly model inputs from the daily indicator rows."""
     indicators = price_indicators(common.bars(spark, root))
-    return feats.resample_features(indicators, daily_sentiment(common.mentions(spark, root)), period)
+    daily = daily_sentiment(common.mentions(spark, root, ["sentiment", "relevance_score"]))
+    return feats.resample_features(indicators, daily, period)
 
 
 # ---------------------------------------------------------------- per-stock models
@@ -214,7 +216,7 @@ def sentiment_ablation(spark: SparkSession, root: str) -> DataFrame:
     The variant without sentiment sets those inputs to a constant, which the
     fit gives zero weight: the same as leaving them out, on the same rows.
     """
-    rows = modelling_rows(spark, root).join(common.mentions(spark, root).select("stock").distinct(), "stock",
+    rows = modelling_rows(spark, root).join(common.mentions(spark, root, []).select("stock").distinct(), "stock",
                                             "left_semi")
     drop = [feats.FEATURES.index(c) for c in feats.SENTIMENT_FEATURES]
     without = F.transform("x", lambda v, i: F.when(i.isin(drop), F.lit(0.0)).otherwise(v))
@@ -253,7 +255,7 @@ def score_stocks(spark: SparkSession, root: str) -> DataFrame:
     """Per stock and horizon: fit on lagged rows, holdout metrics, and a forecast from the newest row."""
     bars = common.bars(spark, root)
     indicators = price_indicators(bars)
-    daily = daily_sentiment(common.mentions(spark, root))
+    daily = daily_sentiment(common.mentions(spark, root, ["sentiment", "relevance_score"]))
     width = len(DAILY_INPUTS)
     series = [horizon_rows(indicators, "daily", DAILY_INPUTS, width)]
     for period in ("weekly", "monthly"):

@@ -44,7 +44,7 @@ def dashboard(mentions: DataFrame, bars: DataFrame, as_of=AS_OF, n: int = 20, da
 
 def news_dashboard(spark: SparkSession, root: str, as_of=AS_OF, n: int = 20) -> DataFrame:
     """The 20 most mentioned stocks of the last seven days, their tone and unusual volume."""
-    return dashboard(common.mentions(spark, root), common.bars(spark, root), as_of, n)
+    return dashboard(common.mentions(spark, root, ["sentiment"]), common.bars(spark, root), as_of, n)
 
 
 def trending_stocks(spark: SparkSession, root: str, days: int = 30, n: int = 20, as_of=AS_OF) -> DataFrame:
@@ -53,12 +53,12 @@ def trending_stocks(spark: SparkSession, root: str, days: int = 30, n: int = 20,
         raise ValueError("days must be 1, 7, 30 or 7300")
     if not 5 <= n <= 40:
         raise ValueError("n must be between 5 and 40")
-    return ops.trending(ops.in_window(common.mentions(spark, root), as_of, days=days), n)
+    return ops.trending(ops.in_window(common.mentions(spark, root, ["sentiment"]), as_of, days=days), n)
 
 
 def build_watchlist(spark: SparkSession, root: str, n: int = 1000, as_of=AS_OF) -> DataFrame:
     """Equities most mentioned in the last calendar month: whose prices to collect next."""
-    return ops.watchlist(ops.in_window(common.mentions(spark, root), as_of, months=1), n)
+    return ops.watchlist(ops.in_window(common.mentions(spark, root, []), as_of, months=1), n)
 
 
 def mention_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -68,22 +68,25 @@ def mention_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Mean and relevance-weighted tone per stock and day."""
-    return ops.daily_sentiment(common.mentions(spark, root))
+    return ops.daily_sentiment(common.mentions(spark, root, ["sentiment", "relevance_score"]))
 
 
 def rolling_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """7- and 30-day weighted and 10-day plain tone means over observed news days."""
-    return ops.rolling_sentiment(ops.daily_sentiment(common.mentions(spark, root)))
+    return ops.rolling_sentiment(ops.daily_sentiment(common.mentions(spark, root, ["sentiment", "relevance_score"])))
 
 
 def monthly_top_stocks(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
     """The n most mentioned stocks of every calendar month."""
-    return ops.monthly_top_stocks(common.mentions(spark, root), n)
+    return ops.monthly_top_stocks(common.mentions(spark, root, []), n)
 
 
 def top_articles(spark: SparkSession, root: str, n: int = 10, as_of=AS_OF) -> DataFrame:
     """Each stock's most relevant, strongly toned articles of the last 30 days."""
-    return ops.top_articles(ops.in_window(common.mentions(spark, root), as_of, days=30), n)
+    recent = ops.in_window(
+        common.mentions(spark, root, ["sentiment", "relevance_score", "article_url"]), as_of, days=30
+    )
+    return ops.top_articles(recent, n)
 
 
 def site_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -98,12 +101,12 @@ def mention_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def sentiment_histogram(spark: SparkSession, root: str, bins: int = 30) -> DataFrame:
     """Equal-width histogram of mention tone."""
-    return ops.sentiment_histogram(common.mentions(spark, root), bins)
+    return ops.sentiment_histogram(common.mentions(spark, root, ["sentiment"]), bins)
 
 
 def backfill_windows(spark: SparkSession, root: str, as_of=AS_OF, stocks: Sequence[str] = ()) -> DataFrame:
     """The one-day news windows each stock still needs, back from as_of."""
-    return ops.backfill_windows(common.mentions(spark, root), as_of, stocks)
+    return ops.backfill_windows(common.mentions(spark, root, []), as_of, stocks)
 
 
 def export_dashboard_csv(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

@@ -91,13 +91,13 @@ def news_days_with_prices(daily: DataFrame, bars: DataFrame, compat: bool = Fals
 
 def news_price_daily(spark: SparkSession, root: str) -> DataFrame:
     """News days with prices, gaps filled from the last known bar."""
-    daily = news_ops.daily_sentiment(common.mentions(spark, root))
+    daily = news_ops.daily_sentiment(common.mentions(spark, root, ["sentiment", "relevance_score"]))
     return news_days_with_prices(daily, common.bars(spark, root))
 
 
 def prices_on_news_days(spark: SparkSession, root: str) -> DataFrame:
     """Bars on days the stock was in the news, each bar once."""
-    days = common.mentions(spark, root).select(
+    days = common.mentions(spark, root, []).select(
         "stock", F.to_date("time_published").alias("date")
     )
     return common.bars(spark, root).join(days, ["stock", "date"], "left_semi").select(
