@@ -169,3 +169,46 @@ def test_indicator_stream_recomputes_a_stock_after_a_late_bar(spark):
     ).select(*OUTPUT)
     assert want.count() > 0
     assert rows_of(got, ["stock", "date"]) == rows_of(want, ["stock", "date"])
+
+
+def test_a_batch_that_fails_halfway_is_redone_exactly_once(spark, monkeypatch):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    import tickerflow.streaming.mentions as streams
+
+    base = dt.datetime(2023, 3, 20, 9, 30)
+
+    def mention(seq, stock, days_back):
+        return (seq, stock, base - dt.timedelta(days=days_back), None, None, "Neutral",
+                f"https://x.test/{seq}", "wire", base)
+
+    batches = [[mention(1, "AAA", 0), mention(2, "BBB", 1)], [mention(3, "AAA", 2), mention(4, "AAA", 3)]]
+    landing, store, checkpoint = scratch(), scratch(), scratch()
+    spark.createDataFrame(batches[0], MENTION).write.mode("append").parquet(landing)
+    stream_trending(spark, landing, store, checkpoint)
+
+    # The second batch stores its keys, then fails before storing its counts.
+    real_write = streams.write_batch
+    calls = []
+
+    def failing_write(df, path, batch_id):
+        calls.append(path)
+        if path.endswith("window_counts"):
+            raise OSError("lost the executor while writing")
+        real_write(df, path, batch_id)
+
+    monkeypatch.setattr(streams, "write_batch", failing_write)
+    spark.createDataFrame(batches[1], MENTION).write.mode("append").parquet(landing)
+    with pytest.raises(StreamingQueryException):
+        stream_trending(spark, landing, store, checkpoint)
+    assert any(p.endswith("mentions") for p in calls)
+    monkeypatch.setattr(streams, "write_batch", real_write)
+    got = stream_trending(spark, landing, store, checkpoint)
+
+    typed = conform_mentions(spark.createDataFrame(batches[0] + batches[1], MENTION))
+    want = trending_windows(window_counts(typed).withColumn("batch_id", F.lit(0)))
+    order = ["kind", "stock", "window_start"]
+    assert rows_of(got, order) == rows_of(want, order)
+    daily_aaa = got.where("kind = 'daily' AND stock = 'AAA'").select(F.sum("n")).first()[0]
+    assert daily_aaa == 3
