@@ -21,12 +21,13 @@ from tickerflow.functions import utc_instant
 from tickerflow.operators import features as feats
 from tickerflow.operators import models as ops
 from tickerflow.operators.frames import by_stock, materialize
-from tickerflow.operators.news import daily_sentiment
+from tickerflow.operators.news import clean_mention_rows, daily_sentiment
 from tickerflow.operators.prices import INDICATOR_COLUMNS, price_indicators
 from tickerflow.operators.ranking import top_n, top_n_per_group
 from tickerflow.plans import common
 from tickerflow.session import new_store_path
 from tickerflow.sinks import append_new
+from tickerflow.sources.tables import read_table
 
 AS_OF = "2023-07-01 00:00:00"
 MIN_TRAIN, MIN_TEST = 30, 2
@@ -216,8 +217,8 @@ def sentiment_ablation(spark: SparkSession, root: str) -> DataFrame:
     The variant without sentiment sets those inputs to a constant, which the
     fit gives zero weight: the same as leaving them out, on the same rows.
     """
-    rows = modelling_rows(spark, root).join(common.mentions(spark, root, []).select("stock").distinct(), "stock",
-                                            "left_semi")
+    in_news = clean_mention_rows(read_table(spark, root, "news_mentions")).select("stock").distinct()
+    rows = modelling_rows(spark, root).join(in_news, "stock", "left_semi")
     drop = [feats.FEATURES.index(c) for c in feats.SENTIMENT_FEATURES]
     without = F.transform("x", lambda v, i: F.when(i.isin(drop), F.lit(0.0)).otherwise(v))
     both = rows.withColumn("variant", F.lit("with")).unionByName(

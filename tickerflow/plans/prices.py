@@ -96,10 +96,15 @@ def news_price_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prices_on_news_days(spark: SparkSession, root: str) -> DataFrame:
-    """Bars on days the stock was in the news, each bar once."""
-    days = common.mentions(spark, root, []).select(
-        "stock", F.to_date("time_published").alias("date")
-    )
+    """Bars on days the stock was in the news, each bar once.
+
+    Only the distinct (stock, day) pairs of stored mentions matter, so they
+    are reduced with a partial aggregate before any shuffle: a ticker that
+    holds a large share of all mentions sends at most one row per day and
+    task, not all of its mention rows.
+    """
+    raw = read_table(spark, root, "news_mentions")
+    days = news_ops.clean_mention_rows(raw).select("stock", F.to_date("time_published").alias("date")).distinct()
     return common.bars(spark, root).join(days, ["stock", "date"], "left_semi").select(
         "stock", "date", "open", "high", "low", "close", "adj_close", "volume"
     )
