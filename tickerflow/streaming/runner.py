@@ -13,13 +13,15 @@ from tickerflow.sinks import read_if_exists
 BATCH = "batch_id"
 
 
-def landed_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+def landed_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None,
+                  schema: StructType | None = None) -> DataFrame:
     """Parquet files of a landing folder as a stream, oldest file first.
 
     Without `files_per_batch` a micro-batch takes every file landed since the
-    previous one, so files landed together are processed together.
+    previous one, so files landed together are processed together. Without
+    `schema`, the schema is taken from the files already landed.
     """
-    schema = spark.read.parquet(landing).schema
+    schema = schema or spark.read.parquet(landing).schema
     reader = spark.readStream.schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
