@@ -56,3 +56,20 @@ def test_failed_stocks(spark, tmp_path):
     # The same rows through the reference SQL.
     df.write.parquet(str(tmp_path / "price_payloads.parquet"))
     assert_same_rows(failed_stocks(triage(df)), str(tmp_path), reference_sql()["failed_price_stocks"])
+
+
+def test_one_stock_equals_all_stocks_filtered(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tickerflow.plans.ingest import feed_mentions, stock_feed_mentions
+    from tickerflow.sources.tables import read_table
+
+    items = read_table(spark, sf001, "feed_items")
+    everything = feed_mentions(items)
+    for stock in ("QMX", " qmx", "AAD"):
+        one = stock_feed_mentions(items, stock)
+        want = everything.where(F.col("stock") == stock.strip().upper())
+        order = ["stock", "time_published"]
+        got_rows = [tuple(r) for r in one.orderBy(*order).collect()]
+        assert got_rows == [tuple(r) for r in want.orderBy(*order).collect()]
+    assert stock_feed_mentions(items, "QMX").count() > 0

@@ -34,6 +34,13 @@ def feed_mentions(items: DataFrame) -> DataFrame:
     return first.select(*parse.MENTION_ROW_COLUMNS)
 
 
+def stock_feed_mentions(items: DataFrame, stock: str) -> DataFrame:
+    """One stock's feed mentions, one per publication second, with the same winner rule."""
+    rows = parse.stock_feed_mention_rows(items, stock)
+    first = keep_one(rows, MENTION_KEYS, [F.col("polled_at"), F.col("item_id"), F.col("pos")])
+    return first.select(*parse.MENTION_ROW_COLUMNS)
+
+
 def ingest_news_feed(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Append feed mentions whose key the stored mentions table lacks; return the table.
 
