@@ -212,3 +212,25 @@ def test_a_batch_that_fails_halfway_is_redone_exactly_once(spark, monkeypatch):
     assert rows_of(got, order) == rows_of(want, order)
     daily_aaa = got.where("kind = 'daily' AND stock = 'AAA'").select(F.sum("n")).first()[0]
     assert daily_aaa == 3
+
+
+def test_a_bar_older_than_the_kept_tail_rebuilds_its_stock(spark):
+    start = dt.date(2020, 1, 1)
+    bars = bar_rows("AAA", start, 1000, 20.0) + bar_rows("BBB", start, 600, 5.0)
+    cut = start + dt.timedelta(days=950)
+    # AAA's bar 300 is missing from the stored history and arrives last,
+    # older than the 726 bars the stream keeps per stock.
+    very_late = [b for b in bars if b[0] == "AAA"][300]
+    history = [b for b in bars if b[1] < cut and b is not very_late]
+    later = sorted((b for b in bars if b[1] >= cut), key=lambda b: b[1])
+
+    hist_dir, landing, store, checkpoint = f"{scratch()}/history", scratch(), scratch(), scratch()
+    spark.createDataFrame(history, BAR).write.parquet(hist_dir)
+    for part in (later[: len(later) // 2], later[len(later) // 2:], [very_late]):
+        spark.createDataFrame(part, BAR).write.mode("append").parquet(landing)
+        got = stream_indicators(spark, hist_dir, landing, store, checkpoint)
+
+    emitted = (F.col("date") >= F.lit(cut)) | ((F.col("stock") == "AAA") & (F.col("date") >= F.lit(very_late[1])))
+    want = with_indicators(clean_bars(spark.createDataFrame(bars, BAR))).where(emitted).select(*OUTPUT)
+    assert want.where("stock = 'AAA' AND date < '2021-06-01'").count() > 0
+    assert rows_of(got, ["stock", "date"]) == rows_of(want, ["stock", "date"])

@@ -1,12 +1,34 @@
-"""Streaming prices: indicators for newly landed bars, warmed up from stored history."""
+"""Streaming prices: indicators for newly landed bars, warmed up from a per-stock tail of stored bars.
+
+The widest indicator looks back 363 bars, so a new bar's indicators depend
+only on the 363 clean bars before it. The stream keeps each stock's newest
+726 clean bars as its state: each micro-batch reads the previous version,
+merges the new bars, emits indicator rows and writes the next version into
+its own `batch_id` partition. Work per batch is proportional to the stocks it
+touches times the tail length, not to the stored history.
+"""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from tickerflow.operators.prices import BAR_COLUMNS, INDICATOR_COLUMNS, clean_bars, finite_bars, with_indicators
+from tickerflow.operators.prices import (
+    BAR_COLUMNS,
+    EXTREME_SPANS,
+    INDICATOR_COLUMNS,
+    MA_SPANS,
+    clean_bars,
+    finite_bars,
+    with_indicators,
+)
+from tickerflow.operators.ranking import top_n_per_group
+from tickerflow.sinks import read_if_exists
 from tickerflow.streaming.runner import (
+    BATCH,
     landed_stream,
     latest_version,
     run_until_drained,
@@ -16,35 +38,83 @@ from tickerflow.streaming.runner import (
 )
 
 OUTPUT = ["stock", "date", "adj_close", *INDICATOR_COLUMNS]
+# Bars before a row that its widest indicator reads.
+WARMUP = max([*MA_SPANS, *[n for _, n in EXTREME_SPANS]]) - 1
+# Bars kept per stock as state: twice the warm-up, so a bar that is somewhat
+# late still finds its warm-up in the state.
+TAIL = 2 * WARMUP
+
+
+def last_bars(bars: DataFrame, n: int = TAIL) -> DataFrame:
+    """Each stock's n newest bars (a per-group top-n, limited before the shuffle)."""
+    return top_n_per_group(bars, ["stock"], [F.col("date").desc()], n).drop("rank")
+
+
+def previous_version(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> DataFrame | None:
+    """The newest state version written by an earlier micro-batch, or None before the first."""
+    full = StructType([*schema.fields, StructField(BATCH, LongType())])
+    stored = read_if_exists(spark, path, full)
+    if stored is None:
+        return None
+    ids = {int(m.group(1)) for f in stored.inputFiles() if (m := re.search(rf"{BATCH}=(\d+)", f))}
+    earlier = [i for i in ids if i < int(batch_id)]
+    if not earlier:
+        return None
+    return stored.where(F.col(BATCH) == max(earlier)).drop(BATCH)
 
 
 def stream_indicators(spark: SparkSession, history: str, landing: str, store: str, checkpoint: str,
                       since: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Indicator rows for bars as they land, using each stock's stored history for the warm-up.
+    """Indicator rows for bars as they land, warmed up from each stock's stored bars.
 
     A micro-batch recomputes only the stocks it brings bars for, from the
     earliest new bar on: a bar that arrives late (older than the stock's
-    newest) therefore rewrites every later row of that stock. The output keeps
-    every version; readers take the latest one per (stock, date). With
-    `since`, rows dated before it are not emitted.
+    newest) rewrites every later row of that stock. When a bar is older than
+    what the tail holds, that stock is rebuilt from the stored history and all
+    bars streamed so far. The output keeps every version; readers take the
+    latest one per (stock, date). With `since`, rows dated before it are not
+    emitted.
     """
-    bars_path, out_path = f"{store}/bars", f"{store}/indicators"
+    bars_path, out_path, tail_path = f"{store}/bars", f"{store}/indicators", f"{store}/tail"
     stored = spark.read.parquet(history).select(*BAR_COLUMNS)
     bar_schema = finite_bars(stored).schema
+    clean_schema = clean_bars(stored).schema
     out_schema = with_indicators(clean_bars(stored)).select(*OUTPUT).schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = finite_bars(batch.select(*BAR_COLUMNS)).persist()
-        earlier = written_before(spark, bars_path, batch_id, bar_schema)
-        prior = stored.unionByName(earlier.select(*BAR_COLUMNS))
         write_batch(fresh, bars_path, batch_id)
-        starts = fresh.groupBy("stock").agg(F.min("date").alias("_from"))
-        bars = clean_bars(prior.join(starts.select("stock"), "stock", "left_semi").unionByName(fresh))
+        starts = fresh.groupBy("stock").agg(F.min("date").alias("_from")).persist()
+
+        tail = previous_version(spark, tail_path, batch_id, clean_schema)
+        if tail is None:
+            tail = last_bars(clean_bars(stored))
+        tail = tail.persist()
+
+        # Stocks whose earliest new bar has fewer than WARMUP held bars
+        # before it while the tail is full (so older bars exist): only these
+        # need the stored history.
+        reach = tail.join(starts, "stock").groupBy("stock").agg(
+            F.count(F.when(F.col("date") < F.col("_from"), F.lit(1))).alias("_before"),
+            F.count(F.lit(1)).alias("_held"),
+        )
+        rebuild = reach.where((F.col("_before") < WARMUP) & (F.col("_held") >= TAIL)).select("stock")
+        prior = tail.join(starts.select("stock"), "stock", "left_semi")
+        if rebuild.limit(1).count():
+            everything = stored.unionByName(written_before(spark, bars_path, batch_id, bar_schema).select(*BAR_COLUMNS))
+            prior = prior.join(rebuild, "stock", "left_anti").unionByName(
+                finite_bars(everything.join(rebuild, "stock", "left_semi")).select(*clean_schema.fieldNames())
+            )
+        bars = clean_bars(prior.unionByName(fresh.select(*clean_schema.fieldNames()))).persist()
+
         rows = with_indicators(bars).join(starts, "stock").where(F.col("date") >= F.col("_from"))
         if since is not None:
             rows = rows.where(F.col("date") >= F.to_date(F.lit(since)))
         write_batch(rows.select(*OUTPUT), out_path, batch_id)
-        fresh.unpersist()
+        untouched = tail.join(starts.select("stock"), "stock", "left_anti")
+        write_batch(untouched.unionByName(last_bars(bars)), tail_path, batch_id)
+        for df in (fresh, starts, tail, bars):
+            df.unpersist()
 
     run_until_drained(landed_stream(spark, landing, files_per_batch), handle, checkpoint, "stream_indicators")
     return latest_version(stored_batches(spark, out_path, out_schema), ["stock", "date"]).select(*OUTPUT)
