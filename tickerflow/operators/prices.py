@@ -61,9 +61,13 @@ def finite_bars(raw: DataFrame) -> DataFrame:
 
 
 def clean_bars(raw: DataFrame) -> DataFrame:
-    """One bar per (stock, date): a revised day keeps its highest close, then highest volume."""
+    """One bar per (stock, date): a revised day keeps its highest close, then highest volume.
+
+    Rows are hash-partitioned by stock before the deduplication, so the
+    per-stock windows and aggregates that follow reuse that one shuffle.
+    """
     return keep_one(
-        finite_bars(raw), ["stock", "date"], [F.col("close"), F.col("volume")], largest=True
+        finite_bars(raw).repartition("stock"), ["stock", "date"], [F.col("close"), F.col("volume")], largest=True
     ).select(*BAR_COLUMNS)
 
 
