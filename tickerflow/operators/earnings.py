@@ -64,7 +64,7 @@ def eps_changes(table: DataFrame) -> DataFrame:
 def eps_growth_leaders(table: DataFrame, n: int = 20, min_quarters: int = 3, compat: bool = False) -> DataFrame:
     """Stocks whose latest EPS grew most over the previous quarter's EPS magnitude.
 
-    With `compat`, the original page's rule: a stock qualifies when its
+    With `compat`, the legacy rule: a stock qualifies when its
     oldest EPS beats its second oldest, growth is divided by the signed
     previous EPS, a 0/0 latest change falls back to the change before it and
     an x/0 latest change removes the stock.

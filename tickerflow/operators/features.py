@@ -69,7 +69,7 @@ def feature_rows(enriched: DataFrame, compat: bool = False) -> DataFrame:
     """Per bar: target close, the model inputs (lagged) and the same inputs of the bar itself.
 
     The first remaining bar of each stock has no previous bar and is dropped.
-    With `compat`, inputs come from the next bar instead (the original's
+    With `compat`, inputs come from the next bar instead (the legacy
     shift on oldest-first data) and both the first and the last bar are
     dropped; this looks ahead and is kept only to reproduce old results.
     """
@@ -99,7 +99,7 @@ def with_split(df: DataFrame, months: int = 2, date_col: str = "date", compat: b
     """Adds `cutoff` (the stock's latest date minus `months`) and `split` (train when date <= cutoff).
 
     With `compat`, a row dated exactly on the cutoff appears twice, once in
-    train and once in test, as the original split did.
+    train and once in test (the legacy split).
     """
     latest = F.max(date_col).over(Window.partitionBy("stock"))
     out = df.withColumn("cutoff", F.add_months(latest, -int(months)))

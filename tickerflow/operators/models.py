@@ -117,7 +117,7 @@ def holdout_metrics(scored: DataFrame, keys: Sequence[str], y: str = "y", pred:
 def adjusted_r2(r2: Column, n: Column, p: Column | int, compat: bool = False) -> Column:
     """1 - (1 - r2)(n - 1)/(n - p - 1); NULL when n - p - 1 <= 0.
 
-    With `compat`, the original's formula: p also counts the prediction
+    With `compat`, the legacy formula: p also counts the prediction
     column and there is no guard, so few test rows give values above 1
     (only an exact zero denominator gives NULL).
     """

@@ -163,7 +163,7 @@ def top_articles(mentions: DataFrame, n: int = 10, min_relevance: float = 0.3,
     """Each stock's most relevant strongly toned articles, with site and readable title.
 
     Strong tone means |sentiment| >= min_tone. With `compat`, only positive
-    articles qualify (sentiment >= min_tone), as the original dashboard did.
+    articles qualify (sentiment >= min_tone), the legacy rule.
     """
     tone = F.col("sentiment") if compat else F.abs(F.col("sentiment"))
     strong = mentions.where((F.col("relevance_score") >= min_relevance) & (tone >= min_tone))

@@ -67,7 +67,7 @@ def tracked_stocks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def series_order(compat: bool = False):
-    """Per-stock date order; `compat` reverses it, as the original's newest-first frames did."""
+    """Per-stock date order; `compat` reverses it (the legacy newest-first frames)."""
     return by_stock([F.col("date").desc()]) if compat else by_stock()
 
 
