@@ -41,6 +41,25 @@ def stock_feed_mentions(items: DataFrame, stock: str) -> DataFrame:
     return first.select(*parse.MENTION_ROW_COLUMNS)
 
 
+def busiest_feed_ticker(items: DataFrame) -> str | None:
+    """The ticker named in the most feed items (ties by ticker); one value reaches the driver."""
+    named = items.select("item_id", F.explode("ticker_sentiment").alias("e")).select(
+        "item_id", clean_ticker("e.ticker").alias("stock")
+    ).where(F.col("stock").isNotNull()).distinct()
+    counts = named.groupBy("stock").agg(F.count(F.lit(1)).alias("items"))
+    top = counts.orderBy(F.col("items").desc(), F.col("stock").asc()).limit(1).collect()
+    return top[0]["stock"] if top else None
+
+
+def feed_mentions_for_stock(spark: SparkSession, root: str, stock: str | None = None) -> DataFrame:
+    """One stock's feed mentions, one per publication second (default: the most named ticker)."""
+    items = read_table(spark, root, "feed_items")
+    stock = stock if stock is not None else busiest_feed_ticker(items)
+    if stock is None:
+        return feed_mentions(items).limit(0)
+    return stock_feed_mentions(items, stock)
+
+
 def ingest_news_feed(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Append feed mentions whose key the stored mentions table lacks; return the table.
 
