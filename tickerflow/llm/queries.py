@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.llm import mixing, personal_data, secret_scan
+from tickerflow.llm import (
+    fingerprints,
+    language,
+    mixing,
+    personal_data,
+    secret_scan,
+    token_counts,
+    toxicity,
+)
 from tickerflow.llm.columns import span_text
 from tickerflow.sources.tables import read_table
 
@@ -42,3 +52,35 @@ def span_digest(found: DataFrame, kinds: tuple[str, ...], fixed: int) -> DataFra
         F.sha2(span_text(F.col("base"), kinds), 256).alias("base_sha256"),
         span_text(F.col("spans"), kinds).alias("spans"),
     )
+
+
+def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, with their likeness."""
+    return fingerprints.fingerprint_edits(read_table(spark, root, "documents"))
+
+
+def count_document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every document under the 32,000-piece model in the folder TOKENIZER_DIR."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(read_table(spark, root, "documents"), model_file)
+
+
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document is kept from training, by a checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, root, "documents")
+    apart = held_out(4, 2)
+    found = language.identify_language(docs, language.train_on(docs, ~apart))
+    return found.select("doc_id", apart.alias("held_out"), "lang_pred", "score")
+
+
+def score_document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    apart = held_out(3, 1)
+    found = toxicity.score_toxicity(docs, toxicity.train_on(docs, labels, ~apart))
+    return found.select("doc_id", apart.alias("held_out"), "score", "predicted")
