@@ -167,13 +167,18 @@ def predict_texts(net: ByteNetwork, texts: Sequence[str | None]) -> tuple[list[s
 
 def labelled_sample(docs: DataFrame, usable: Column, per_lang: int = 500) -> DataFrame:
     """About `per_lang` texts of each language, chosen by a hash of the id: text, lang."""
-    rows = docs.where(usable & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    shares = rows.groupBy("lang").agg((F.lit(float(per_lang)) / F.count("*")).alias("share"))
+    rows = docs.select("doc_id", "text", "lang").where(
+        usable & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
+    )
+    # The network has one output per language, so there are few.
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    chosen = F.lit(False)
+    for lang, n in sizes.items():
+        chosen = chosen | ((F.col("lang") == lang) & (F.col("draw") < per_lang / n))
     return (
-        rows.select("text", "lang", draw.alias("draw"), "doc_id")
-        .join(shares, "lang")
-        .where(F.col("draw") < F.col("share"))
+        rows.withColumn("draw", draw)
+        .where(chosen)
         .orderBy("draw", "doc_id", "text")
         .select("text", "lang")
     )
@@ -203,3 +208,16 @@ def identify_language(docs: DataFrame, net: ByteNetwork) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(
         work, f"doc_id {kind}, lang_pred string, score double"
     )
+
+
+def with_language(docs: DataFrame, net: ByteNetwork) -> DataFrame:
+    """The documents, all columns kept, whose text has a language; `und` ones are left out."""
+
+    def work(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), 500):
+                rows = batch.iloc[start : start + 500]
+                langs = predict_texts(net, rows["text"].tolist())[0]
+                yield rows[[lang != UNKNOWN for lang in langs]]
+
+    return docs.mapInPandas(work, docs.schema)

@@ -116,3 +116,28 @@ def mix_sources(
             (F.col("whole") * F.col("size") + extra).cast("long").alias("taken"),
         )
     )
+
+
+def draw_mix(
+    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: float = 3, seed: int = 17
+) -> DataFrame:
+    """The mixed corpus: the documents, repeated as often as the mix takes them.
+
+    All columns are kept, and `repetition` counts from 1. The last document that a source gives
+    in part has its text cut after the words still needed. Documents that the mix takes no word
+    of are left out. Ids must be unique.
+    """
+    taken = mix_sources(docs, weights, max_epochs, seed).where("taken > 0")
+    taken = taken.select(F.col("doc_id").alias("mixed_id"), "size", "taken")
+    rows = docs.select(F.struct("*").alias("row"))
+    rounds = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
+    left = F.col("taken") - (F.col("repetition") - 1) * F.col("size")
+    pieces = F.regexp_extract_all("row.text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
+    cut = F.array_join(F.slice(pieces, F.lit(1), left.cast("int")), "")
+    text = F.when(left >= F.col("size"), F.col("row.text")).otherwise(cut)
+    return (
+        rows.join(taken, F.col("row.doc_id") == F.col("mixed_id"))
+        .select("row", "size", "taken", F.explode(rounds).alias("repetition"))
+        .select(F.col("row").withField("text", text).alias("row"), "repetition")
+        .select("row.*", "repetition")
+    )

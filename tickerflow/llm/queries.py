@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.llm import (
+    decontamination,
     fingerprints,
     language,
     mixing,
+    near_duplicates,
     personal_data,
     secret_scan,
     token_counts,
@@ -84,3 +86,14 @@ def score_document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     apart = held_out(3, 1)
     found = toxicity.score_toxicity(docs, toxicity.train_on(docs, labels, ~apart))
     return found.select("doc_id", apart.alias("held_out"), "score", "predicted")
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate groups of all documents, by pairs of words."""
+    return near_duplicates.near_duplicates(read_table(spark, root, "documents"), size=2)
+
+
+def find_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the items and their likeness."""
+    docs, items = read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
+    return decontamination.find_items(docs, items)

@@ -112,15 +112,9 @@ def log_ratio(token: Column, ratios: list[float]) -> Column:
     return F.aggregate(F.filter(codes, lambda c: c >= 0), start, step, lambda acc: acc["sum"])
 
 
-def find_secrets(docs: DataFrame, ratios: list[float], min_ratio: float = 12.0) -> DataFrame:
-    """Secrets in every text, as `base` (fixed formats) and `spans` (all).
-
-    Both are arrays of struct(start, kind, end), kind being the place in KINDS, sorted; positions
-    count code points and `end` is exclusive. A token becomes a `random` span when its log ratio
-    reaches `min_ratio` and it overlaps no base span. Returns one row per input row: doc_id,
-    base, spans. A null or empty text has no spans.
-    """
-    text = F.coalesce("text", F.lit(""))
+def with_spans(texts: DataFrame, ratios: list[float], min_ratio: float) -> DataFrame:
+    """Add `base` and `spans` to a table whose column `text` has no nulls."""
+    text = F.col("text")
 
     def placed(found: Column, kind: int) -> Column:
         return F.transform(
@@ -141,20 +135,53 @@ def find_secrets(docs: DataFrame, ratios: list[float], min_ratio: float = 12.0)
 
     def random_spans(known: Column) -> Column:
         free = F.filter(
-            regex_spans(F.col("text"), TOKEN),
+            regex_spans(text, TOKEN),
             lambda s: (log_ratio(s["match"], ratios) >= min_ratio)
             & ~F.exists(known, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])),
         )
         return placed(free, 3)
 
-    return (
-        docs.select("doc_id", text.alias("text"))
-        .withColumn("base", base)
-        .select(
-            "doc_id",
-            "base",
-            bind(
-                F.col("base"), lambda known: F.array_sort(F.concat(known, random_spans(known)))
-            ).alias("spans"),
+    every = bind(F.col("base"), lambda known: F.array_sort(F.concat(known, random_spans(known))))
+    return texts.withColumn("base", base).withColumn("spans", every)
+
+
+def find_secrets(docs: DataFrame, ratios: list[float], min_ratio: float = 12.0) -> DataFrame:
+    """Secrets in every text, as `base` (fixed formats) and `spans` (all).
+
+    Both are arrays of struct(start, kind, end), kind being the place in KINDS, sorted; positions
+    count code points and `end` is exclusive. A token becomes a `random` span when its log ratio
+    reaches `min_ratio` and it overlaps no base span. Returns one row per input row: doc_id,
+    base, spans. A null or empty text has no spans.
+    """
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return with_spans(texts, ratios, min_ratio).select("doc_id", "base", "spans")
+
+
+def redact_secrets(
+    docs: DataFrame, ratios: list[float], min_ratio: float = 12.0, mask: str = "[secret]"
+) -> DataFrame:
+    """The documents, all columns kept, with every secret in `text` replaced by `mask`.
+
+    Overlapping spans are replaced once. Texts without a secret, also null ones, stay as they are.
+    """
+    texts = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("kept"))
+
+    def step(acc: Column, span: Column) -> Column:
+        gap = F.substring(F.col("text"), acc["at"] + 1, span["start"] - acc["at"])
+        more = F.when(span["start"] >= acc["at"], F.array(gap, F.lit(mask))).otherwise(
+            F.expr("cast(array() as array<string>)")
         )
+        return F.struct(
+            F.greatest(acc["at"], span["end"]).alias("at"), F.concat(acc["kept"], more).alias("kept")
+        )
+
+    def finish(acc: Column) -> Column:
+        rest = F.substring(F.col("text"), acc["at"] + 1, F.length("text"))
+        return F.concat(F.array_join(acc["kept"], ""), rest)
+
+    clean = F.when(F.size("spans") == 0, F.col("row.text")).otherwise(
+        F.aggregate("spans", start, step, finish)
     )
+    redacted = with_spans(texts, ratios, min_ratio).select(F.col("row").withField("text", clean).alias("row"))
+    return redacted.select("row.*")
