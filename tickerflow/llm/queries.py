@@ -14,6 +14,7 @@ from tickerflow.llm import (
     mixing,
     near_duplicates,
     personal_data,
+    repeated_passages,
     secret_scan,
     token_counts,
     toxicity,
@@ -97,3 +98,9 @@ def find_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
     """Documents that contain a benchmark item, with the items and their likeness."""
     docs, items = read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
     return decontamination.find_items(docs, items)
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of earlier ones, as a digest."""
+    left = repeated_passages.remove_repeats(read_table(spark, root, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
