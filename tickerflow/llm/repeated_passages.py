@@ -23,8 +23,8 @@ LENGTH = 50
 GRAM = 16
 # Suffixes are sorted by this many bytes, which settles all windows of LENGTH.
 DEPTH = 56
-CHUNK_BYTES = 4 << 20
-BUCKET_BYTES = 8 << 20
+CHUNK_BYTES = 1 << 20
+BUCKET_BYTES = 4 << 20
 ODD = 0x9E3779B97F4A7C15
 
 
@@ -44,11 +44,18 @@ class Stretches:
 
     def take(self, chosen: np.ndarray) -> Stretches:
         sizes = (self.count + LENGTH - 1)[chosen]
-        places = np.repeat(self.starts()[chosen] - (np.cumsum(sizes) - sizes), sizes)
-        text = self.text[places + np.arange(len(places))]
+        text = gather(self.text, self.starts()[chosen], sizes)
         return Stretches(self.key[chosen], self.doc[chosen], self.at[chosen], self.count[chosen], text)
 
 
+def gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Pieces of `data`, one after the other."""
+    shift = starts - (np.cumsum(sizes) - sizes)
+    places = np.repeat(shift.astype(np.int32), sizes)
+    places += np.arange(len(places), dtype=np.int32)
+    return data[places]
+
+
 def words_at(data: np.ndarray) -> np.ndarray:
     """The eight bytes from every place on, as big-endian integers; `data` is padded with zeros."""
     padded = data.tobytes() + bytes(8)
@@ -82,9 +89,7 @@ def cut_stretches(texts: list[bytes], docs: np.ndarray) -> Stretches:
     count = np.diff(np.append(first, n))
     kept = inside[first]
     first, count = first[kept], count[kept]
-    whole = count + LENGTH - 1
-    places = np.repeat(first - (np.cumsum(whole) - whole), whole)
-    text = data[places + np.arange(len(places))]
+    text = gather(data, first, count + LENGTH - 1)
     return Stretches(low[first], docs[owner[first]], first - begin[owner[first]], count, text)
 
 
@@ -96,20 +101,41 @@ def settle_copies(s: Stretches) -> tuple[np.ndarray, np.ndarray]:
     """
     if not len(s.key):
         return np.zeros(0, bool), np.zeros(0, bool)
-    power = np.cumprod(np.full(len(s.text), ODD, np.uint64))
-    back = np.cumprod(np.full(len(s.text), pow(ODD, -1, 1 << 64), np.uint64))
-    sums = np.append(np.uint64(0), np.cumsum((s.text.astype(np.uint64) + np.uint64(1)) * power))
     starts = s.starts()
-    digest = (sums[starts + s.count + LENGTH - 1] - sums[starts]) * back[starts]
-    order = np.lexsort([s.doc, digest, s.count, s.key])
-    key, count, digest, doc = s.key[order], s.count[order], digest[order], s.doc[order]
-    new = np.append(True, (key[1:] != key[:-1]) | (digest[1:] != digest[:-1]) | (count[1:] != count[:-1]))
+    sums = np.cumprod(np.full(len(s.text), ODD, np.uint64))
+    sums *= s.text.astype(np.uint64) + np.uint64(1)
+    np.cumsum(sums, out=sums)
+    digest = sums[starts + s.count + LENGTH - 2] - np.where(starts > 0, sums[starts - 1], 0)
+    sums = np.cumprod(np.full(len(s.text), pow(ODD, -1, 1 << 64), np.uint64))
+    digest = mixed(digest * sums[starts]) + s.count.astype(np.uint64)
+    digest = mixed(digest * np.uint64(ODD) + s.key)
+    order = np.lexsort([s.doc, digest])
+    digest, doc = digest[order], s.doc[order]
+    new = np.append(True, digest[1:] != digest[:-1])
     group = np.cumsum(new) - 1
     copy = np.zeros(len(order), bool)
     copy[order] = doc > doc[np.flatnonzero(new)][group]
     return copy, ~copy
 
 
+def sort_places(places: np.ndarray, eight: np.ndarray) -> np.ndarray:
+    """Sort suffixes by eight bytes at a time; each step looks only at those still tied."""
+    first = eight[places]
+    order = np.argsort(first)
+    places, first = places[order], first[order]
+    new = np.append(True, first[1:] != first[:-1])
+    for step in range(8, DEPTH, 8):
+        tied = np.flatnonzero(~new | ~np.append(new[1:], True))
+        if not len(tied):
+            break
+        group, word = np.cumsum(new)[tied], eight[places[tied] + step]
+        order = np.lexsort([word, group])
+        places[tied] = places[tied][order]
+        word = word[order]
+        new[tied[1:]] |= word[1:] != word[:-1]
+    return places
+
+
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Starts of all suffixes, sorted by their first DEPTH bytes at least, in two stages.
 
@@ -124,8 +150,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     rises = np.append(text[1:][change] > text[:-1][change], False)
     smaller = rises[at]
     eight = words_at(np.concatenate([text, np.zeros(DEPTH, np.uint8)]))
-    direct = np.flatnonzero(smaller)
-    direct = direct[np.lexsort([eight[direct + k] for k in range(DEPTH - 8, -1, -8)])]
+    direct = sort_places(np.flatnonzero(smaller), eight)
     direct = np.split(direct, np.searchsorted(text[direct], np.arange(1, 256)))
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
     induced[text[-1]].append(np.array([n - 1]))
@@ -158,13 +183,15 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Bytes that neighbours in the suffix array have in common, up to LENGTH."""
+    """Bytes that neighbours in the suffix array have in common, compared up to DEPTH."""
     out = np.zeros(max(0, len(order) - 1), np.int64)
     left = np.arange(len(out))
-    padded = np.concatenate([text, np.zeros(LENGTH, np.uint8)])
-    for k in range(LENGTH):
-        left = left[padded[order[left] + k] == padded[order[left + 1] + k]]
-        out[left] += 1
+    eight = words_at(np.concatenate([text, np.zeros(DEPTH, np.uint8)]))
+    for step in range(0, DEPTH, 8):
+        differ = eight[order[left] + step] ^ eight[order[left + 1] + step]
+        # A difference below 256 ** k leaves the first 8 - k bytes equal.
+        out[left] += sum((differ < np.uint64(256**k)).astype(np.int64) for k in range(8))
+        left = left[differ == 0]
     return out
 
 
