@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tickerflow.llm.near_duplicates import mixed
 
 LENGTH = 50
-GRAM = 16
+GRAM = 12
 # Suffixes are sorted by this many bytes, which settles all windows of LENGTH.
 DEPTH = 56
 CHUNK_BYTES = 1 << 20
@@ -72,7 +72,7 @@ def cut_stretches(texts: list[bytes], docs: np.ndarray) -> Stretches:
     if n <= 0:
         return Stretches(empty.astype(np.uint64), empty, empty, empty, empty.astype(np.uint8))
     eight = words_at(data)
-    low = mixed(mixed(eight[:-8]) + eight[8:] * np.uint64(ODD))[: len(data) - GRAM + 1]
+    low = mixed(mixed(eight[: 8 - GRAM]) + eight[GRAM - 8 :] * np.uint64(ODD))[: len(data) - GRAM + 1]
     span, reach = LENGTH - GRAM + 1, 1
     while reach * 2 <= span:
         low = np.minimum(low[:-reach], low[reach:])
@@ -215,9 +215,11 @@ def _packed(docs: DataFrame, buckets: int) -> DataFrame:
     """Stretches of all texts by bucket, compressed; copies settled on the spot have bucket -1."""
 
     def pack(s: Stretches, bucket: int) -> tuple:
-        arrays = [a.astype(np.int64).tobytes() for a in (s.key.view(np.int64), s.doc, s.at, s.count)]
-        squeeze = zstandard.ZstdCompressor(level=1).compress
-        return (bucket, squeeze(b"".join(arrays)), squeeze(s.text.tobytes()) if bucket >= 0 else b"")
+        """Half of the key is enough to group stretches; their text decides what is equal."""
+        doc = np.diff(s.doc, prepend=0)
+        places = [(s.key >> np.uint64(32)).astype(np.uint32), s.at.astype(np.int32), s.count.astype(np.int32), doc]
+        text = s.text.tobytes() if bucket >= 0 else b""
+        return bucket, squeeze(b"".join(a.tobytes() for a in places)), squeeze(text)
 
     def deal(texts: list[bytes], ids: list[int]) -> pd.DataFrame:
         s = cut_stretches(texts, np.array(ids, np.int64))
@@ -246,12 +248,37 @@ def _packed(docs: DataFrame, buckets: int) -> DataFrame:
     return docs.mapInPandas(work, "bucket long, places binary, text binary")
 
 
+def squeeze(data: bytes) -> bytes:
+    return zstandard.ZstdCompressor(level=1).compress(data)
+
+
+def unsqueeze(data: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(data)
+
+
 def _unpack(rows: list[tuple[bytes, bytes]]) -> Stretches:
-    unzip = zstandard.ZstdDecompressor().decompress
-    parts = [np.frombuffer(unzip(places), np.int64).reshape(4, -1) for places, _ in rows]
-    key, doc, at, count = np.concatenate(parts, axis=1)
-    text = np.frombuffer(b"".join(unzip(t) for _, t in rows if t), np.uint8)
-    return Stretches(key.view(np.uint64), doc, at, count, text)
+    keys, docs, ats, counts = [], [], [], []
+    for places, _ in rows:
+        data = unsqueeze(places)
+        n = len(data) // 20
+        keys.append(np.frombuffer(data, np.uint32, n))
+        ats.append(np.frombuffer(data, np.int32, n, 4 * n))
+        counts.append(np.frombuffer(data, np.int32, n, 8 * n))
+        docs.append(np.cumsum(np.frombuffer(data, np.int64, n, 12 * n)))
+    text = np.frombuffer(b"".join(unsqueeze(t) for _, t in rows), np.uint8)
+    key, doc, at, count = map(np.concatenate, (keys, docs, ats, counts))
+    return Stretches(key.astype(np.uint64), doc, at.astype(np.int64), count.astype(np.int64), text)
+
+
+def _squeezed(texts: DataFrame) -> DataFrame:
+    """The texts as compressed bytes, which halves what a join has to move."""
+
+    def work(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            data = [squeeze(t.encode("utf-8")) for t in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "text": data})
+
+    return texts.mapInPandas(work, "doc_id long, text binary")
 
 
 def _removed(packed: DataFrame) -> DataFrame:
@@ -307,12 +334,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def work(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame(
-                [(r.doc_id, *_cut(r.text.encode("utf-8"), r.at, r.count_)) for r in batch.itertuples(index=False)],
+                [(r.doc_id, *_cut(unsqueeze(r.text), r.at, r.count_)) for r in batch.itertuples(index=False)],
                 columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             ).astype({"doc_id": "Int64"})
 
     return (
-        texts.join(runs.withColumnRenamed("count", "count_"), "doc_id", "left")
+        _squeezed(texts).join(runs.withColumnRenamed("count", "count_"), "doc_id", "left")
         .select("doc_id", "text", "at", "count_")
         .mapInPandas(work, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     )
