@@ -23,8 +23,10 @@ LENGTH = 50
 GRAM = 12
 # Suffixes are sorted by this many bytes, which settles all windows of LENGTH.
 DEPTH = 56
-CHUNK_BYTES = 1 << 20
-BUCKET_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
+# Stretches travel in large buckets, which compress well, and are compared in smaller parts.
+BUCKET_BYTES = 32 << 20
+PARTS = 8
 ODD = 0x9E3779B97F4A7C15
 
 
@@ -249,7 +251,7 @@ def _packed(docs: DataFrame, buckets: int) -> DataFrame:
 
 
 def squeeze(data: bytes) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(data)
+    return zstandard.ZstdCompressor(level=3).compress(data)
 
 
 def unsqueeze(data: bytes) -> bytes:
@@ -292,6 +294,10 @@ def _removed(packed: DataFrame) -> DataFrame:
         if bucket < 0:
             yield rows(s.doc, s.at, s.count)
             return
+        for part in range(PARTS):
+            yield from compare(s.take(np.flatnonzero(s.key % np.uint64(PARTS) == part)))
+
+    def compare(s: Stretches) -> Iterator[pd.DataFrame]:
         copy, left = settle_copies(s)
         yield rows(s.doc[copy], s.at[copy], s.count[copy])
         key, times = np.unique(s.key[left], return_counts=True)
