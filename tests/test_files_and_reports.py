@@ -33,7 +33,7 @@ def test_display_columns(spark):
     df = spark.createDataFrame([(1, 2.0, 3.0, 4.0, 5.0)], "volume int, adj_close double, ma_200 double, "
                                "close double, adjusted_eps double")
     names = display_columns(df).columns
-    assert names == ["close", "volume", "moving average 200", "adjusted close", "adjusted eps"]
+    assert names == ["close", "volume", "adjusted close", "adjusted eps", "moving average 200"]
 
 
 def test_complete_rows(spark):

@@ -128,15 +128,15 @@ def tag_companies(articles: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def container_text(html: Column | str, container: str = "article-body") -> Column:
-    """Text of the first div whose id is `container`, nested divs included, tags read as spaces.
+    """Text of the first div whose id is exactly `container`, nested divs included, tags read as spaces.
 
     The page after the opening tag is split before every div tag; a fold over
     the pieces tracks nesting depth and stops at the matching close. Pages
     without such a div give NULL; an unclosed div runs to the end of the page.
     """
     h = F.col(html) if isinstance(html, str) else html
-    ident = container.replace("\\", "\\\\").replace(".", "\\.").replace("-", "\\-")
-    opening = rf"(?is)<div\b[^>]*\bid\s*=\s*[\"']?{ident}[\"']?(?=[\s>/])[^>]*>"
+    ident = "\\Q" + container.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+    opening = rf"(?s)<(?i:div)\s(?:[^>]*\s)?(?i:id)\s*=\s*[\"']?{ident}[\"']?(?=[\s>/])[^>]*>"
     start = F.regexp_instr(h, F.lit(opening), 0)
     opened = F.regexp_extract(h, opening, 0)
     rest = F.substring(h, start + F.length(opened), F.length(h) + 1)

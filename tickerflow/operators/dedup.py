@@ -1,8 +1,8 @@
 """Keeping one row per key with an explicit winner rule.
 
 A `row_number` window would send every row of a hot key to one task. An
-aggregate with `min_by`/`max_by` combines partially on the map side, so a key
-holding a third of the table is reduced before the shuffle.
+aggregate combines partially on the map side, so a key holding a third of the
+table is reduced before the shuffle.
 """
 
 from __future__ import annotations
@@ -27,11 +27,11 @@ def keep_one(
     others = [c for c in df.columns if c not in keys]
     if not others:
         return df.select(*keys).distinct()
-    row = F.struct(*[F.col(c) for c in others])
-    rank = F.struct(*order, row)
-    pick = F.max_by if largest else F.min_by
-    return df.groupBy(*keys).agg(pick(row, rank).alias("_winner")).select(
-        *keys, *[F.col(f"_winner.{c}").alias(c) for c in others]
+    # One struct serves as rank and as payload, so each row travels once.
+    rank = F.struct(F.struct(*order).alias("order"), F.struct(*others).alias("row"))
+    pick = F.max if largest else F.min
+    return df.groupBy(*keys).agg(pick(rank).alias("_winner")).select(
+        *keys, *[F.col("_winner.row")[c].alias(c) for c in others]
     )
 
 

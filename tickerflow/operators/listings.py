@@ -48,6 +48,8 @@ def ipo_histogram(active: DataFrame) -> DataFrame:
 def profile_strings(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per text column: non-null count, distinct count, most frequent value (ties: smallest) and its count.
 
+    A column without values has counts of 0 and no most frequent value.
+
     One unpivot and two aggregates; the second groups by column name, so its
     partial aggregation leaves one row per column per task.
     """
@@ -55,12 +57,14 @@ def profile_strings(df: DataFrame, columns: list[str]) -> DataFrame:
         [], columns, "column", "value"
     ).where(F.col("value").isNotNull())
     per_value = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
-    return per_value.groupBy("column").agg(
+    found = per_value.groupBy("column").agg(
         F.sum("n").cast("bigint").alias("count"),
         F.count(F.lit(1)).cast("bigint").alias("distinct"),
         F.min_by("value", F.struct((-F.col("n")).alias("neg"), F.col("value"))).alias("top"),
         F.max("n").cast("bigint").alias("freq"),
     )
+    every = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    return every.join(found, "column", "left").fillna(0, ["count", "distinct", "freq"])
 
 
 def missing_stocks(watchlist: DataFrame, bars: DataFrame) -> DataFrame:

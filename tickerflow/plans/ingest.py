@@ -63,15 +63,17 @@ def feed_mentions_for_stock(spark: SparkSession, root: str, stock: str | None =
 def ingest_news_feed(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Append feed mentions whose key the stored mentions table lacks; return the table.
 
-    A rerun over the same items appends nothing.
+    A rerun over the same items appends nothing. The table beside it, `<target>_drops`, counts the
+    items that each poll lost.
     """
     target = target or new_store_path(spark, "feed_mentions")
+    append_new(feed_item_drops(spark, root), f"{target}_drops", ["poll"])
     append_new(feed_mentions(read_table(spark, root, "feed_items")), target, MENTION_KEYS)
     return spark.read.parquet(target)
 
 
 def feed_item_drops(spark: SparkSession, root: str) -> DataFrame:
-    """How many feed items were dropped for an unparseable time or for having no ticker."""
+    """How many items each hourly poll lost to an unreadable time or a missing ticker list."""
     return parse.feed_drop_counts(read_table(spark, root, "feed_items"))
 
 
@@ -121,12 +123,16 @@ def new_bars_with_indicators(fetched: DataFrame, stored: DataFrame) -> DataFrame
 
 
 def ingest_daily_prices(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Append new payload bars with indicators to the prices table; return the table."""
+    """Append new payload bars with indicators to the prices table; return the table.
+
+    The table beside it, `<target>_failed`, lists the stocks without any usable payload.
+    """
     payloads = read_table(spark, root, "price_payloads")
     stored = clean_bars(read_table(spark, root, "daily_bars"))
     fresh = new_bars_with_indicators(latest_payload_bars(payloads), stored)
     target = target or new_store_path(spark, "prices")
     append_new(fresh, target, BAR_KEYS)
+    append_new(failed_price_stocks(spark, root), f"{target}_failed", ["stock"])
     return spark.read.parquet(target)
 
 

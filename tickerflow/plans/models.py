@@ -174,7 +174,8 @@ def predict_prices(spark: SparkSession, root: str, start: str = "2023-05-01", en
     forecasts = score_range(rows, stored_models(spark, root, models, rows), requested, start, end)
     target = target or new_store_path(spark, "predictions")
     append_new(forecasts, target, ["stock", "feature_date"])
-    return spark.read.parquet(target)
+    in_range = F.col("feature_date").isNull() | F.col("feature_date").between(start, end)
+    return spark.read.parquet(target).where(in_range).join(requested, "stock", "left_semi")
 
 
 def next_bar_actuals(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
@@ -403,11 +404,18 @@ MISSING = -1e9
 
 
 def relative_rows(rows: DataFrame) -> DataFrame:
-    """Pooled-model rows: prices over today's open, log volume, EPS over open; label close/open."""
-    o = F.col("open")
+    """Pooled-model rows: prices and EPS over the day's price level, log volume; label close/level.
+
+    The level is today's open or, where that is missing, the previous adjusted close, so no row
+    is lost. `open` itself enters as its change from the previous adjusted close.
+    """
+    levels = [F.when(F.col(c) > 0, F.col(c)) for c in ("open", "prev_adj_close")]
+    rows = rows.withColumn("level", F.coalesce(*levels, F.lit(1.0)))
+    o = F.col("level")
     extra = [c for c in ("is_valid",) if c in rows.columns]
-    return rows.where(o.isNotNull() & (o > 0) & F.col("target").isNotNull()).select(
-        "stock", "date", "open", "target", *extra,
+    return rows.where(F.col("target").isNotNull()).select(
+        "stock", "date", "level", "target", *extra,
+        F.coalesce(levels[0] / levels[1], F.lit(MISSING)).alias("open"),
         *[F.coalesce(F.col(c) / o, F.lit(MISSING)).alias(c) for c in PRICE_INPUTS],
         F.coalesce(F.log1p(F.greatest(F.col("prev_volume").cast("double"), F.lit(0.0))), F.lit(MISSING)).alias(
             "prev_volume"
@@ -418,7 +426,7 @@ def relative_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-TREE_INPUTS = PRICE_INPUTS + ["prev_volume", "prev_earnings_reported_eps", *feats.SENTIMENT_FEATURES]
+TREE_INPUTS = ["open"] + PRICE_INPUTS + ["prev_volume", "prev_earnings_reported_eps", *feats.SENTIMENT_FEATURES]
 
 
 def assembled(rows: DataFrame) -> DataFrame:
@@ -427,7 +435,7 @@ def assembled(rows: DataFrame) -> DataFrame:
 
 def pooled_rmse(model, rows: DataFrame) -> float:
     """RMSE in price units of a relative-close model on the given rows."""
-    pred = model.transform(rows).select(((F.col("prediction") * F.col("open") - F.col("target")) ** 2).alias("se"))
+    pred = model.transform(rows).select(((F.col("prediction") * F.col("level") - F.col("target")) ** 2).alias("se"))
     return float(pred.agg(F.sqrt(F.avg("se"))).first()[0])
 
 
@@ -445,7 +453,9 @@ def trial_settings(trial: int) -> dict:
 def gbt(settings: dict | None = None, trees: int = 20, seed: int = 42, early_stop: bool = False) -> GBTRegressor:
     """MLlib boosted trees; with `early_stop`, rows flagged `is_valid` stop boosting once it stalls."""
     s = settings or {"learning_rate": 0.1, "max_depth": 5, "row_sampling": 0.8, "feature_sampling": 0.8}
+    # Labels vary by a few hundredths, so boosting goes on as long as the error shrinks at all.
     model = GBTRegressor(
+        validationTol=0.0,
         featuresCol="features", labelCol="label", maxIter=trees, stepSize=s["learning_rate"],
         maxDepth=s["max_depth"], subsamplingRate=s["row_sampling"],
         featureSubsetStrategy=str(round(s["feature_sampling"], 4)), seed=seed,
@@ -488,11 +498,7 @@ def tune_price_model(spark: SparkSession, root: str, trials: int = 100, trees: i
 
 
 def feature_importance(spark: SparkSession, root: str, trees: int = 20) -> DataFrame:
-    """Features ranked by importance in a pooled boosted-tree model of close over open.
-
-    `open` itself is the scale of every price input and of the label, so its
-    importance is 0 by construction; every other feature gets its share.
-    """
+    """Features ranked by importance in a pooled boosted-tree model of close over the price level."""
     train = feats.with_split(feature_table(spark, root), 2).where(F.col("split") == "train")
     model = gbt(trees=trees).fit(assembled(train))
     weights = dict(zip(TREE_INPUTS, model.featureImportances.toArray().tolist()))

@@ -74,7 +74,7 @@ def series_order(compat: bool = False):
 def news_days_with_prices(daily: DataFrame, bars: DataFrame, compat: bool = False) -> DataFrame:
     """Each stock's news days with that day's bar; missing bars carried from earlier rows.
 
-    Only stocks that have bars take part. The fill runs per stock in date
+    A bar that exists stays as it is, nulls included. Only stocks that have bars take part. The fill runs per stock in date
     order over news days only, so it never looks ahead. With `compat` it runs
     newest first, filling a gap from the next later bar instead.
     """
@@ -82,10 +82,12 @@ def news_days_with_prices(daily: DataFrame, bars: DataFrame, compat: bool = Fals
     priced = daily.select("stock", "date", F.col("weighted_sentiment").alias("sentiment")).join(
         bars.select("stock").distinct(), "stock", "left_semi"
     )
-    joined = priced.join(bars.select("stock", "date", *fields), ["stock", "date"], "left")
+    known = bars.select("stock", "date", *fields, F.lit(True).alias("has_bar"))
+    joined = priced.join(known, ["stock", "date"], "left")
     w = series_order(compat)
     return joined.select(
-        "stock", "date", "sentiment", *[carry_forward(c, w).alias(c) for c in fields]
+        "stock", "date", "sentiment",
+        *[F.when(F.col("has_bar"), F.col(c)).otherwise(carry_forward(c, w)).alias(c) for c in fields],
     )
 
 

@@ -10,7 +10,8 @@ import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerflow.operators.dedup import assert_unique, keep_one
@@ -44,13 +45,15 @@ def append_new(
     fresh = keep_one(batch, keys, order).select(*batch.columns) if order else batch
     stored = read_if_exists(spark, target, batch.schema)
     if stored is not None:
-        fresh = fresh.join(stored.select(*keys), list(keys), "left_anti")
-    # The stored file list is fixed when `stored` is created, so the count and
-    # a retried write task both compare against the same stored keys.
-    added = fresh.count()
-    if added or stored is None:
-        fresh.write.mode("append").parquet(target)
-    return added
+        # A null key equals a stored null key; otherwise every rerun would append it again.
+        held = stored.select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
+        same = [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in keys]
+        fresh = fresh.join(held, same, "left_anti")
+    # The stored file list is fixed when `stored` is created, so a retried write
+    # task compares against the same stored keys.
+    written = Observation()
+    fresh.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(target)
+    return written.get["rows"]
 
 
 def replace_table(df: DataFrame, target: str, keys: Sequence[str] | None = None) -> None:
@@ -98,13 +101,17 @@ def export_csv(df: DataFrame, target: str, sort: Sequence[Column] = (), compress
 DISPLAY_WORDS = {"ma": "moving average", "adj": "adjusted"}
 
 
-def display_name(column: str) -> str:
+def display_name(column: str, expanded: dict[str, str] = DISPLAY_WORDS) -> str:
     """`adj_close` -> `adjusted close`, `ma_30` -> `moving average 30`: words split on `_`, lower case."""
     words = [w for w in re.split(r"[_\s]+", column.lower()) if w]
-    return " ".join(DISPLAY_WORDS.get(w, w) for w in words)
+    return " ".join(expanded.get(w, w) for w in words)
 
 
 def display_columns(df: DataFrame) -> DataFrame:
-    """Readable report column names, shortest original name first (ties keep their order)."""
-    order = sorted(df.columns, key=lambda c: len(" ".join(re.split(r"[_\s]+", c.lower()))))
+    """Readable report column names, shortest first (ties keep their order).
+
+    Moving averages count with their full name, adjusted prices with their short one.
+    """
+    averages = {"ma": DISPLAY_WORDS["ma"]}
+    order = sorted(df.columns, key=lambda c: len(display_name(c, averages)))
     return df.select(*[df[c].alias(display_name(c)) for c in order])

@@ -4,8 +4,9 @@ The widest indicator looks back 363 bars, so a new bar's indicators depend
 only on the 363 clean bars before it. The stream keeps each stock's newest
 726 clean bars as its state: each micro-batch reads the previous version,
 merges the new bars, emits indicator rows and writes the next version into
-its own `batch_id` partition. Work per batch is proportional to the stocks it
-touches times the tail length, not to the stored history.
+its own `batch_id` partition. Indicators are computed for the stocks a batch
+touches; the state of all stocks is written again. Neither grows with the
+stored history.
 """
 
 from __future__ import annotations
@@ -110,11 +111,14 @@ def stream_indicators(spark: SparkSession, history: str, landing: str, store: st
         rows = with_indicators(bars).join(starts, "stock").where(F.col("date") >= F.col("_from"))
         if since is not None:
             rows = rows.where(F.col("date") >= F.to_date(F.lit(since)))
-        write_batch(rows.select(*OUTPUT), out_path, batch_id)
+        # Rows that lost their indicators are written without values, which withdraws older versions.
+        touched = bars.join(starts, "stock").where(F.col("date") >= F.col("_from")).select("stock", "date")
+        write_batch(touched.join(rows, ["stock", "date"], "left").select(*OUTPUT), out_path, batch_id)
         untouched = tail.join(starts.select("stock"), "stock", "left_anti")
         write_batch(untouched.unionByName(last_bars(bars)), tail_path, batch_id)
         for df in (fresh, starts, tail, bars):
             df.unpersist()
 
     run_until_drained(landed_stream(spark, landing, files_per_batch), handle, checkpoint, "stream_indicators")
-    return latest_version(stored_batches(spark, out_path, out_schema), ["stock", "date"]).select(*OUTPUT)
+    latest = latest_version(stored_batches(spark, out_path, out_schema), ["stock", "date"])
+    return latest.where(F.col(INDICATOR_COLUMNS[0]).isNotNull()).select(*OUTPUT)
