@@ -24,6 +24,9 @@ MIN_VALUE = 6
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 
+# Random samples made for each sampled document, enough for small corpora too.
+KEYS_PER_DOC = 16
+
 KINDS = ("assign", "access", "hex", "random")
 
 
@@ -37,8 +40,9 @@ def labelled_tokens(docs: DataFrame, max_docs: int = 2000) -> DataFrame:
     chosen = (
         docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(max_docs)
     )
-    digest = F.sha2(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), 256)
-    keys = chosen.select(F.explode(F.array(digest, F.base64(F.unhex(digest)))).alias("token"))
+    seeds = chosen.select("doc_id", F.explode(F.sequence(F.lit(1), F.lit(KEYS_PER_DOC))).alias("i"))
+    digest = F.sha2(F.concat_ws(":", F.col("doc_id").cast("string"), "i"), 256)
+    keys = seeds.select(F.explode(F.array(digest, F.base64(F.unhex(digest)))).alias("token"))
     words = chosen.select(
         F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("token")
     ).where(F.col("token").rlike(r"^[A-Za-z/_=-]{2,}$"))
