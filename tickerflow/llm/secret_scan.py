@@ -7,7 +7,7 @@ better than the second by a set log-likelihood ratio.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.llm.columns import WORD, bind, regex_spans
@@ -24,6 +24,9 @@ MIN_VALUE = 6
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 
+# Weight, in pairs, of a character's own frequency against the pairs seen.
+BACKOFF = 16
+
 # Random samples made for each sampled document, enough for small corpora too.
 KEYS_PER_DOC = 16
 
@@ -33,13 +36,13 @@ KINDS = ("assign", "access", "hex", "random")
 def labelled_tokens(docs: DataFrame, max_docs: int = 2000) -> DataFrame:
     """Samples to train on: token, random (boolean).
 
-    Ordinary ones are the words of at most `max_docs` documents, chosen by a hash of their id,
+    Ordinary ones are the words of about `max_docs` documents, chosen by a hash of their id,
     without digits so that no key is among them. Random ones are digests of the same ids,
     written in hexadecimal and in base 64 as keys are.
     """
-    chosen = (
-        docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(max_docs)
-    )
+    share = max_docs / max(1, docs.count())
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    chosen = docs.select("doc_id", "text").where(draw < share)
     seeds = chosen.select("doc_id", F.explode(F.sequence(F.lit(1), F.lit(KEYS_PER_DOC))).alias("i"))
     digest = F.sha2(F.concat_ws(":", F.col("doc_id").cast("string"), "i"), 256)
     keys = seeds.select(F.explode(F.array(digest, F.base64(F.unhex(digest)))).alias("token"))
@@ -53,7 +56,8 @@ def train_markov_ratio(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio, random against ordinary, of every pair of neighbouring characters.
 
     The list holds one value per ordered pair of ALPHABET, row by row; its size is fixed.
-    Counts start at one, so unseen pairs stay finite and empty samples give a ratio of 0.
+    Rare pairs fall back on how common the second character is, so every ratio is finite, and
+    empty samples give ratios of 0.
     """
     k = len(ALPHABET)
     pairs = (
@@ -82,21 +86,17 @@ def train_markov_ratio(samples: DataFrame) -> list[float]:
         F.col("id"), (F.col("id") / k).cast("int").alias("i"), (F.col("id") % k).alias("j")
     )
     filled = every.join(pairs, (F.col("i") + 1 == F.col("a")) & (F.col("j") + 1 == F.col("b")), "left")
-    rows = filled.groupBy("i").agg(
-        F.sum(F.coalesce("n_random", F.lit(0)) + 1).alias("all_random"),
-        F.sum(F.coalesce("n_ordinary", F.lit(0)) + 1).alias("all_ordinary"),
-        F.collect_list(
-            F.struct(
-                "j",
-                (F.coalesce("n_random", F.lit(0)) + 1).alias("r"),
-                (F.coalesce("n_ordinary", F.lit(0)) + 1).alias("o"),
-            )
-        ).alias("cells"),
-    )
-    ratio = F.transform(
-        F.array_sort("cells"),
-        lambda c: F.log(c["r"] / F.col("all_random")) - F.log(c["o"] / F.col("all_ordinary")),
-    )
+    after, of_char = Window.partitionBy("i"), Window.partitionBy("j")
+
+    def chance(count: str) -> Column:
+        n = F.coalesce(count, F.lit(0))
+        common = (F.sum(n).over(of_char) + 1) / (F.sum(n).over(Window.partitionBy()) + k)
+        return (n + BACKOFF * common) / (F.sum(n).over(after) + BACKOFF)
+
+    ratio = F.log(chance("n_random")) - F.log(chance("n_ordinary"))
+    cells = filled.select("i", "j", ratio.alias("ratio"))
+    rows = cells.groupBy("i").agg(F.collect_list(F.struct("j", "ratio")).alias("cells"))
+    ratio = F.transform(F.array_sort("cells"), lambda c: c["ratio"])
     table = rows.select("i", ratio.alias("ratios")).orderBy("i").collect()
     return [value for row in table for value in row["ratios"]]
 
