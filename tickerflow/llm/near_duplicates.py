@@ -21,6 +21,8 @@ from tickerflow.llm.storage import stored
 # 32 bands of 4 values find a pair of likeness 0.8 with all but 5 in 100 million.
 BANDS, BAND_SIZE = 32, 4
 SLOTS = BANDS * BAND_SIZE
+# Whether a set holds an odd number of hashes per bin, packed into 64-bit words.
+PARITY_WORDS = 32
 ROWS_AT_ONCE = 200
 
 
@@ -85,8 +87,18 @@ def band_keys(found: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit per bin of hashes: whether the set has an odd number of them.
+
+    Shared elements cancel out, so two sketches differ in no more bits than the sets do in elements.
+    """
+    bins = (shingles % np.uint64(64 * PARITY_WORDS)).astype(np.int64)
+    odd = np.bincount(bins, minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def describe_sets(docs: DataFrame, size: int) -> DataFrame:
-    """Shingle count, a digest of the set and the band keys of every text."""
+    """Shingle count, a digest of the set, its parity sketch and the band keys of every text."""
 
     def work(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -99,11 +111,12 @@ def describe_sets(docs: DataFrame, size: int) -> DataFrame:
                         "doc_id": rows["doc_id"],
                         "n_shingles": [len(s) for s in sets],
                         "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
+                        "parity": [parity_sketch(s) for s in sets],
                         "bands": list(keys),
                     }
                 )
 
-    schema = "doc_id long, n_shingles long, digest binary, bands array<long>"
+    schema = "doc_id long, n_shingles long, digest binary, parity array<long>, bands array<long>"
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(work, schema)
 
 
@@ -144,8 +157,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     Returns one row per input row: doc_id, n_shingles, component_id (the smallest doc_id that
     links reach, itself included) and kept (whether that is the document's own). Texts with equal
     sets are one class from the start, so copies never form pairs. A bucket first compares its
-    members with its smallest one; whatever is still apart after grouping is then compared in
-    full, so no link is lost. Null and blank texts have no shingles and stay alone. Rows that
+    members with its smallest one. Whatever is still apart after grouping is then compared with all
+    others, unless the parity sketches prove that a pair differs too much, so no link is lost. Null and blank texts have no shingles and stay alone. Rows that
     share an id are linked with each other's partners.
     """
     described = stored(describe_sets(docs, size), "signatures")
@@ -181,14 +194,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         "key", "leader", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")
     )
     split = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b"))
-    apart = stored(
-        placed.where("doc_id <> leader").join(split.where("a <> b"), "key", "left_semi"), "split-buckets"
-    )
+    apart = placed.where("doc_id <> leader").join(split.where("a <> b"), "key", "left_semi")
+    sketches = described.select("doc_id", "n_shingles", "parity")
+    apart = stored(apart.join(sketches, ["doc_id", "n_shingles"]), "split-buckets")
     left, right = apart.alias("l"), apart.alias("r")
+
+    # Sets this alike differ in at most (100 - percent) / (100 + percent) of their summed sizes.
+    unlike = sum(
+        F.bit_count(F.col("l.parity")[i].bitwiseXOR(F.col("r.parity")[i])) for i in range(PARITY_WORDS)
+    )
+    may_link = unlike * (100 + percent) <= (F.col("l.n_shingles") + F.col("r.n_shingles")) * (100 - percent)
     rest = (
         left.join(right, F.col("l.key") == F.col("r.key"))
         .where("l.doc_id < r.doc_id and l.component <> r.component")
-        .where(alike_in_size("l.n_shingles", "r.n_shingles"))
+        .where(alike_in_size("l.n_shingles", "r.n_shingles") & may_link)
         .select(F.col("l.doc_id").alias("u"), F.col("r.doc_id").alias("v"))
         .distinct()
     )
