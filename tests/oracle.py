@@ -14,6 +14,7 @@ from pyspark.sql.types import TimestampType
 TABLES = (
     "news_mentions", "feed_items", "daily_bars", "price_payloads", "earnings_reports",
     "earnings_calendar", "listings", "overview_payloads", "wire_articles", "sentiment_words",
+    "item_exports",
 )
 
 

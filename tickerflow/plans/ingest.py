@@ -11,10 +11,19 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions import clean_ticker, parse_iso_date, round_decimal
 from tickerflow.operators.dedup import keep_one
-from tickerflow.operators.news import MENTION_COLUMNS, clean_mention_rows
-from tickerflow.operators.prices import BAR_COLUMNS, INDICATOR_COLUMNS, clean_bars, merge_history, with_indicators
+from tickerflow.operators.frames import materialize
+from tickerflow.operators.news import MENTION_COLUMNS, clean_mention_rows, conform_mentions
+from tickerflow.operators.prices import (
+    BAR_COLUMNS,
+    INDICATOR_COLUMNS,
+    clean_bars,
+    merge_history,
+    volume_zscore,
+    with_indicators,
+)
+from tickerflow.operators.signals import watchlist_tone
 from tickerflow.session import new_store_path
-from tickerflow.sinks import append_new, replace_table
+from tickerflow.sinks import append_new, read_if_exists, replace_table
 from tickerflow.sources import items as item_source
 from tickerflow.sources import payloads as parse
 from tickerflow.sources.tables import read_table
@@ -97,9 +106,9 @@ def read_price_bars(spark: SparkSession, root: str) -> DataFrame:
     return parse.price_bar_rows(read_table(spark, root, "price_payloads"))
 
 
-def latest_payload_bars(payloads: DataFrame) -> DataFrame:
-    """Bars of usable payloads, one per (stock, date): latest fetch, then highest payload id."""
-    rows = parse.price_bar_rows(payloads, usable_only=True).where(
+def latest_payload_bars(payloads: DataFrame, usable_only: bool = True) -> DataFrame:
+    """Bars of (usable) payloads, one per (stock, date): latest fetch, then highest payload id."""
+    rows = parse.price_bar_rows(payloads, usable_only=usable_only).where(
         F.col("stock").isNotNull() & F.col("date").isNotNull()
     )
     latest = keep_one(rows, BAR_KEYS, [F.col("fetched_at"), F.col("payload_id")], largest=True)
@@ -204,3 +213,48 @@ def import_price_items(spark: SparkSession, items_path: str) -> DataFrame:
     """
     items = item_source.parse_item_lines(spark.read.text(items_path))
     return clean_bars(item_source.price_item_rows(items))
+
+
+def add_missing(landed: DataFrame, target: str, keys: list[str]) -> DataFrame:
+    """Append the landed rows whose key the table at `target` lacks, and return those rows."""
+    stored = landed.sparkSession.read.parquet(target)
+    fresh = materialize(landed.join(stored.select(*keys), keys, "left_anti"))
+    fresh.write.mode("append").parquet(target)
+    return fresh
+
+
+def nightly_refresh(spark: SparkSession, root: str, target: str | None = None, as_of: str = "2023-07-01") -> DataFrame:
+    """Add newly landed news and prices to the stored tables and report the most mentioned equities.
+
+    `target` holds the tables `mentions` and `bars`, begun from the stored history on the first
+    night, and the reports `feed_drops` and `failed_stocks`, replaced every night. A second run over
+    the same landings adds nothing.
+    """
+    target = target or new_store_path(spark, "nightly")
+    feed, payloads = read_table(spark, root, "feed_items"), read_table(spark, root, "price_payloads")
+    news_at, bars_at = f"{target}/mentions", f"{target}/bars"
+    found = feed_mentions(feed).withColumns({c: F.col(c).cast("double") for c in ("sentiment", "relevance_score")})
+    if read_if_exists(spark, news_at) is None:
+        stored = conform_mentions(read_table(spark, root, "news_mentions"), parse.MENTION_ROW_COLUMNS)
+        replace_table(stored.select(*found.columns), news_at)
+    if read_if_exists(spark, bars_at) is None:
+        replace_table(clean_bars(read_table(spark, root, "daily_bars")), bars_at)
+    new_news = add_missing(found, news_at, MENTION_KEYS)
+    new_bars = add_missing(latest_payload_bars(payloads, usable_only=False), bars_at, BAR_KEYS)
+    replace_table(parse.feed_drop_counts(feed), f"{target}/feed_drops")
+    replace_table(parse.failed_stocks(parse.triage(payloads)), f"{target}/failed_stocks")
+
+    def added(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("stock").agg(F.count(F.lit(1)).alias(name))
+
+    bars = spark.read.parquet(bars_at)
+    last = bars.where(F.col("date") < F.to_date(F.lit(as_of))).groupBy("stock").agg(F.max("date").alias("last_date"))
+    out = watchlist_tone(spark.read.parquet(news_at), as_of)
+    for part in (
+        added(new_news, "added_mentions"), added(new_bars, "added_bars"), last,
+        volume_zscore(bars, as_of).select("stock", "zscore"),
+    ):
+        out = out.join(part, "stock", "left")
+    return out.na.fill(0, ["added_mentions", "added_bars"]).select(
+        "rank", "stock", "mentions", "mean_sentiment", "added_mentions", "added_bars", "last_date", "zscore"
+    )

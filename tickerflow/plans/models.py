@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions import utc_instant
 from tickerflow.operators import features as feats
+from tickerflow.operators import forecasts as stored_forecasts
 from tickerflow.operators import models as ops
 from tickerflow.operators.frames import by_stock, materialize
 from tickerflow.operators.news import clean_mention_rows, daily_sentiment
@@ -26,7 +27,7 @@ from tickerflow.operators.prices import INDICATOR_COLUMNS, price_indicators
 from tickerflow.operators.ranking import top_n, top_n_per_group
 from tickerflow.plans import common
 from tickerflow.session import new_store_path
-from tickerflow.sinks import append_new
+from tickerflow.sinks import append_new, replace_table
 from tickerflow.sources.tables import read_table
 
 AS_OF = "2023-07-01 00:00:00"
@@ -229,6 +230,32 @@ def sentiment_ablation(spark: SparkSession, root: str) -> DataFrame:
     return fitted.select("stock", "variant", "n_test", "rmse", "nrmse", "r2")
 
 
+# ---------------------------------------------------------------- forecasts of the older store
+
+def import_forecasts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store the exported forecasts as a typed table and set each beside the actual close.
+
+    The table beside it, `<target>_rejected`, keeps the unusable items with the reason. Importing
+    the same items again gives the same tables.
+    """
+    target = target or new_store_path(spark, "old_forecasts")
+    items = stored_forecasts.forecast_items(read_table(spark, root, "item_exports"))
+    replace_table(items.where(F.col("reason").isNotNull()).select("item_id", "item", "reason"), f"{target}_rejected")
+    replace_table(stored_forecasts.latest_forecasts(items), target)
+    return stored_forecasts.forecast_errors(spark.read.parquet(target), common.bars(spark, root))
+
+
+def forecast_profit(spark: SparkSession, root: str, forecasts: str | None = None) -> DataFrame:
+    """Profit per stock of trading on the forecasts stored at `forecasts`, or on the exported ones."""
+    if forecasts is None:
+        rows = stored_forecasts.latest_forecasts(
+            stored_forecasts.forecast_items(read_table(spark, root, "item_exports"))
+        )
+    else:
+        rows = spark.read.parquet(forecasts)
+    return stored_forecasts.forecast_profit(rows, common.bars(spark, root))
+
+
 # ---------------------------------------------------------------- horizons and picks
 
 DAILY_INPUTS = ["adj_close", "volume", *INDICATOR_COLUMNS]
@@ -301,7 +328,7 @@ def recommend(spark: SparkSession, root: str, horizon: str = "daily") -> DataFra
 
 def consensus_picks(spark: SparkSession, root: str) -> DataFrame:
     """Stocks in both the weekly and the monthly top ten by forecast upside."""
-    scores = score_stocks(spark, root)
+    scores = materialize(score_stocks(spark, root))
     sides = []
     for h in ("weekly", "monthly"):
         sides.append(best_upside(scores, h).select(

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.operators import news as ops
+from tickerflow.operators import signals
+from tickerflow.operators.earnings import trailing_eps
 from tickerflow.operators.prices import volume_zscore as zscores
 from tickerflow.plans import common
 from tickerflow.session import new_store_path
@@ -120,3 +122,20 @@ def export_dashboard_csv(spark: SparkSession, root: str, target: str | None = No
         .csv(target)
         .orderBy("rank")
     )
+
+
+def calendar_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Per stock and calendar day: tone with its trend, prices and trailing earnings, gaps filled forward."""
+    return signals.calendar_dataset(
+        daily_sentiment(spark, root), common.bars(spark, root), trailing_eps(common.quarters(spark, root))
+    )
+
+
+def outlet_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """News outlets ranked by how well their tone matched the next price move."""
+    return signals.outlet_accuracy(common.mentions(spark, root, ["source", "sentiment"]), common.bars(spark, root))
+
+
+def buy_short_signals(spark: SparkSession, root: str, as_of: str = "2023-07-01") -> DataFrame:
+    """Stocks in the news to buy at a monthly low or to short at a monthly high, by their tone."""
+    return signals.buy_short_signals(common.mentions(spark, root, ["sentiment"]), common.bars(spark, root), as_of)

@@ -21,6 +21,8 @@ TABLES = (
     "overview_payloads",
     "wire_articles",
     "sentiment_words",
+    "stock_files",
+    "item_exports",
 )
 
 
