@@ -158,8 +158,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     links reach, itself included) and kept (whether that is the document's own). Texts with equal
     sets are one class from the start, so copies never form pairs. A bucket first compares its
     members with its smallest one. Whatever is still apart after grouping is then compared with all
-    others, unless the parity sketches prove that a pair differs too much, so no link is lost. Null and blank texts have no shingles and stay alone. Rows that
-    share an id are linked with each other's partners.
+    others, unless the parity sketches prove that a pair differs too much, so no link is lost. Null
+    and blank texts have no shingles and stay alone. Rows that share an id are linked with each
+    other's partners.
     """
     described = stored(describe_sets(docs, size), "signatures")
     classes = (
