@@ -72,6 +72,20 @@ def test_forecasts_pair_with_the_next_bar(spark, sf001, pva):
             assert r.error == pytest.approx(r.prediction - r.actual_close)
 
 
+def test_reports_read_stored_forecasts(spark, sf001, tmp_path):
+    path = str(tmp_path / "forecasts")
+    spark.createDataFrame(
+        [("AAA", "2023-06-01", 100.0, "ok"), ("AAA", "2023-06-02", None, "failed")],
+        "stock string, feature_date string, prediction double, status string",
+    ).withColumn("feature_date", F.to_date("feature_date")).write.parquet(path)
+    (row,) = models.predictions_vs_actual(spark, sf001, path).collect()
+    assert row.error == pytest.approx(100.0 - row.actual_close)
+    (worst,) = models.worst_predictions(spark, sf001, forecasts=path).collect()
+    assert worst.abs_error == pytest.approx(abs(row.error))
+    (metrics,) = models.regression_metrics(spark, sf001, forecasts=path).collect()
+    assert metrics.n == 1 and metrics.rmse == pytest.approx(abs(row.error))
+
+
 def test_models_beat_previous_close(spark, sf001):
     metrics = models.train_price_models(spark, sf001).toPandas()
     ok = metrics[metrics["status"] == "ok"]
@@ -136,12 +150,6 @@ def test_picks_follow_their_filters(spark, sf001):
             assert rows.loc[r.stock, "ratio"] == pytest.approx(r.ratio)
 
 
-def test_resolve_trains_only_missing(spark, sf001):
-    out = models.resolve_models(spark, sf001, stocks=["AAA", "QMX"]).toPandas()
-    assert sorted(out["stock"]) == ["AAA", "QMX"]
-    assert set(out["source"]) <= {"stored", "trained"}
-
-
 def test_feature_importance_is_a_distribution(spark, sf001):
     out = models.feature_importance(spark, sf001, trees=5).toPandas()
     assert sorted(out["feature"]) == sorted(models.feats.FEATURES)

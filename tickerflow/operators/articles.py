@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.operators.dedup import bounded_broadcast, keep_one
+from tickerflow.operators.dedup import keep_one
 from tickerflow.operators.ranking import top_n
 
 # Final name words that a company may be mentioned without.
@@ -65,7 +65,7 @@ def score_articles(articles: DataFrame, lexicon: DataFrame, alpha: float = SCORE
         "title", "article_id",
         F.explode_outer(F.regexp_extract_all(F.lower(article_text()), F.lit(LETTER_RUN), 0)).alias("word"),
     )
-    weights = bounded_broadcast(lexicon.select(F.lower("word").alias("word"), "weight"))
+    weights = lexicon.select(F.lower("word").alias("word"), "weight")
     scored = (
         words.join(weights, "word", "left")
         .groupBy("title", "article_id")
@@ -100,31 +100,24 @@ def name_variants(listings: DataFrame) -> DataFrame:
 def tag_companies(articles: DataFrame, listings: DataFrame) -> DataFrame:
     """(article, symbol) pairs where a listed name occurs as consecutive whole words, any case.
 
-    Every article contributes its word n-grams for the n-gram lengths that
-    names actually have; an equi-join on the n-gram text finds the names, so
-    no article is ever compared with every name.
+    Every article contributes its distinct word sequences of the lengths that names have. An
+    equi-join on their text finds the names, so no article is ever compared with every name.
     """
     variants = name_variants(listings)
     lengths = sorted(r[0] for r in variants.select("n").distinct().collect())
+    if not lengths:
+        return variants.select(F.lit(None).cast("bigint").alias("article_id"), "symbol", "name").limit(0)
+
+    def sequences(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.size("w") - n + 1)
+        return F.when(F.size("w") >= n, F.transform(starts, lambda i: F.array_join(F.slice("w", i, n), " ")))
+
     words = articles.select(
         "article_id", F.regexp_extract_all(F.lower(article_text()), F.lit(NAME_WORD), 0).alias("w")
     )
-    grams = []
-    for n in lengths:
-        starts = F.sequence(F.lit(1), F.greatest(F.size("w") - n + 1, F.lit(0)))
-        grams.append(
-            words.where(F.size("w") >= n).select(
-                "article_id",
-                F.explode(F.transform(starts, lambda i: F.array_join(F.slice(F.col("w"), i, n), " "))).alias("gram"),
-            )
-        )
-    if not grams:
-        return variants.select(F.lit(None).cast("bigint").alias("article_id"), "symbol", "name").limit(0)
-    article_grams = grams[0]
-    for g in grams[1:]:
-        article_grams = article_grams.unionByName(g)
-    names = bounded_broadcast(variants.select("gram", "symbol", "name"))
-    return article_grams.distinct().join(names, "gram").select("article_id", "symbol", "name").distinct()
+    found = F.array_distinct(F.flatten(F.array_compact(F.array(*[sequences(n) for n in lengths]))))
+    grams = words.select("article_id", F.explode(found).alias("gram"))
+    return grams.join(variants, "gram").select("article_id", "symbol", "name").distinct()
 
 
 def container_text(html: Column | str, container: str = "article-body") -> Column:

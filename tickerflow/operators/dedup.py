@@ -40,14 +40,3 @@ def assert_unique(df: DataFrame, keys: Sequence[str], what: str) -> None:
     repeated = df.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
     if repeated:
         raise ValueError(f"{what}: key ({', '.join(keys)}) is not unique")
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """`df` marked for broadcast only when it has at most `max_rows` rows.
-
-    The check reads at most `max_rows + 1` rows. Beyond the bound the frame is
-    returned as is and the join shuffles both sides instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

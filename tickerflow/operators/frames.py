@@ -1,8 +1,8 @@
 """Trailing row frames that yield a value only when the frame is full.
 
-Spark returns partial frames at the start of a series; the reference
-behaviour (and the jobs here) want NULL until the frame holds `n` rows whose
-values are all present, which is exactly `count(x) over frame = n`.
+Spark returns partial frames at the start of a series; the jobs here want NULL
+until the frame holds `n` rows whose values are all present, which is exactly
+`count(x) over frame = n`.
 """
 
 from __future__ import annotations

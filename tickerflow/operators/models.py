@@ -179,9 +179,9 @@ def promote_models(stored: DataFrame, candidates: DataFrame, policy: str = "BETT
     return chosen.where(F.col("m").isNotNull()).select("stock", *[F.col(f"m.{x}").alias(x) for x in cols], "action")
 
 
-def newest_models(registry: DataFrame, keys: Sequence[str] = ("stock",)) -> DataFrame:
-    """The newest stored model per key (by trained_at)."""
+def newest_models(registry: DataFrame, keys: Sequence[str] = ("stock",), order: str = "trained_at") -> DataFrame:
+    """The stored model with the highest `order` value per key."""
     cols = [c for c in registry.columns if c not in keys]
-    return registry.groupBy(*keys).agg(F.max_by(F.struct(*cols), "trained_at").alias("m")).select(
+    return registry.groupBy(*keys).agg(F.max_by(F.struct(*cols), order).alias("m")).select(
         *keys, *[F.col(f"m.{c}").alias(c) for c in cols]
     )

@@ -62,9 +62,15 @@ def resample_features(spark: SparkSession, root: str, period: str = "weekly") ->
 
 # ---------------------------------------------------------------- per-stock models
 
-def modelling_rows(spark: SparkSession, root: str, months: int = 2) -> DataFrame:
-    """Feature rows with split, model input `x`, current-bar input `x_now` and target `y`."""
-    rows = feats.with_split(feature_rows(spark, root), months)
+def modelling_rows(spark: SparkSession, root: str, months: int = 2, through: str | None = None) -> DataFrame:
+    """Feature rows with split, model input `x`, current-bar input `x_now` and target `y`.
+
+    With `through`, later bars are left out, so a model is trained as it would have been on that day.
+    """
+    rows = feature_rows(spark, root)
+    if through is not None:
+        rows = rows.where(F.col("date") <= F.to_date(F.lit(through)))
+    rows = feats.with_split(rows, months)
     current = ["open"] + [f"cur_{c}" for c in feats.LAGGED]
     return rows.select(
         "stock", "date", "split", ops.feature_vector(feats.FEATURES, "x"), ops.feature_vector(current, "x_now"),
@@ -83,10 +89,12 @@ def eligible(rows: DataFrame, keys: Sequence[str], min_train: int, min_test: int
 
 def fit_and_evaluate(rows: DataFrame, keys: Sequence[str], k: int, min_train: int = MIN_TRAIN,
                      min_test: int = MIN_TEST) -> DataFrame:
-    """Fit per key on train rows, score the test rows; one row per eligible key with model and metrics."""
+    """Fit per key on train rows, score the test rows; one row per eligible key with model and metrics.
+
+    The rows are read several times, so callers pass a stored copy.
+    """
     keys = list(keys)
     ok_keys = eligible(rows, keys, min_train, min_test)
-    rows = materialize(rows.join(ok_keys.select(*keys), keys, "left_semi"))
     fits = ops.fit_least_squares(rows.where(F.col("split") == "train"), keys, k)
     scored = rows.where(F.col("split") == "test").join(fits.where(F.col("status") == "ok"), keys).withColumn(
         "prediction", ops.predict()
@@ -101,7 +109,7 @@ def fit_and_evaluate(rows: DataFrame, keys: Sequence[str], k: int, min_train: in
 
 def price_models(spark: SparkSession, root: str, as_of=AS_OF, rows: DataFrame | None = None) -> DataFrame:
     """One least-squares close model per stock with holdout metrics (not stored)."""
-    rows = modelling_rows(spark, root) if rows is None else rows
+    rows = materialize(modelling_rows(spark, root)) if rows is None else rows
     fitted = fit_and_evaluate(rows, ["stock"], len(feats.FEATURES))
     return fitted.withColumn("trained_at", utc_instant(as_of)).withColumn(
         "features", F.array(*[F.lit(f) for f in feats.FEATURES])
@@ -194,23 +202,28 @@ def next_bar_actuals(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def predictions_vs_actual(spark: SparkSession, root: str) -> DataFrame:
-    """Forecasts beside the actual close of the next bar."""
-    return next_bar_actuals(predict_prices(spark, root), common.bars(spark, root))
+def predictions_vs_actual(spark: SparkSession, root: str, forecasts: str | None = None) -> DataFrame:
+    """Forecasts beside the actual close of the next bar.
+
+    `forecasts` names a table that `predict_prices` stored; without it, forecasts are made now.
+    """
+    made = predict_prices(spark, root) if forecasts is None else spark.read.parquet(forecasts)
+    return next_bar_actuals(made, common.bars(spark, root))
 
 
-def worst_predictions(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+def worst_predictions(spark: SparkSession, root: str, n: int = 5, forecasts: str | None = None) -> DataFrame:
     """Per stock, the n forecast dates with the largest absolute error."""
-    pairs = predictions_vs_actual(spark, root).where(F.col("error").isNotNull()).withColumn(
+    pairs = predictions_vs_actual(spark, root, forecasts).where(F.col("error").isNotNull()).withColumn(
         "abs_error", F.abs("error")
     )
     ranked = top_n_per_group(pairs, ["stock"], [F.col("abs_error").desc(), F.col("feature_date").asc()], n)
     return ranked.select("stock", "rank", "feature_date", "abs_error")
 
 
-def regression_metrics(spark: SparkSession, root: str, p: int | None = None) -> DataFrame:
+def regression_metrics(spark: SparkSession, root: str, p: int | None = None,
+                       forecasts: str | None = None) -> DataFrame:
     """RMSE, normalised RMSE, R squared and adjusted R squared of the forecasts per stock."""
-    return ops.regression_metrics(predictions_vs_actual(spark, root), len(feats.FEATURES) if p is None else p)
+    return ops.regression_metrics(predictions_vs_actual(spark, root, forecasts), len(feats.FEATURES) if p is None else p)
 
 
 def sentiment_ablation(spark: SparkSession, root: str) -> DataFrame:
@@ -220,7 +233,7 @@ def sentiment_ablation(spark: SparkSession, root: str) -> DataFrame:
     fit gives zero weight: the same as leaving them out, on the same rows.
     """
     in_news = clean_mention_rows(read_table(spark, root, "news_mentions")).select("stock").distinct()
-    rows = modelling_rows(spark, root).join(in_news, "stock", "left_semi")
+    rows = materialize(modelling_rows(spark, root).join(in_news, "stock", "left_semi"))
     drop = [feats.FEATURES.index(c) for c in feats.SENTIMENT_FEATURES]
     without = F.transform("x", lambda v, i: F.when(i.isin(drop), F.lit(0.0)).otherwise(v))
     both = rows.withColumn("variant", F.lit("with")).unionByName(
@@ -339,9 +352,9 @@ def consensus_picks(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- close-on-open line, registry
+# ---------------------------------------------------------------- close-on-open line
 
-def close_on_open(bars: DataFrame, months: int = 12, as_of=AS_OF) -> DataFrame:
+def close_on_open(bars: DataFrame, months: int = 12) -> DataFrame:
     """Per stock: least-squares close = intercept + slope * open on train rows, metrics on the holdout."""
     rows = feats.with_split(bars.where(F.col("open").isNotNull() & F.col("close").isNotNull()), months)
     train = rows.where(F.col("split") == "train")
@@ -368,60 +381,12 @@ def close_on_open(bars: DataFrame, months: int = 12, as_of=AS_OF) -> DataFrame:
             "stock", "n_train", F.coalesce(F.col("n_test"), F.lit(0)).cast("bigint").alias("n_test"),
             "slope", "intercept", "rmse", "nrmse", "r2",
         )
-        .withColumn("trained_at", utc_instant(as_of))
     )
 
 
 def linear_close_forecast(spark: SparkSession, root: str, months: int = 12) -> DataFrame:
     """Per stock close-on-open line with holdout RMSE, normalised RMSE and R squared."""
-    return close_on_open(common.bars(spark, root), months).drop("trained_at")
-
-
-REGISTRY_COLUMNS = ["stock", "trained_at", "rmse", "slope", "intercept", "n_train"]
-
-
-def registry_snapshot(bars: DataFrame, through: str, months: int = 12) -> DataFrame:
-    """Close-on-open models as they would have been trained on bars up to `through`."""
-    cut = bars.where(F.col("date") <= F.to_date(F.lit(through)))
-    return close_on_open(cut, months, f"{through} 23:59:59").where(F.col("slope").isNotNull()).select(
-        *REGISTRY_COLUMNS
-    )
-
-
-def promote_models(spark: SparkSession, root: str, policy: str = "BETTER") -> DataFrame:
-    """Offer models trained on all bars to a registry trained through 2022; apply the policy.
-
-    The registry holds, per stock, the close-on-open model fitted on bars up
-    to 2022-12-31; candidates are fitted on the whole history.
-    """
-    bars = common.bars(spark, root)
-    stored = registry_snapshot(bars, "2022-12-31")
-    candidates = close_on_open(bars).where(F.col("slope").isNotNull()).select(*REGISTRY_COLUMNS)
-    return ops.promote_models(stored, candidates, policy)
-
-
-def resolve_models(spark: SparkSession, root: str, stocks: Sequence[str] | None = None) -> DataFrame:
-    """Newest stored model per requested stock; stocks without one are trained now.
-
-    The stored registry keeps dated versions fitted through mid-2021 and
-    through 2021 for stocks whose bars start before 2020; later listings have
-    no stored model and are fitted on their whole history. `source` tells
-    which path each stock took.
-    """
-    bars = common.bars(spark, root)
-    early = bars.groupBy("stock").agg(F.min("date").alias("first")).where(F.col("first") < F.to_date(F.lit("2020-01-01")))
-    history = bars.join(early.select("stock"), "stock", "left_semi")
-    registry = registry_snapshot(history, "2021-06-30").unionByName(registry_snapshot(history, "2021-12-31"))
-    if stocks is None:
-        requested = bars.select("stock").distinct()
-    else:
-        requested = spark.createDataFrame([(s.strip().upper(),) for s in stocks], "stock string").distinct()
-    found = ops.newest_models(registry).join(requested, "stock", "left_semi").withColumn("source", F.lit("stored"))
-    missing = requested.join(found.select("stock"), "stock", "left_anti")
-    trained = close_on_open(bars.join(missing, "stock", "left_semi")).select(*REGISTRY_COLUMNS).withColumn(
-        "source", F.lit("trained")
-    )
-    return found.unionByName(trained)
+    return close_on_open(common.bars(spark, root), months)
 
 
 # ---------------------------------------------------------------- pooled boosted trees
