@@ -70,3 +70,9 @@ def test_worse_boosted_model_does_not_replace(spark, sf001, tmp_path):
     # Labels doubled on purpose, so this model is far off.
     boosted.offer_model(models.gbt(SETTINGS, 5).fit(train.withColumn("label", F.col("label") * 2)), rows, store)
     assert boosted.stored_model(spark, store)[1] == kept
+
+
+def test_too_little_history_gives_no_forecast(spark, sf001, monkeypatch):
+    none = models.feature_rows(spark, sf001).limit(0)
+    monkeypatch.setattr(boosted, "feature_rows", lambda spark, root: none)
+    assert boosted.boosted_close_forecast(spark, sf001).collect() == []

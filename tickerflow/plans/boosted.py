@@ -23,6 +23,11 @@ from tickerflow.sinks import read_if_exists
 # Amounts per share, read relative to the last close.
 PER_SHARE = ["adj_close", "ma_30", "ma_200", "high_52w", "low_52w", "earnings_reported_eps"]
 
+FORECAST = (
+    "stock string, n_test long, rmse double, nrmse double, r2 double, feature_date date, last_close double, "
+    "prediction double"
+)
+
 
 def bar_inputs(bar: str, level: Column) -> Column:
     """The values of one bar (`prev` or `cur`) as a feature vector."""
@@ -88,15 +93,19 @@ def boosted_close_forecast(spark: SparkSession, root: str, store: str | None = N
 
     A new model is trained with `settings`, or with the best ones that `tune_price_model` finds,
     and replaces the stored one only if its RMSE is lower. With `train=False` the stored model
-    forecasts at once. Stocks without training or held-out rows are left out.
+    forecasts at once. Stocks without training or held-out rows are left out, so tables too short
+    to train on give no rows.
     """
     store = store or new_store_path(spark, "boosted_close")
     rows = materialize(next_close_rows(feature_rows(spark, root)))
-    if train:
+    known = rows.where("split = 'train' and label is not null")
+    if train and not known.isEmpty():
         settings = settings or tune_price_model(spark, root).where("best").first().asDict()
-        offer_model(gbt(settings, trees).fit(rows.where("split = 'train' and label is not null")), rows, store)
+        offer_model(gbt(settings, trees).fit(known), rows, store)
     held = stored_model(spark, store)
     if held is None:
+        if train:
+            return spark.createDataFrame([], FORECAST)
         raise ValueError(f"no model is stored at {store}")
     model = held[0]
 
