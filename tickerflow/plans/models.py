@@ -464,12 +464,14 @@ def tune_price_model(spark: SparkSession, root: str, trials: int = 100, trees: i
     Validation is the last two calendar months of each stock's training rows;
     test rows never take part. Boosting stops early once the validation error
     stalls, as the searched model would in use. Trials run as concurrent Spark
-    jobs over one checkpointed copy of the training rows.
+    jobs over one checkpointed copy of the training rows. Without any such rows there are no trials.
     """
     train = feats.with_split(feature_table(spark, root), 2).where(F.col("split") == "train").drop("cutoff", "split")
     inner = feats.with_split(train, 2).withColumn("is_valid", F.col("split") == "test")
     rows = materialize(assembled(inner.select("stock", "date", "open", "target", "is_valid", *feats.FEATURES[1:])))
     valid_rows = rows.where(F.col("is_valid"))
+    if rows.where(~F.col("is_valid")).isEmpty():
+        trials = 0
 
     def run(trial: int):
         s = trial_settings(trial)
