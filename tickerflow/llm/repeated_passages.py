@@ -4,6 +4,9 @@ Every window of `LENGTH` bytes is keyed by the smallest hash among its grams, so
 meet in one bucket wherever they occur. Neighbouring windows with one key travel as one stretch of
 text. A bucket sorts the suffixes of its stretches in two stages and finds equal windows by the
 common prefixes of neighbours.
+
+Grams that occur very often are counted first and key no stretch, or a passage that many documents
+share would bring them all into one bucket. Windows made of nothing else are told apart by a digest.
 """
 
 from __future__ import annotations
@@ -27,7 +30,12 @@ CHUNK_BYTES = 2 << 20
 # Stretches travel in large buckets, which compress well, and are compared in smaller parts.
 BUCKET_BYTES = 32 << 20
 PARTS = 8
+# A gram is common from this many occurrences on, and from OFTEN in every chunk on average.
+COMMON = 4_000
+OFTEN = 8
 ODD = 0x9E3779B97F4A7C15
+# Set in the keys of common grams, so any other gram of a window goes first.
+TOP = np.uint64(1 << 63)
 
 
 @dataclass
@@ -50,6 +58,27 @@ class Stretches:
         return Stretches(self.key[chosen], self.doc[chosen], self.at[chosen], self.count[chosen], text)
 
 
+@dataclass
+class CommonWindows:
+    """Runs of equal windows made of common grams: `count` windows from `at` on in `doc`."""
+
+    digest: np.ndarray
+    doc: np.ndarray
+    at: np.ndarray
+    count: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> CommonWindows:
+        return CommonWindows(self.digest[chosen], self.doc[chosen], self.at[chosen], self.count[chosen])
+
+
+def first_documents(digest: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct digests in order, each with its smallest document."""
+    order = np.lexsort([doc, digest])
+    digest, doc = digest[order], doc[order]
+    new = np.append(True, digest[1:] != digest[:-1])[: len(digest)]
+    return digest[new], doc[new]
+
+
 def gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Pieces of `data`, one after the other."""
     shift = starts - (np.cumsum(sizes) - sizes)
@@ -64,22 +93,52 @@ def words_at(data: np.ndarray) -> np.ndarray:
     return np.ndarray((len(data),), ">u8", padded, strides=(1,)).astype(np.uint64)
 
 
-def cut_stretches(texts: list[bytes], docs: np.ndarray) -> Stretches:
-    """All windows of the texts, cut where their key changes."""
+def gram_hashes(eight: np.ndarray) -> np.ndarray:
+    """A hash below TOP for every gram of a text, given its eight bytes from every place on."""
+    hashes = mixed(mixed(eight[: 8 - GRAM]) + eight[GRAM - 8 :] * np.uint64(ODD))
+    return hashes[: max(0, len(eight) - GRAM + 1)] >> np.uint64(1)
+
+
+def places_among(hashes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Where `hashes` has a value of the sorted array `chosen`."""
+    if not len(chosen):
+        return np.zeros(0, np.int64)
+    low = np.uint64((1 << 20) - 1)
+    seen = np.zeros(1 << 20, bool)
+    seen[chosen & low] = True
+    maybe = np.flatnonzero(seen[hashes & low])
+    found = np.minimum(np.searchsorted(chosen, hashes[maybe]), len(chosen) - 1)
+    return maybe[chosen[found] == hashes[maybe]]
+
+
+def window_digests(eight: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A digest of the whole window at each place."""
+    out = np.zeros(len(places), np.uint64)
+    for step in [*range(0, LENGTH - 8, 8), LENGTH - 8]:
+        out = mixed(out * np.uint64(ODD) + eight[places + step] + np.uint64(1))
+    return out
+
+
+def cut_stretches(texts: list[bytes], docs: np.ndarray, common: np.ndarray) -> tuple[Stretches, CommonWindows]:
+    """All windows of the texts, cut where their key changes; those of `common` grams apart."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.array([len(t) for t in texts], np.int64)
     begin = np.cumsum(sizes) - sizes
     n = len(data) - LENGTH + 1
     empty = np.zeros(0, np.int64)
     if n <= 0:
-        return Stretches(empty.astype(np.uint64), empty, empty, empty, empty.astype(np.uint8))
+        none = empty.astype(np.uint64)
+        return Stretches(none, empty, empty, empty, empty.astype(np.uint8)), CommonWindows(none, empty, empty, empty)
     eight = words_at(data)
-    low = mixed(mixed(eight[: 8 - GRAM]) + eight[GRAM - 8 :] * np.uint64(ODD))[: len(data) - GRAM + 1]
+    low = gram_hashes(eight)
+    low[places_among(low, common)] |= TOP
     span, reach = LENGTH - GRAM + 1, 1
     while reach * 2 <= span:
         low = np.minimum(low[:-reach], low[reach:])
         reach *= 2
     low = np.minimum(low[: n], low[span - reach : span - reach + n])
+    alike = np.flatnonzero(low >= TOP)
+    low[alike] = window_digests(eight, alike) | TOP
     owner = np.repeat(np.arange(len(texts)), sizes)
     inside = owner[:n] == owner[LENGTH - 1 :]
     new = np.append(True, (low[1:] != low[:-1]) | (owner[1:n] != owner[: n - 1]) | ~inside[:-1])
@@ -91,8 +150,26 @@ def cut_stretches(texts: list[bytes], docs: np.ndarray) -> Stretches:
     count = np.diff(np.append(first, n))
     kept = inside[first]
     first, count = first[kept], count[kept]
-    text = gather(data, first, count + LENGTH - 1)
-    return Stretches(low[first], docs[owner[first]], first - begin[owner[first]], count, text)
+    key, doc, at = low[first], docs[owner[first]], first - begin[owner[first]]
+    windows = CommonWindows(key, doc, at, count).take(key >= TOP)
+    rest = key < TOP
+    text = gather(data, first[rest], count[rest] + LENGTH - 1)
+    return Stretches(key[rest], doc[rest], at[rest], count[rest], text), windows
+
+
+def settle_windows(w: CommonWindows, first: tuple[np.ndarray, np.ndarray]) -> tuple[CommonWindows, CommonWindows]:
+    """Windows that an earlier document has, given the first one of each digest, and the others.
+
+    Neighbours among the former are joined, whatever their digests.
+    """
+    digests, docs = first
+    copy = w.doc > docs[np.searchsorted(digests, w.digest)]
+    gone = w.take(copy)
+    if len(gone.doc):
+        follows = (gone.doc[1:] == gone.doc[:-1]) & (gone.at[1:] == gone.at[:-1] + gone.count[:-1])
+        new = np.flatnonzero(np.append(True, ~follows))
+        gone = CommonWindows(gone.digest[new], gone.doc[new], gone.at[new], np.add.reduceat(gone.count, new))
+    return gone, w.take(~copy)
 
 
 def settle_copies(s: Stretches) -> tuple[np.ndarray, np.ndarray]:
@@ -213,8 +290,48 @@ def repeated_windows(s: Stretches) -> tuple[np.ndarray, np.ndarray]:
     return owner[hit], offset[hit]
 
 
-def _packed(docs: DataFrame, buckets: int) -> DataFrame:
-    """Stretches of all texts by bucket, compressed; copies settled on the spot have bucket -1."""
+def _chunks(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[list[bytes], list[int]]]:
+    """Texts and their ids, about CHUNK_BYTES at a time."""
+    texts, ids, size = [], [], 0
+    for batch in batches:
+        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            texts.append(text.encode("utf-8"))
+            ids.append(doc_id)
+            size += len(texts[-1])
+            if size >= CHUNK_BYTES:
+                yield texts, ids
+                texts, ids, size = [], [], 0
+    if texts:
+        yield texts, ids
+
+
+def common_grams(docs: DataFrame, volume: int) -> np.ndarray:
+    """Sorted hashes of the grams that are common in `volume` bytes of text.
+
+    A chunk reports the grams it has OFTEN times or more, so a count is short by less than OFTEN a
+    chunk. No more than CHUNK_BYTES / OFTEN grams can be common, however long the table is.
+    """
+
+    def work(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for texts, _ in _chunks(batches):
+            data = np.frombuffer(b"".join(texts), np.uint8)
+            if len(data) >= LENGTH:
+                gram, times = np.unique(gram_hashes(words_at(data)), return_counts=True)
+                yield pd.DataFrame({"gram": gram.astype(np.int64), "times": times})[times >= OFTEN]
+
+    limit = max(COMMON, OFTEN * volume // CHUNK_BYTES)
+    counts = docs.mapInPandas(work, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times"))
+    found = counts.where(F.col("times") >= limit).select("gram").toPandas()["gram"]
+    return np.sort(found.to_numpy(np.int64)).astype(np.uint64)
+
+
+def _packed(docs: DataFrame, buckets: int, common: np.ndarray) -> DataFrame:
+    """Stretches of all texts by bucket, compressed; copies settled on the spot have bucket -1.
+
+    Common windows have buckets of their own, from `buckets` on. A chunk sends each of them for
+    its first document only.
+    """
+    window_buckets = 1 + buckets // 4
 
     def pack(s: Stretches, bucket: int) -> tuple:
         """Half of the key is enough to group stretches; their text decides what is equal."""
@@ -223,8 +340,17 @@ def _packed(docs: DataFrame, buckets: int) -> DataFrame:
         text = s.text.tobytes() if bucket >= 0 else b""
         return bucket, squeeze(b"".join(a.tobytes() for a in places)), squeeze(text)
 
+    def pack_windows(w: CommonWindows) -> Iterator[tuple]:
+        target = (w.digest % np.uint64(window_buckets)).astype(np.int64)
+        order = np.argsort(target, kind="stable")
+        for part in np.split(order, np.flatnonzero(np.diff(target[order])) + 1):
+            if len(part):
+                p = w.take(part)
+                places = [p.digest, p.doc, p.at.astype(np.int32), p.count.astype(np.int32)]
+                yield buckets + int(target[part[0]]), squeeze(b"".join(a.tobytes() for a in places)), b""
+
     def deal(texts: list[bytes], ids: list[int]) -> pd.DataFrame:
-        s = cut_stretches(texts, np.array(ids, np.int64))
+        s, windows = cut_stretches(texts, np.array(ids, np.int64), common)
         copy, rest = settle_copies(s)
         rows = [pack(s.take(np.flatnonzero(copy)), -1)] if copy.any() else []
         target = (s.key % np.uint64(buckets)).astype(np.int64)
@@ -232,19 +358,14 @@ def _packed(docs: DataFrame, buckets: int) -> DataFrame:
         chosen = chosen[np.argsort(target[chosen], kind="stable")]
         cuts = np.flatnonzero(np.diff(target[chosen])) + 1
         rows += [pack(s.take(part), int(target[part[0]])) for part in np.split(chosen, cuts) if len(part)]
+        gone, left = settle_windows(windows, first_documents(windows.digest, windows.doc))
+        if len(gone.doc):
+            rows.append(pack(Stretches(gone.digest, gone.doc, gone.at, gone.count, s.text[:0]), -1))
+        rows += pack_windows(left)
         return pd.DataFrame(rows, columns=["bucket", "places", "text"])
 
     def work(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        texts, ids, size = [], [], 0
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                texts.append(text.encode("utf-8"))
-                ids.append(doc_id)
-                size += len(texts[-1])
-                if size >= CHUNK_BYTES:
-                    yield deal(texts, ids)
-                    texts, ids, size = [], [], 0
-        if texts:
+        for texts, ids in _chunks(batches):
             yield deal(texts, ids)
 
     return docs.mapInPandas(work, "bucket long, places binary, text binary")
@@ -272,6 +393,28 @@ def _unpack(rows: list[tuple[bytes, bytes]]) -> Stretches:
     return Stretches(key.astype(np.uint64), doc, at.astype(np.int64), count.astype(np.int64), text)
 
 
+def _unpack_windows(places: bytes) -> CommonWindows:
+    data = unsqueeze(places)
+    n = len(data) // 24
+    digest, doc = np.frombuffer(data, np.uint64, n), np.frombuffer(data, np.int64, n, 8 * n)
+    at, count = np.frombuffer(data, np.int32, n, 16 * n), np.frombuffer(data, np.int32, n, 20 * n)
+    return CommonWindows(digest, doc, at.astype(np.int64), count.astype(np.int64))
+
+
+def _first_of_all(found: list[tuple[bytes, bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The first document of each digest in a bucket, with few of its windows unpacked at a time."""
+    digests, docs, waiting = [], [], 0
+    for places, _ in found:
+        w = _unpack_windows(places)
+        digests.append(w.digest)
+        docs.append(w.doc)
+        waiting += len(w.doc)
+        if waiting > max(1 << 20, len(digests[0])):
+            digest, doc = first_documents(np.concatenate(digests), np.concatenate(docs))
+            digests, docs, waiting = [digest], [doc], 0
+    return first_documents(np.concatenate(digests), np.concatenate(docs))
+
+
 def _squeezed(texts: DataFrame) -> DataFrame:
     """The texts as compressed bytes, which halves what a join has to move."""
 
@@ -283,13 +426,19 @@ def _squeezed(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(work, "doc_id long, text binary")
 
 
-def _removed(packed: DataFrame) -> DataFrame:
+def _removed(packed: DataFrame, buckets: int) -> DataFrame:
     """Runs of windows to remove: doc_id, at, count."""
 
     def rows(doc: np.ndarray, at: np.ndarray, count: np.ndarray) -> pd.DataFrame:
         return pd.DataFrame({"doc_id": doc, "at": at, "count": count})
 
     def settle(bucket: int, found: list[tuple[bytes, bytes]]) -> Iterator[pd.DataFrame]:
+        if bucket >= buckets:
+            first = _first_of_all(found)
+            for places, _ in found:
+                gone, _ = settle_windows(_unpack_windows(places), first)
+                yield rows(gone.doc, gone.at, gone.count)
+            return
         s = _unpack(found)
         if bucket < 0:
             yield rows(s.doc, s.at, s.count)
@@ -332,9 +481,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     volume = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # A window travels with about four times its share of the text.
     buckets = max(1, 4 * volume // BUCKET_BYTES)
-    packed = _packed(texts.where("doc_id is not null"), buckets)
+    named = texts.where("doc_id is not null")
+    packed = _packed(named, buckets, common_grams(named, volume))
     spread = F.when(F.col("bucket") < 0, F.xxhash64("places")).otherwise(F.col("bucket"))
-    removed = _removed(packed.repartition(spread).sortWithinPartitions("bucket"))
+    removed = _removed(packed.repartition(spread).sortWithinPartitions("bucket"), buckets)
     runs = removed.groupBy("doc_id").agg(F.collect_list("at").alias("at"), F.collect_list("count").alias("count"))
 
     def work(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
