@@ -19,17 +19,29 @@ def drop_unreadable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return language.with_language(docs, language.train_on(docs, F.lit(True)))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own in `row_number`; ids can be null or repeated."""
+    return stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(stored(copies, "copies"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near-duplicates: the smallest id, null ids last."""
+    rows = numbered(docs)
+    groups = near_duplicates.near_duplicates(rows.select(F.col("row_number").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("row_number"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number")
+    first = rows.select("row_number", "doc_id").join(groups, "row_number").groupBy("component_id").agg(F.min(order).alias("first"))
+    copies = rows.select("row_number").join(first.select("first.row_number"), "row_number", "left_anti")
+    return rows.join(stored(copies, "copies"), "row_number", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that contain an item of the benchmark."""
-    leaks = decontamination.find_items(docs, read_table(spark, sf_dir, "benchmark"))
-    leaks = stored(leaks.select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    texts = rows.select(F.col("row_number").alias("doc_id"), "text")
+    leaks = decontamination.find_items(texts, read_table(spark, sf_dir, "benchmark"))
+    leaks = stored(leaks.select(F.col("doc_id").alias("row_number")).distinct(), "leaks")
+    return rows.join(leaks, "row_number", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

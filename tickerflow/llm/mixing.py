@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.llm.columns import WORD
@@ -64,19 +64,29 @@ def mix_sources(
     source_size, target, taken. Null or blank texts have size 0 and take nothing; a null
     source is a source of its own; repeated rows count once each; an empty table gives no rows.
     """
-    spark = docs.sparkSession
+    rows = stored(_sized(docs, seed), "mix-sizes")
+    return _with_taken(rows, weights, max_epochs).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def _sized(docs: DataFrame, seed: int, *carried: Column) -> DataFrame:
+    """Size and seeded place of every document, with the `carried` columns."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    draw = F.xxhash64(F.col("doc_id"), F.lit(seed))
-    rows = stored(
-        docs.select(
-            "doc_id",
-            "source",
-            size.alias("size"),
-            draw.alias("draw"),
-            F.pmod(draw, F.lit(ORDER_GROUPS)).cast("int").alias("part"),
-        ),
-        "mix-sizes",
+    # Documents without an id are dealt by their texts, or all would be in one group.
+    draw = F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(seed))).otherwise(
+        F.xxhash64("doc_id", F.lit(seed))
+    )
+    return docs.select(
+        *carried,
+        "doc_id",
+        "source",
+        size.alias("size"),
+        draw.alias("draw"),
+        F.pmod(draw, F.lit(ORDER_GROUPS)).cast("int").alias("part"),
     )
+
+
+def _with_taken(rows: DataFrame, weights: Sequence[float], max_epochs: float) -> DataFrame:
+    """Add source_size, target and taken to the rows of `_sized`."""
     parts = rows.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
     sizes = parts.groupBy("source").agg(F.sum("part_size").alias("source_size"))
     targets = source_targets(sizes, weights, max_epochs)
@@ -109,8 +119,7 @@ def mix_sources(
         .withColumn("start", start)
         .withColumn("whole", F.coalesce(whole, F.lit(0)))
         .select(
-            "doc_id",
-            "size",
+            "r.*",
             "source_size",
             "target",
             (F.col("whole") * F.col("size") + extra).cast("long").alias("taken"),
@@ -125,19 +134,17 @@ def draw_mix(
 
     All columns are kept, and `repetition` counts from 1. The last document that a source gives
     in part has its text cut after the words still needed. Documents that the mix takes no word
-    of are left out. Ids must be unique.
+    of are left out. Ids can be null, and repeated rows count once each.
     """
-    taken = mix_sources(docs, weights, max_epochs, seed).where("taken > 0")
-    taken = taken.select(F.col("doc_id").alias("mixed_id"), "size", "taken")
-    rows = docs.select(F.struct("*").alias("row"))
+    rows = _sized(docs, seed, F.struct("*").alias("row"))
+    taken = _with_taken(rows, weights, max_epochs).where("taken > 0")
     rounds = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
     left = F.col("taken") - (F.col("repetition") - 1) * F.col("size")
     pieces = F.regexp_extract_all("row.text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
     cut = F.array_join(F.slice(pieces, F.lit(1), left.cast("int")), "")
     text = F.when(left >= F.col("size"), F.col("row.text")).otherwise(cut)
     return (
-        rows.join(taken, F.col("row.doc_id") == F.col("mixed_id"))
-        .select("row", "size", "taken", F.explode(rounds).alias("repetition"))
+        taken.select("row", "size", "taken", F.explode(rounds).alias("repetition"))
         .select(F.col("row").withField("text", text).alias("row"), "repetition")
         .select("row.*", "repetition")
     )
