@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The first lanes add up a digest of each paragraph modulo 2**64 and decide equality. The others
-# count its byte grams with random signs modulo 2**16 and tell how alike two texts are.
+# count its byte grams with random signs modulo 2**32 and tell how alike two texts are. No text is
+# long enough for a count to reach half of that.
 EXACT_LANES = 8
 LIKENESS_LANES = 256
 GRAM = 8
@@ -27,9 +28,9 @@ BLOCK_BYTES = 1 << 20
 
 
 def fingerprint_texts(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Exact lanes (n x 8, uint64) and likeness lanes (n x 256, uint16) of every text."""
+    """Exact lanes (n x 8, uint64) and likeness lanes (n x 256, uint32) of every text."""
     exact = np.zeros((len(texts), EXACT_LANES), np.uint64)
-    alike = np.zeros((len(texts), LIKENESS_LANES), np.uint16)
+    alike = np.zeros((len(texts), LIKENESS_LANES), np.uint32)
     start = size = 0
     raw = [t.encode("utf-8", "surrogatepass") for t in texts]
     for i, text in enumerate(raw):
@@ -67,12 +68,12 @@ def _count(alike: np.ndarray, owner: np.ndarray, hashes: np.ndarray) -> None:
     lane = (hashes >> np.uint64(56)).astype(np.int64)
     sign = ((hashes >> np.uint64(55)) & np.uint64(1)).astype(np.float64) * 2 - 1
     sums = np.bincount(owner * LIKENESS_LANES + lane, sign, minlength=alike.size)
-    alike += sums.reshape(alike.shape).astype(np.int64).astype(np.uint16)
+    alike += sums.reshape(alike.shape).astype(np.int64).astype(np.uint32)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """How alike the texts of two arrays of likeness lanes are, row by row, from 0 to 1."""
-    a, b = a.view(np.int16).astype(np.float64), b.view(np.int16).astype(np.float64)
+    a, b = a.view(np.int32).astype(np.float64), b.view(np.int32).astype(np.float64)
     size = np.sqrt((a * a).sum(1) * (b * b).sum(1))
     same = (a == b).all(1)
     cosine = np.divide((a * b).sum(1), size, out=np.zeros(len(a)), where=size > 0)
