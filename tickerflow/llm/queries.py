@@ -14,6 +14,7 @@ from tickerflow.llm import (
     mixing,
     near_duplicates,
     personal_data,
+    prefix_tree,
     repeated_passages,
     secret_scan,
     token_counts,
@@ -104,3 +105,8 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of earlier ones, as a digest."""
     left = repeated_passages.remove_repeats(read_table(spark, root, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def share_conversation_starts(spark: SparkSession, root: str) -> DataFrame:
+    """The tree of first turns that conversations share, with the words that sharing saves."""
+    return prefix_tree.prefix_tree(read_table(spark, root, "conversations"))
