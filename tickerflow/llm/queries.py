@@ -13,6 +13,7 @@ from tickerflow.llm import (
     language,
     mixing,
     near_duplicates,
+    nearest,
     personal_data,
     prefix_tree,
     repeated_passages,
@@ -110,3 +111,8 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def share_conversation_starts(spark: SparkSession, root: str) -> DataFrame:
     """The tree of first turns that conversations share, with the words that sharing saves."""
     return prefix_tree.prefix_tree(read_table(spark, root, "conversations"))
+
+
+def find_nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 nearest other vectors of every hundredth embedding."""
+    return nearest.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
