@@ -44,6 +44,17 @@ def test_recall_against_all_pairs(spark):
     assert all(abs(exact.get((q, i), d) - d) < 1e-12 for q in got for i, d in got[q])
 
 
+def test_lists_meet_over_many_partitions(spark):
+    # Adaptive execution would join such small lists in one task.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        vectors = {i: [1.0, float(i * i)] for i in range(4000)}
+        got = found(spark, [(i, v, "", 0) for i, v in vectors.items()], F.col("vec_id") % 500 == 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert got == all_pairs(vectors, range(0, 4000, 500))
+
+
 def test_odd_vectors_and_ties(spark):
     # Made-up broken vectors beside sound ones; many copies tie, and one id comes twice.
     sound = {i: [float(i % 4), 1.0] for i in range(40)}

@@ -149,7 +149,8 @@ def file_vectors(vectors: DataFrame, graph: CentreGraph, ratio: float, least: in
 def dealt(rows: DataFrame, own: str, other: str, own_parts: Column, other_parts: Column, lists: DataFrame) -> DataFrame:
     """Put each row of a list into one of its own parts, and beside every part of the other side."""
     placed = rows.join(F.broadcast(lists), "list").withColumn(own, F.pmod(F.xxhash64("vec_id"), own_parts).cast("int"))
-    return placed.select("vec_id", "vector", "list", own, F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(other))
+    parts = F.sequence(F.lit(0), (other_parts - 1).cast("int"))
+    return placed.select("vec_id", "vector", "list", own, F.explode(parts).alias(other))
 
 
 def nearest_in_part(k: int):
