@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.llm import (
+    collocations,
     decontamination,
     fingerprints,
     language,
@@ -116,3 +117,8 @@ def share_conversation_starts(spark: SparkSession, root: str) -> DataFrame:
 def find_nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 10 nearest other vectors of every hundredth embedding."""
     return nearest.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def rank_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, root, "documents"))
