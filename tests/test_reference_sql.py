@@ -17,7 +17,8 @@ def job(name):
     for module_name in MODULES:
         module = importlib.import_module(f"tickerflow.plans.{module_name}")
         fn = getattr(module, name, None)
-        if callable(fn):
+        # A module may also import an operator of the same name.
+        if callable(fn) and fn.__module__ == module.__name__:
             return fn
     raise LookupError(name)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.functions import as_double, clean_ticker, parse_iso_date, round_decimal
@@ -203,7 +205,8 @@ def usable_quarters(table: DataFrame) -> DataFrame:
 
 
 def join_latest_quarter(bars: DataFrame, quarters: DataFrame, on: str = "reported_date",
-                        prefix: str = "earnings_", keep_stocks_without: bool = False) -> DataFrame:
+                        prefix: str = "earnings_", keep_stocks_without: bool = False,
+                        columns: Sequence[str] = QUARTER_COLUMNS) -> DataFrame:
     """Backward as-of join: each bar takes the whole latest quarter published strictly before it.
 
     Bars and quarters are stacked into one per-stock series; on a shared day
@@ -216,7 +219,7 @@ def join_latest_quarter(bars: DataFrame, quarters: DataFrame, on: str = "reporte
     q = quarters.select(
         "stock",
         F.col(on).alias("_at"),
-        F.struct(*[F.col(c).alias(c) for c in QUARTER_COLUMNS]).alias("_quarter"),
+        F.struct(*[F.col(c).alias(c) for c in columns]).alias("_quarter"),
     )
     bar_cols = [c for c in bars.columns if c not in ("stock", "date")]
     stacked = bars.select(
@@ -242,5 +245,76 @@ def join_latest_quarter(bars: DataFrame, quarters: DataFrame, on: str = "reporte
         "stock",
         "date",
         *[F.col(f"_bar.{c}").alias(c) for c in bar_cols],
-        *[F.col(f"_latest.{c}").alias(f"{prefix}{c}") for c in QUARTER_COLUMNS],
+        *[F.col(f"_latest.{c}").alias(f"{prefix}{c}") for c in columns],
+    )
+
+
+# Days are counted from here; 2 ** DAY_LEVELS of them reach into the year 2258.
+FIRST_DAY, DAY_LEVELS = "1900-01-01", 17
+KNOWN_COLUMNS = [*QUARTER_COLUMNS, "fetched_at"]
+
+
+def quarter_versions(raw: DataFrame) -> DataFrame:
+    """Every fetched version of a quarter, with the days on which it was the one to go by.
+
+    `from_day` is the first day after both the fetch and the report, `to_day` the first one after
+    the next fetch of that quarter (null for its latest). Of rows fetched at the same instant the
+    later report date counts, then the higher reported and the higher estimated EPS.
+    """
+    key = ["stock", "fiscal_date_ending"]
+    values = [F.col(c) for c in ("reported_date", "reported_eps", "estimated_eps")]
+    fetched = keep_one(parsed_reports(raw), [*key, "fetched_at"], values, largest=True)
+    following = F.lead("fetched_at").over(Window.partitionBy(*key).orderBy("fetched_at"))
+    return fetched.select(
+        "stock", *KNOWN_COLUMNS,
+        F.date_add(F.greatest(F.to_date("fetched_at"), "reported_date"), 1).alias("from_day"),
+        F.date_add(F.to_date(following), 1).alias("to_day"),
+    )
+
+
+def day_blocks(start: Column, end: Column) -> Column:
+    """The fewest aligned blocks of 2^level days that fill [start, end), as (level, block)."""
+
+    def at_level(level: Column) -> Column:
+        size = F.pow(F.lit(2), level)
+        first, after = F.ceil(start / size), F.floor(end / size)
+        edges = F.array(F.when(first % 2 == 1, first), F.when(after % 2 == 1, after - 1))
+        blocks = F.when(first < after, F.array_distinct(F.array_compact(edges)))
+        return F.transform(F.coalesce(blocks, F.expr("cast(array() as array<bigint>)")), lambda b: F.struct(level.alias("level"), b.alias("block")))
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(DAY_LEVELS - 1)), at_level))
+
+
+def known_quarters(versions: DataFrame) -> DataFrame:
+    """Which version was each stock's latest complete quarter, from every day on which that changed.
+
+    A version holds for an interval of days, and a later fetch can withdraw it, so the newest one
+    alone doesn't tell. Each interval is cut into aligned blocks; the best version of a block is
+    kept, and a day looks at the one block of each size that contains it. That takes equality
+    joins on stock and block only, whatever the number of fetches.
+    """
+    def day(c: str) -> Column:
+        return F.datediff(F.col(c), F.lit(FIRST_DAY).cast("date"))
+
+    sound = usable_quarters(versions).where("to_day is null or from_day < to_day")
+    spans = sound.withColumn("block", F.explode(day_blocks(day("from_day"), F.coalesce(day("to_day"), F.lit(1 << DAY_LEVELS)))))
+    best = spans.groupBy("stock", "block").agg(
+        F.max(F.struct("reported_date", "fiscal_date_ending", "fetched_at", "reported_eps", "estimated_eps")).alias("q")
     )
+    changes = sound.select("stock", F.explode(F.array_compact(F.array("from_day", "to_day"))).alias("day")).distinct()
+    levels = F.sequence(F.lit(0), F.lit(DAY_LEVELS - 1))
+    holders = F.transform(levels, lambda v: F.struct(v.alias("level"), F.floor(day("day") / F.pow(F.lit(2), v)).alias("block")))
+    probes = changes.withColumn("block", F.explode(holders))
+    current = probes.join(best, ["stock", "block"], "left").groupBy("stock", "day").agg(F.max("q").alias("q"))
+    return current.select("stock", F.date_sub("day", 1).alias("before"), *[F.col(f"q.{c}").alias(c) for c in KNOWN_COLUMNS])
+
+
+def join_known_quarter(bars: DataFrame, raw: DataFrame) -> DataFrame:
+    """Each bar with the latest complete quarter as it was known at the start of that day.
+
+    Only fetches before the day count, and of each quarter the newest of those, so a later
+    correction never reaches back. Bars for which no quarter was known are dropped.
+    """
+    timeline = known_quarters(quarter_versions(raw))
+    joined = join_latest_quarter(bars, timeline, on="before", columns=KNOWN_COLUMNS)
+    return joined.where(F.col("earnings_fiscal_date_ending").isNotNull())

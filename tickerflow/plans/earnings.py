@@ -78,3 +78,9 @@ def earnings_asof_join(spark: SparkSession, root: str) -> DataFrame:
     bars = common.bars(spark, root).select("stock", "date", "close", "adj_close")
     quarters = ops.usable_quarters(common.quarters(spark, root))
     return ops.join_latest_quarter(bars, quarters)
+
+
+def earnings_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """Every bar with the latest quarter exactly as it was known that day, for training without hindsight."""
+    bars = common.bars(spark, root).select("stock", "date", "close", "adj_close")
+    return ops.join_known_quarter(bars, read_table(spark, root, "earnings_reports"))
