@@ -234,3 +234,30 @@ def test_a_bar_older_than_the_kept_tail_rebuilds_its_stock(spark):
     want = with_indicators(clean_bars(spark.createDataFrame(bars, BAR))).where(emitted).select(*OUTPUT)
     assert want.where("stock = 'AAA' AND date < '2021-06-01'").count() > 0
     assert rows_of(got, ["stock", "date"]) == rows_of(want, ["stock", "date"])
+
+
+def test_a_batch_writes_the_state_of_its_own_stocks(spark, monkeypatch):
+    import tickerflow.streaming.bars as bars_stream
+
+    monkeypatch.setattr(bars_stream, "COPY_EVERY", 3)
+    start = dt.date(2021, 1, 1)
+    bars = bar_rows("AAA", start, 420, 10.0) + bar_rows("BBB", start, 420, 50.0)
+    cut = start + dt.timedelta(days=400)
+    hist_dir, landing, store, checkpoint = f"{scratch()}/history", scratch(), scratch(), scratch()
+    spark.createDataFrame([b for b in bars if b[1] < cut], BAR).write.parquet(hist_dir)
+    later = [b for b in bars if b[1] >= cut]
+    for i in range(5):
+        # Every other batch brings bars of one stock only.
+        stocks = ("AAA", "BBB") if i % 2 else ("AAA",)
+        part = [b for b in later if b[0] in stocks and (b[1] - cut).days // 4 == i]
+        spark.createDataFrame(part, BAR).write.mode("append").parquet(landing)
+        stream_indicators(spark, hist_dir, landing, store, checkpoint)
+    missed = [b for b in later if b[0] == "BBB" and ((b[1] - cut).days // 4) % 2 == 0]
+    spark.createDataFrame(missed, BAR).write.mode("append").parquet(landing)
+    got = stream_indicators(spark, hist_dir, landing, store, checkpoint)
+
+    want = with_indicators(clean_bars(spark.createDataFrame(bars, BAR))).where(F.col("date") >= F.lit(cut)).select(*OUTPUT)
+    assert rows_of(got, ["stock", "date"]) == rows_of(want, ["stock", "date"])
+    changed = spark.read.parquet(f"{store}/tail/changed").groupBy("batch_id").agg(F.sort_array(F.collect_set("stock"))).collect()
+    assert {b: s for b, s in changed} == {1: ["AAA", "BBB"], 2: ["AAA"], 4: ["AAA"], 5: ["BBB"]}
+    assert {r[0] for r in spark.read.parquet(f"{store}/tail/all").select("batch_id").distinct().collect()} == {0, 3}

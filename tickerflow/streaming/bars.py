@@ -2,20 +2,17 @@
 
 The widest indicator looks back 363 bars, so a new bar's indicators depend
 only on the 363 clean bars before it. The stream keeps each stock's newest
-726 clean bars as its state: each micro-batch reads the previous version,
-merges the new bars, emits indicator rows and writes the next version into
-its own `batch_id` partition. Indicators are computed for the stocks a batch
-touches; the state of all stocks is written again. Neither grows with the
-stored history.
+726 clean bars as its state. A micro-batch reads and writes the state of the
+stocks it brings bars for; now and then it also writes all of them together,
+so that a later batch looks at a bounded number of changes. Neither grows
+with the stored history.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tickerflow.operators.prices import (
     BAR_COLUMNS,
@@ -27,7 +24,6 @@ from tickerflow.operators.prices import (
     with_indicators,
 )
 from tickerflow.operators.ranking import top_n_per_group
-from tickerflow.sinks import read_if_exists
 from tickerflow.streaming.runner import (
     BATCH,
     landed_stream,
@@ -44,6 +40,8 @@ WARMUP = max([*MA_SPANS, *[n for _, n in EXTREME_SPANS]]) - 1
 # Bars kept per stock as state: twice the warm-up, so a bar that is somewhat
 # late still finds its warm-up in the state.
 TAIL = 2 * WARMUP
+# Micro-batches after which the tails of all stocks are written together.
+COPY_EVERY = 20
 
 
 def last_bars(bars: DataFrame, n: int = TAIL) -> DataFrame:
@@ -51,17 +49,25 @@ def last_bars(bars: DataFrame, n: int = TAIL) -> DataFrame:
     return top_n_per_group(bars, ["stock"], [F.col("date").desc()], n).drop("rank")
 
 
-def previous_version(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> DataFrame | None:
-    """The newest state version written by an earlier micro-batch, or None before the first."""
-    full = StructType([*schema.fields, StructField(BATCH, LongType())])
-    stored = read_if_exists(spark, path, full)
-    if stored is None:
-        return None
-    ids = {int(m.group(1)) for f in stored.inputFiles() if (m := re.search(rf"{BATCH}=(\d+)", f))}
-    earlier = [i for i in ids if i < int(batch_id)]
-    if not earlier:
+def newest_batch(stored: DataFrame) -> int | None:
+    """The latest micro-batch that wrote to a table of `write_batch`."""
+    return stored.agg(F.max(BATCH)).first()[0]
+
+
+def kept_tails(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> tuple[DataFrame, int] | None:
+    """Every stock's tail before a micro-batch, and how many batches ago all of them were written.
+
+    That is the last complete copy, with the tails of stocks that changed since then in their place.
+    """
+    full = written_before(spark, f"{path}/all", batch_id, schema)
+    written = newest_batch(full)
+    if written is None:
         return None
-    return stored.where(F.col(BATCH) == max(earlier)).drop(BATCH)
+    changed = written_before(spark, f"{path}/changed", batch_id, schema).where(F.col(BATCH) > written)
+    latest = changed.groupBy("stock").agg(F.max(BATCH).alias(BATCH))
+    same = full.where(F.col(BATCH) == written).join(latest.select("stock"), "stock", "left_anti")
+    tails = same.unionByName(changed.join(latest, ["stock", BATCH], "left_semi")).drop(BATCH)
+    return tails, int(batch_id) - written
 
 
 def stream_indicators(spark: SparkSession, history: str, landing: str, store: str, checkpoint: str,
@@ -87,10 +93,9 @@ def stream_indicators(spark: SparkSession, history: str, landing: str, store: st
         write_batch(fresh, bars_path, batch_id)
         starts = fresh.groupBy("stock").agg(F.min("date").alias("_from")).persist()
 
-        tail = previous_version(spark, tail_path, batch_id, clean_schema)
-        if tail is None:
-            tail = last_bars(clean_bars(stored))
-        tail = tail.persist()
+        kept = kept_tails(spark, tail_path, batch_id, clean_schema)
+        tails, age = kept or (last_bars(clean_bars(stored)), COPY_EVERY)
+        tail = tails.join(starts.select("stock"), "stock", "left_semi").persist()
 
         # Stocks whose earliest new bar has fewer than WARMUP held bars
         # before it while the tail is full (so older bars exist): only these
@@ -100,7 +105,7 @@ def stream_indicators(spark: SparkSession, history: str, landing: str, store: st
             F.count(F.lit(1)).alias("_held"),
         )
         rebuild = reach.where((F.col("_before") < WARMUP) & (F.col("_held") >= TAIL)).select("stock")
-        prior = tail.join(starts.select("stock"), "stock", "left_semi")
+        prior = tail
         if rebuild.limit(1).count():
             everything = stored.unionByName(written_before(spark, bars_path, batch_id, bar_schema).select(*BAR_COLUMNS))
             prior = prior.join(rebuild, "stock", "left_anti").unionByName(
@@ -114,8 +119,12 @@ def stream_indicators(spark: SparkSession, history: str, landing: str, store: st
         # Rows that lost their indicators are written without values, which withdraws older versions.
         touched = bars.join(starts, "stock").where(F.col("date") >= F.col("_from")).select("stock", "date")
         write_batch(touched.join(rows, ["stock", "date"], "left").select(*OUTPUT), out_path, batch_id)
-        untouched = tail.join(starts.select("stock"), "stock", "left_anti")
-        write_batch(untouched.unionByName(last_bars(bars)), tail_path, batch_id)
+        changed = last_bars(bars)
+        if age >= COPY_EVERY:
+            others = tails.join(starts.select("stock"), "stock", "left_anti")
+            write_batch(others.unionByName(changed), f"{tail_path}/all", batch_id)
+        else:
+            write_batch(changed, f"{tail_path}/changed", batch_id)
         for df in (fresh, starts, tail, bars):
             df.unpersist()
 
