@@ -185,3 +185,33 @@ def newest_models(registry: DataFrame, keys: Sequence[str] = ("stock",), order:
     return registry.groupBy(*keys).agg(F.max_by(F.struct(*cols), order).alias("m")).select(
         *keys, *[F.col(f"m.{c}").alias(c) for c in cols]
     )
+
+
+def benefit_intervals(errors: DataFrame, draws: int = 1000, share: float = 0.95) -> DataFrame:
+    """How much lower the RMSE is with an input than without, with an interval over time blocks.
+
+    `errors` has stock, date and the squared errors with_sq and without_sq. Neighbouring days err
+    alike, so whole calendar weeks are drawn, as many as a stock has and with replacement. A draw
+    only needs the sums of its weeks, so all draws come from one row per stock. They are seeded by
+    stock and number: a rerun gives the same interval.
+    """
+    weeks = errors.groupBy("stock", F.date_trunc("week", "date").alias("week")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("with_sq").alias("a"), F.sum("without_sq").alias("b")
+    )
+    stocks = weeks.groupBy("stock").agg(F.sort_array(F.collect_list(F.struct("week", "n", "a", "b"))).alias("weeks"))
+
+    def total(drawn: Column, field: str) -> Column:
+        return F.aggregate(drawn, F.lit(0.0), lambda acc, w: acc + w[field])
+
+    def gap(drawn: Column) -> Column:
+        n = total(drawn, "n")
+        return F.sqrt(total(drawn, "b") / n) - F.sqrt(total(drawn, "a") / n)
+
+    places = F.sequence(F.lit(1), F.size("weeks"))
+    drawn = F.transform(places, lambda i: F.get("weeks", F.pmod(F.xxhash64("stock", "draw", i), F.size("weeks")).cast("int")))
+    resampled = stocks.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws)))).select("stock", gap(drawn).alias("gap"))
+    edge = (1 - share) / 2
+    spread = resampled.groupBy("stock").agg(F.percentile("gap", F.lit(edge)).alias("low"), F.percentile("gap", F.lit(1 - edge)).alias("high"))
+    count = total(F.col("weeks"), "n").cast("long")
+    verdict = F.when(F.col("low") > 0, "helps").when(F.col("high") < 0, "harms").otherwise("unclear")
+    return stocks.select("stock", count.alias("n_test"), gap(F.col("weeks")).alias("benefit")).join(spread, "stock").withColumn("verdict", verdict)

@@ -277,3 +277,25 @@ def backfill_windows(mentions: DataFrame, as_of=DEFAULT_AS_OF, requested: Sequen
         (end - F.make_dt_interval(days=F.col("k") + 1)).alias("window_start"),
         (end - F.make_dt_interval(days=F.col("k"))).alias("window_end"),
     )
+
+
+def related_stocks(mentions: DataFrame, n: int = 10) -> DataFrame:
+    """Per stock, the n others that share most of its articles.
+
+    An article counts once per stock, however often the mention was stored. `similarity` is the
+    share of articles naming both among those naming either; ties go to the lower ticker.
+    """
+    named = mentions.select("article_url", "stock").distinct()
+    counts = named.groupBy("stock").agg(F.count(F.lit(1)).alias("articles"))
+    # An article names few stocks; one that names more pairs can't exceed those of the stock universe.
+    left, right = named, named.withColumnRenamed("stock", "related")
+    pairs = left.join(right, "article_url").where("stock < related").groupBy("stock", "related").agg(F.count(F.lit(1)).alias("together"))
+    both = pairs.unionByName(pairs.select(F.col("related").alias("stock"), F.col("stock").alias("related"), "together"))
+    either = F.col("own") + F.col("other") - F.col("together")
+    scored = (
+        both.join(counts.withColumnRenamed("articles", "own"), "stock")
+        .join(counts.select(F.col("stock").alias("related"), F.col("articles").alias("other")), "related")
+        .withColumn("similarity", F.col("together") / either)
+    )
+    ranked = top_n_per_group(scored, ["stock"], [F.col("similarity").desc(), F.col("related").asc()], n)
+    return ranked.select("stock", "rank", "related", "together", "similarity")

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerflow.operators import articles as ops
+from tickerflow.operators import search
+from tickerflow.session import new_store_path
+from tickerflow.sinks import read_if_exists
 from tickerflow.sources.tables import read_table
 
 
@@ -42,3 +45,15 @@ def tag_companies(spark: SparkSession, root: str) -> DataFrame:
 def extract_article_text(spark: SparkSession, root: str, container: str = "article-body") -> DataFrame:
     """Plain text of the article container of every stored page."""
     return ops.extract_article_text(read_table(spark, root, "wire_articles"), container)
+
+
+def rank_articles(spark: SparkSession, root: str, query: str = 'profit "stock price"', n: int = 100,
+                  index: str | None = None) -> DataFrame:
+    """The English articles that match words and quoted phrases best.
+
+    The search index at `index` is used if it is there; otherwise it is built and kept for later searches.
+    """
+    index = index or new_store_path(spark, "article_index")
+    if read_if_exists(spark, f"{index}/articles") is None:
+        search.write_index(ops.read_articles(read_table(spark, root, "wire_articles")).where("language = 'en'"), index)
+    return search.rank_articles(spark, index, query, n)

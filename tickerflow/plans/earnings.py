@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.operators import earnings as ops
+from tickerflow.operators import picks
 from tickerflow.operators.ranking import top_n
 from tickerflow.plans import common
 from tickerflow.session import new_store_path
@@ -84,3 +85,8 @@ def earnings_as_known(spark: SparkSession, root: str) -> DataFrame:
     """Every bar with the latest quarter exactly as it was known that day, for training without hindsight."""
     bars = common.bars(spark, root).select("stock", "date", "close", "adj_close")
     return ops.join_known_quarter(bars, read_table(spark, root, "earnings_reports"))
+
+
+def eps_pick_returns(spark: SparkSession, root: str, as_of: str = AS_OF, n: int = 20) -> DataFrame:
+    """What buying each quarter's EPS growth leaders would have earned, against the average stock."""
+    return picks.pick_returns(common.quarters(spark, root), common.bars(spark, root), as_of, n)

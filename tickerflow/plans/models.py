@@ -226,8 +226,8 @@ def regression_metrics(spark: SparkSession, root: str, p: int | None = None,
     return ops.regression_metrics(predictions_vs_actual(spark, root, forecasts), len(feats.FEATURES) if p is None else p)
 
 
-def sentiment_ablation(spark: SparkSession, root: str) -> DataFrame:
-    """Holdout accuracy with and without the sentiment inputs, for stocks in the news.
+def ablation_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Model rows of stocks in the news, once with and once without the sentiment inputs.
 
     The variant without sentiment sets those inputs to a constant, which the
     fit gives zero weight: the same as leaving them out, on the same rows.
@@ -236,13 +236,30 @@ def sentiment_ablation(spark: SparkSession, root: str) -> DataFrame:
     rows = materialize(modelling_rows(spark, root).join(in_news, "stock", "left_semi"))
     drop = [feats.FEATURES.index(c) for c in feats.SENTIMENT_FEATURES]
     without = F.transform("x", lambda v, i: F.when(i.isin(drop), F.lit(0.0)).otherwise(v))
-    both = rows.withColumn("variant", F.lit("with")).unionByName(
+    return rows.withColumn("variant", F.lit("with")).unionByName(
         rows.withColumn("x", without).withColumn("variant", F.lit("without"))
     )
-    fitted = fit_and_evaluate(both, ["stock", "variant"], len(feats.FEATURES))
+
+
+def sentiment_ablation(spark: SparkSession, root: str) -> DataFrame:
+    """Holdout accuracy with and without the sentiment inputs, for stocks in the news."""
+    fitted = fit_and_evaluate(ablation_rows(spark, root), ["stock", "variant"], len(feats.FEATURES))
     return fitted.select("stock", "variant", "n_test", "rmse", "nrmse", "r2")
 
 
+def sentiment_benefit(spark: SparkSession, root: str) -> DataFrame:
+    """By how much sentiment lowers each stock's forecast error, and whether that can be chance."""
+    keys = ["stock", "variant"]
+    rows = ablation_rows(spark, root)
+    models = materialize(fit_and_evaluate(rows, keys, len(feats.FEATURES)).where("status = 'ok'"))
+    scored = rows.where("split = 'test'").join(models.select(*keys, "coef", "means", "intercept"), keys)
+    error = (F.col("y") - ops.predict()) ** 2
+    squares = scored.groupBy("stock", "date").agg(
+        *[F.max(F.when(F.col("variant") == v, error)).alias(f"{v}_sq") for v in ("with", "without")]
+    )
+    return ops.benefit_intervals(squares)
+
+
 # ---------------------------------------------------------------- forecasts of the older store
 
 def import_forecasts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

@@ -139,3 +139,8 @@ def outlet_accuracy(spark: SparkSession, root: str) -> DataFrame:
 def buy_short_signals(spark: SparkSession, root: str, as_of: str = "2023-07-01") -> DataFrame:
     """Stocks in the news to buy at a monthly low or to short at a monthly high, by their tone."""
     return signals.buy_short_signals(common.mentions(spark, root, ["sentiment"]), common.bars(spark, root), as_of)
+
+
+def related_stocks(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """For every stock, the stocks most often named in the same articles."""
+    return ops.related_stocks(common.mentions(spark, root, ["article_url"]), n)
