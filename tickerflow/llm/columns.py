@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
-from pyspark.sql import Column
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Running totals are summed in blocks of this many values, so that long arrays stay cheap.
@@ -86,3 +87,15 @@ def span_text(spans: Column, kinds: tuple[str, ...]) -> Column:
         ),
         ",",
     )
+
+
+def map_by_id(
+    rows: DataFrame, work: Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]], columns: str
+) -> DataFrame:
+    """`mapInPandas` that returns doc_id, exactly as it was, and `columns`.
+
+    Ids travel as text: pandas would turn all numbers of a batch with a null id into floats.
+    """
+    kind = rows.schema["doc_id"].dataType
+    named = rows.withColumn("doc_id", F.col("doc_id").cast("string"))
+    return named.mapInPandas(work, f"doc_id string, {columns}").withColumn("doc_id", F.col("doc_id").cast(kind))

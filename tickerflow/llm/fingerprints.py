@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerflow.llm.columns import map_by_id
+
 # The first lanes add up a digest of each paragraph modulo 2**64 and decide equality. The others
 # count its byte grams with random signs modulo 2**32 and tell how alike two texts are. No text is
 # long enough for a count to reach half of that.
@@ -139,10 +141,10 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     counts as empty, and two empty texts are alike. Rows that share an id follow each other in
     the order of their texts; a single document follows itself.
     """
-    schema = (
-        "doc_id {}, n_chars long, edited_sha256 string, fingerprint string, "
+    columns = (
+        "n_chars long, edited_sha256 string, fingerprint string, "
         "edited_fingerprint string, near_edited double, near_next double"
-    ).format(docs.schema["doc_id"].dataType.simpleString())
+    )
 
     def work(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept: pd.DataFrame | None = None
@@ -153,7 +155,7 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
                 kept = rows.iloc[-1:]
                 yield _edit_rows(rows)
 
-    return with_next_text(docs).mapInPandas(work, schema)
+    return map_by_id(with_next_text(docs), work, columns)
 
 
 def _edit_rows(rows: pd.DataFrame) -> pd.DataFrame:

@@ -8,6 +8,7 @@ windows of a text vote with the logarithms of their probabilities.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -16,12 +17,18 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerflow.llm.columns import map_by_id
+
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 EMBEDDING = 8
-LETTER = re.compile(r"[^\W\d_]")
+# Candidates for letters; among them are signs such as ½, which Unicode doesn't class as letters.
+LETTER_LIKE = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
+# How many times likelier than by a mere guess a text's language must be. Whole sentences get nearly
+# all of the probability, and even a few letters usually more than this.
+LEAST_LIFT = 1.4
 
 # Windows scored together; bounds the memory of a batch.
 BLOCK = 128
@@ -60,6 +67,10 @@ def _patches(vectors: np.ndarray) -> np.ndarray:
     return np.concatenate([vectors[:, k : k + places] for k in range(max(WIDTHS))], axis=2)
 
 
+def has_letter(text: str | None) -> bool:
+    return any(unicodedata.category(m[0])[0] == "L" for m in LETTER_LIKE.finditer(text or ""))
+
+
 def text_windows(text: str) -> np.ndarray:
     """The whole text in windows of fixed length, the last filled up with zero bytes."""
     data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
@@ -71,9 +82,15 @@ def text_windows(text: str) -> np.ndarray:
 def train_network(
     texts: Sequence[str], langs: Sequence[str], epochs: int = 8, max_windows: int = 12_000, seed: int = 5
 ) -> ByteNetwork:
-    """Fit the network by Adam on at most `max_windows` windows, an equal share per language."""
+    """Fit the network by Adam on at most `max_windows` windows, an equal share per language.
+
+    Without any text the network has no labels, and every prediction is `und`.
+    """
     rng = np.random.default_rng(seed)
     labels = sorted(set(langs))
+    if not labels:
+        none = np.zeros((0, 0), np.float32)
+        return ByteNetwork([], none, none, none, none, none)
     share = max(1, max_windows // max(1, len(labels)))
     xs, ys = [], []
     for k, lang in enumerate(labels):
@@ -148,7 +165,7 @@ def _slopes(net: ByteNetwork, x: np.ndarray, y: np.ndarray, mask: np.ndarray) ->
 def predict_texts(net: ByteNetwork, texts: Sequence[str | None]) -> tuple[list[str], list[float]]:
     """Language and probability of each text; `und` and 0 for texts without a letter."""
     langs, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-    known = [i for i, t in enumerate(texts) if t and LETTER.search(t)]
+    known = [i for i, t in enumerate(texts) if has_letter(t)]
     if not known or not net.labels:
         return langs, scores
     windows = [text_windows(texts[i]) for i in known]
@@ -196,8 +213,6 @@ def identify_language(docs: DataFrame, net: ByteNetwork) -> DataFrame:
     Returns one row per input row: doc_id, lang_pred, score (0 to 1). A text that is null, empty
     or without a letter gets `und` with score 0, as does every text if nothing was learned.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
-
     def work(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), 500):
@@ -205,19 +220,25 @@ def identify_language(docs: DataFrame, net: ByteNetwork) -> DataFrame:
                 langs, scores = predict_texts(net, rows["text"].tolist())
                 yield pd.DataFrame({"doc_id": rows["doc_id"], "lang_pred": langs, "score": scores})
 
-    return docs.select("doc_id", "text").mapInPandas(
-        work, f"doc_id {kind}, lang_pred string, score double"
-    )
+    return map_by_id(docs.select("doc_id", "text"), work, "lang_pred string, score double")
 
 
-def with_language(docs: DataFrame, net: ByteNetwork) -> DataFrame:
-    """The documents, all columns kept, whose text has a language; `und` ones are left out."""
+def with_language(docs: DataFrame, net: ByteNetwork, lift: float = LEAST_LIFT) -> DataFrame:
+    """The documents, all columns kept, whose text is in a known language.
 
-    def work(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), 500):
-                rows = batch.iloc[start : start + 500]
-                langs = predict_texts(net, rows["text"].tolist())[0]
-                yield rows[[lang != UNKNOWN for lang in langs]]
+    Texts without a letter go, and so do those for which no language is `lift` times as likely as
+    by a guess. With fewer than two languages only the letters decide.
+    """
+
+    least = lift / len(net.labels) if len(net.labels) > 1 else 0
+
+    @F.pandas_udf("boolean")
+    def readable(texts: pd.Series) -> pd.Series:
+        out = []
+        for start in range(0, len(texts), 500):
+            rows = texts.iloc[start : start + 500].tolist()
+            found = zip(rows, *predict_texts(net, rows))
+            out += [has_letter(t) and score >= least for t, _, score in found]
+        return pd.Series(out, dtype=bool)
 
-    return docs.mapInPandas(work, docs.schema)
+    return docs.where(readable("text"))

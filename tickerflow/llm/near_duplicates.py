@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerflow.llm.columns import map_by_id
 from tickerflow.llm.components import components
 from tickerflow.llm.storage import stored
 
@@ -116,8 +117,8 @@ def describe_sets(docs: DataFrame, size: int) -> DataFrame:
                     }
                 )
 
-    schema = "doc_id long, n_shingles long, digest binary, parity array<long>, bands array<long>"
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(work, schema)
+    columns = "n_shingles long, digest binary, parity array<long>, bands array<long>"
+    return map_by_id(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), work, columns)
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:

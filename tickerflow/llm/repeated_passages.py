@@ -20,6 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerflow.llm.columns import map_by_id
 from tickerflow.llm.near_duplicates import mixed
 
 LENGTH = 50
@@ -421,9 +422,9 @@ def _squeezed(texts: DataFrame) -> DataFrame:
     def work(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             data = [squeeze(t.encode("utf-8")) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "text": data})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "text": data})
 
-    return texts.mapInPandas(work, "doc_id long, text binary")
+    return map_by_id(texts, work, "text binary")
 
 
 def _removed(packed: DataFrame, buckets: int) -> DataFrame:
@@ -475,7 +476,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Earlier means a smaller doc_id; strings are judged on the input, and matches never cross
     documents. Returns one row per input row: doc_id, n_bytes, n_removed, n_spans (runs removed),
     kept (the remaining bytes). Null texts count as empty, and texts under 50 bytes stay whole. A
-    document without an id stays whole and removes nothing. Ids must be unique.
+    document without an id stays whole and removes nothing. Rows that share an id count as versions
+    of one document: they don't remove each other's passages, and a place that goes in one goes in all.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     volume = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -492,13 +494,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(
                 [(r.doc_id, *_cut(unsqueeze(r.text), r.at, r.count_)) for r in batch.itertuples(index=False)],
                 columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
-            ).astype({"doc_id": "Int64"})
+            )
 
-    return (
-        _squeezed(texts).join(runs.withColumnRenamed("count", "count_"), "doc_id", "left")
-        .select("doc_id", "text", "at", "count_")
-        .mapInPandas(work, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
-    )
+    found = _squeezed(texts).join(runs.withColumnRenamed("count", "count_"), "doc_id", "left")
+    columns = "n_bytes long, n_removed long, n_spans long, kept binary"
+    return map_by_id(found.select("doc_id", "text", "at", "count_"), work, columns)
 
 
 def _cut(text: bytes, at: np.ndarray | None, count: np.ndarray | None) -> tuple[int, int, int, bytes]:
@@ -506,8 +506,9 @@ def _cut(text: bytes, at: np.ndarray | None, count: np.ndarray | None) -> tuple[
         return len(text), 0, 0, text
     change = np.zeros(len(text) + 1, np.int64)
     at = np.asarray(at)
-    np.add.at(change, at, 1)
-    np.add.at(change, at + np.asarray(count) + LENGTH - 1, -1)
+    # Runs of a longer row with the same id may reach beyond this text.
+    np.add.at(change, np.minimum(at, len(text)), 1)
+    np.add.at(change, np.minimum(at + np.asarray(count) + LENGTH - 1, len(text)), -1)
     gone = np.cumsum(change[:-1]) > 0
-    spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
+    spans = int(gone[:1].sum()) + int((gone[1:] & ~gone[:-1]).sum())
     return len(text), int(gone.sum()), spans, np.frombuffer(text, np.uint8)[~gone].tobytes()

@@ -33,12 +33,47 @@ KEYS_PER_DOC = 16
 KINDS = ("assign", "access", "hex", "random")
 
 
+def made_identifiers(words: DataFrame) -> DataFrame:
+    """Names as programs, paths and addresses have them, from the words of each document.
+
+    Words are joined in the usual styles, with years, days and counters between them. Ruled lines
+    count as ordinary, too.
+    """
+
+    def draw(k: int) -> Column:
+        return F.abs(F.xxhash64("doc_id", "i", F.lit(k)) % 1_000_003)
+
+    def word(k: int) -> Column:
+        return F.get("words", (draw(k) % F.size("words")).cast("int"))
+
+    def number(k: int, most: int) -> Column:
+        return (draw(k) % most).cast("string")
+
+    day = F.concat_ws("/", (2000 + draw(4) % 30).cast("string"), F.lpad(number(5, 12), 2, "0"), F.lpad(number(6, 31), 2, "0"))
+    upper, title = [F.upper(word(k)) for k in range(3)], [F.initcap(word(k)) for k in range(3)]
+    lower = [F.lower(word(k)) for k in range(4)]
+    styles = [
+        F.concat_ws("_", *upper),
+        F.concat(*title, number(4, 100)),
+        F.concat(lower[0], *title[1:]),
+        F.concat_ws("_", *lower[:3], number(4, 1000)),
+        F.concat(F.lit("/"), F.concat_ws("/", lower[0], day, F.concat_ws("-", *lower[1:]))),
+        F.concat_ws("/", lower[0], F.concat_ws("-", lower[1], number(4, 10_000)), lower[2]),
+        F.concat_ws("-", *lower, number(5, 10)),
+        F.concat(title[0], F.lit("_"), number(4, 100_000), F.lit("_"), lower[1]),
+        *[F.lit(mark * 20) for mark in "=-_/"],
+    ]
+    many = words.where(F.size("words") > 0).select("*", F.explode(F.sequence(F.lit(1), F.lit(4))).alias("i"))
+    return many.select(F.explode(F.array(*styles)).alias("token"))
+
+
 def labelled_tokens(docs: DataFrame, max_docs: int = 2000) -> DataFrame:
     """Samples to train on: token, random (boolean).
 
-    Ordinary ones are the words of about `max_docs` documents, chosen by a hash of their id,
-    without digits so that no key is among them. Random ones are digests of the same ids,
-    written in hexadecimal and in base 64 as keys are.
+    Ordinary ones are the words of about `max_docs` documents, chosen by a hash of their id, and
+    identifiers, paths and addresses made of them; words with digits are left out, so no key is
+    among them. Random ones are digests of the same ids, written in hexadecimal and in base 64 as
+    keys are.
     """
     share = max_docs / max(1, docs.count())
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
@@ -46,10 +81,10 @@ def labelled_tokens(docs: DataFrame, max_docs: int = 2000) -> DataFrame:
     seeds = chosen.select("doc_id", F.explode(F.sequence(F.lit(1), F.lit(KEYS_PER_DOC))).alias("i"))
     digest = F.sha2(F.concat_ws(":", F.col("doc_id").cast("string"), "i"), 256)
     keys = seeds.select(F.explode(F.array(digest, F.base64(F.unhex(digest)))).alias("token"))
-    words = chosen.select(
-        F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("token")
-    ).where(F.col("token").rlike(r"^[A-Za-z/_=-]{2,}$"))
-    return words.withColumn("random", F.lit(False)).unionByName(keys.withColumn("random", F.lit(True)))
+    every = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    words = chosen.select("doc_id", F.filter(every, lambda w: w.rlike("^[A-Za-z/_=-]{2,}$")).alias("words"))
+    ordinary = words.select(F.explode("words").alias("token")).unionByName(made_identifiers(words))
+    return ordinary.withColumn("random", F.lit(False)).unionByName(keys.withColumn("random", F.lit(True)))
 
 
 def train_markov_ratio(samples: DataFrame) -> list[float]:

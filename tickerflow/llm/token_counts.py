@@ -14,6 +14,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from tickerflow.llm.columns import map_by_id
+
 SPACE = "▁"
 # A run of spaces and what follows it. Pieces have spaces only at their start.
 PRE_TOKEN = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -133,8 +135,6 @@ def count_tokens(docs: DataFrame, model_file: str, limit: int = 4096) -> DataFra
     Returns one row per input row: doc_id, n_bytes, n_tokens, over_limit (more than `limit`
     tokens). A null or empty text has no tokens.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
-
     def work(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counter = PieceCounter(model_file)
         for batch in batches:
@@ -151,6 +151,4 @@ def count_tokens(docs: DataFrame, model_file: str, limit: int = 4096) -> DataFra
                     }
                 )
 
-    return docs.select("doc_id", "text").mapInPandas(
-        work, f"doc_id {kind}, n_bytes long, n_tokens long, over_limit boolean"
-    )
+    return map_by_id(docs.select("doc_id", "text"), work, "n_bytes long, n_tokens long, over_limit boolean")

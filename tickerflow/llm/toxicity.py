@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerflow.llm.columns import map_by_id
+
 # Word classes in English, German, French and Spanish.
 INSULTS = (
     "ass asshole bastard bitch clown coward creep disgusting dumb fool freak garbage hypocrite "
@@ -242,12 +244,10 @@ def score_toxicity(docs: DataFrame, grammar: Grammar, threshold: float = 0.7) ->
     Returns one row per input row: doc_id, score (0 to 1), predicted (1 from `threshold` up). A
     null or empty text has no abusive clause and gets the score of any text without one.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
-
     def work(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             scores = grammar.score(batch["text"].tolist())
             predicted = (scores >= threshold).astype("int32")
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores, "predicted": predicted})
 
-    return docs.select("doc_id", "text").mapInPandas(work, f"doc_id {kind}, score double, predicted int")
+    return map_by_id(docs.select("doc_id", "text"), work, "score double, predicted int")
