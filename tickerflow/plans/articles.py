@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerflow.operators import articles as ops
-from tickerflow.operators import search
+from tickerflow.operators import company_names, search
 from tickerflow.session import new_store_path
 from tickerflow.sinks import read_if_exists
 from tickerflow.sources.tables import read_table
@@ -57,3 +58,9 @@ def rank_articles(spark: SparkSession, root: str, query: str = 'profit "stock pr
     if read_if_exists(spark, f"{index}/articles") is None:
         search.write_index(ops.read_articles(read_table(spark, root, "wire_articles")).where("language = 'en'"), index)
     return search.rank_articles(spark, index, query, n)
+
+
+def discover_companies(spark: SparkSession, root: str, exchange: str = "NASDAQ") -> DataFrame:
+    """Companies in the news that the listings of one exchange lack, per article."""
+    known = read_table(spark, root, "listings").where(F.col("exchange") == exchange).select("name")
+    return company_names.discover_companies(read_table(spark, root, "wire_articles"), known)

@@ -182,9 +182,10 @@ def predict_prices(spark: SparkSession, root: str, start: str = "2023-05-01", en
     rows = materialize(modelling_rows(spark, root))
     forecasts = score_range(rows, stored_models(spark, root, models, rows), requested, start, end)
     target = target or new_store_path(spark, "predictions")
-    append_new(forecasts, target, ["stock", "feature_date"])
-    in_range = F.col("feature_date").isNull() | F.col("feature_date").between(start, end)
-    return spark.read.parquet(target).where(in_range).join(requested, "stock", "left_semi")
+    # That a stock had no rows is true of this range only, so it isn't stored.
+    append_new(forecasts.where("status <> 'no_data'"), target, ["stock", "feature_date"])
+    made = spark.read.parquet(target).where(F.col("feature_date").between(start, end))
+    return requested.join(made, "stock", "left").withColumn("status", F.coalesce("status", F.lit("no_data")))
 
 
 def next_bar_actuals(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
