@@ -15,7 +15,7 @@ from tickerflow.sources.tables import read_table
 
 
 def drop_unreadable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents whose text is in no language: null, blank or without a letter."""
+    """Leave out documents whose text has no letter or is in none of the languages learned."""
     return language.with_language(docs, language.train_on(docs, F.lit(True)))
 
 
