@@ -413,18 +413,18 @@ PRICE_INPUTS = ["prev_adj_close", "prev_ma_30", "prev_ma_200", "prev_high_52w",
 MISSING = -1e9
 
 
-def relative_rows(rows: DataFrame) -> DataFrame:
+def relative_rows(rows: DataFrame, *carried: str) -> DataFrame:
     """Pooled-model rows: prices and EPS over the day's price level, log volume; label close/level.
 
     The level is today's open or, where that is missing, the previous adjusted close, so no row
-    is lost. `open` itself enters as its change from the previous adjusted close.
+    is lost. `open` itself enters as its change from the previous adjusted close. Columns named in
+    `carried` are kept as they are.
     """
     levels = [F.when(F.col(c) > 0, F.col(c)) for c in ("open", "prev_adj_close")]
     rows = rows.withColumn("level", F.coalesce(*levels, F.lit(1.0)))
     o = F.col("level")
-    extra = [c for c in ("is_valid",) if c in rows.columns]
     return rows.where(F.col("target").isNotNull()).select(
-        "stock", "date", "level", "target", *extra,
+        "stock", "date", "level", "target", *carried,
         F.coalesce(levels[0] / levels[1], F.lit(MISSING)).alias("open"),
         *[F.coalesce(F.col(c) / o, F.lit(MISSING)).alias(c) for c in PRICE_INPUTS],
         F.coalesce(F.log1p(F.greatest(F.col("prev_volume").cast("double"), F.lit(0.0))), F.lit(MISSING)).alias(
@@ -439,8 +439,8 @@ def relative_rows(rows: DataFrame) -> DataFrame:
 TREE_INPUTS = ["open"] + PRICE_INPUTS + ["prev_volume", "prev_earnings_reported_eps", *feats.SENTIMENT_FEATURES]
 
 
-def assembled(rows: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=TREE_INPUTS, outputCol="features").transform(relative_rows(rows))
+def assembled(rows: DataFrame, *carried: str) -> DataFrame:
+    return VectorAssembler(inputCols=TREE_INPUTS, outputCol="features").transform(relative_rows(rows, *carried))
 
 
 def pooled_rmse(model, rows: DataFrame) -> float:
@@ -486,7 +486,7 @@ def tune_price_model(spark: SparkSession, root: str, trials: int = 100, trees: i
     """
     train = feats.with_split(feature_table(spark, root), 2).where(F.col("split") == "train").drop("cutoff", "split")
     inner = feats.with_split(train, 2).withColumn("is_valid", F.col("split") == "test")
-    rows = materialize(assembled(inner.select("stock", "date", "open", "target", "is_valid", *feats.FEATURES[1:])))
+    rows = materialize(assembled(inner, "is_valid"))
     valid_rows = rows.where(F.col("is_valid"))
     if rows.where(~F.col("is_valid")).isEmpty():
         trials = 0
