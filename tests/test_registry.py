@@ -70,6 +70,11 @@ def test_worse_boosted_model_does_not_replace(spark, sf001, tmp_path):
     # Labels doubled on purpose, so this model is far off.
     boosted.offer_model(models.gbt(SETTINGS, 5).fit(train.withColumn("label", F.col("label") * 2)), rows, store)
     assert boosted.stored_model(spark, store)[1] == kept
+    # On days that were easier, a worse model may have a lower error than the stored one once had.
+    cheap = rows.withColumns({"level": F.col("level") / 1000, "target": F.col("target") / 1000})
+    boosted.offer_model(models.gbt(SETTINGS, 5).fit(train.withColumn("label", F.col("label") * 2)), cheap, store)
+    assert boosted.stored_model(spark, store)[1] == kept
+    assert boosted.settings_of(boosted.stored_model(spark, store)[0]) == SETTINGS
 
 
 def test_too_little_history_gives_no_forecast(spark, sf001, monkeypatch):

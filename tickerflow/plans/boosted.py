@@ -64,21 +64,38 @@ def holdout_forecasts(model: GBTRegressionModel, rows: DataFrame) -> DataFrame:
     return scored.select("stock", "target", (F.col("prediction") * F.col("level")).alias("forecast"))
 
 
+def holdout_rmse(model: GBTRegressionModel, rows: DataFrame) -> float | None:
+    """RMSE of the model on the held-out rows, or None without any."""
+    error = F.col("target") - F.col("forecast")
+    return holdout_forecasts(model, rows).agg(F.sqrt(F.avg(error * error)).alias("rmse")).first()["rmse"]
+
+
 def stored_model(spark: SparkSession, store: str) -> tuple[GBTRegressionModel, float] | None:
-    """The model in force at `store` and its RMSE, or None when nothing was stored."""
+    """The model in force at `store` and its RMSE when it was trained, or None when nothing was stored."""
     kept = read_if_exists(spark, f"{store}/accuracy")
-    best = None if kept is None else kept.orderBy("rmse", "trained_at").first()
-    return None if best is None else (GBTRegressionModel.load(f"{store}/{best['model']}"), best["rmse"])
+    newest = None if kept is None else kept.orderBy(F.desc("trained_at"), "rmse").first()
+    return None if newest is None else (GBTRegressionModel.load(f"{store}/{newest['model']}"), newest["rmse"])
+
+
+def settings_of(model: GBTRegressionModel) -> dict:
+    """The settings that a model was trained with, as `gbt` takes them."""
+    return {
+        "learning_rate": model.getStepSize(),
+        "max_depth": model.getMaxDepth(),
+        "row_sampling": model.getSubsamplingRate(),
+        "feature_sampling": float(model.getFeatureSubsetStrategy()),
+    }
 
 
 def offer_model(model: GBTRegressionModel, rows: DataFrame, store: str) -> None:
-    """Store the model with training time and RMSE, if no stored one is as accurate."""
+    """Store the model with training time and RMSE, unless the stored one does as well on the same rows."""
     spark = rows.sparkSession
-    error = F.col("target") - F.col("forecast")
-    rmse = holdout_forecasts(model, rows).agg(F.sqrt(F.avg(error * error)).alias("rmse")).first()["rmse"]
+    rmse = holdout_rmse(model, rows)
     held = stored_model(spark, store)
-    if held is not None and (rmse is None or held[1] <= rmse):
-        return
+    if held is not None:
+        rival = holdout_rmse(held[0], rows)
+        if rmse is None or (rival is not None and rival <= rmse):
+            return
     name = f"model-{uuid.uuid4().hex}"
     model.write().save(f"{store}/{name}")
     entry = spark.range(1).select(
@@ -88,18 +105,22 @@ def offer_model(model: GBTRegressionModel, rows: DataFrame, store: str) -> None:
 
 
 def boosted_close_forecast(spark: SparkSession, root: str, store: str | None = None, train: bool = True,
-                           settings: dict | None = None, trees: int = 20) -> DataFrame:
+                           settings: dict | None = None, trees: int = 20, retune: bool = False) -> DataFrame:
     """Holdout accuracy and next close per stock, by the boosted-tree model kept at `store`.
 
     A new model is trained with `settings`, or with the best ones that `tune_price_model` finds,
-    and replaces the stored one only if its RMSE is lower. With `train=False` the stored model
-    forecasts at once. Stocks without training or held-out rows are left out, so tables too short
+    and replaces the stored one only if its RMSE on the same days is lower. That search runs for the
+    first model; later ones take over the stored model's settings, unless `retune` asks for a new
+    search. With `train=False` the stored model forecasts at once. Stocks without training or held-out rows are left out, so tables too short
     to train on give no rows.
     """
     store = store or new_store_path(spark, "boosted_close")
     rows = materialize(next_close_rows(feature_rows(spark, root)))
     known = rows.where("split = 'train' and label is not null")
     if train and not known.isEmpty():
+        held = None if settings or retune else stored_model(spark, store)
+        if held is not None:
+            settings = settings_of(held[0])
         settings = settings or tune_price_model(spark, root).where("best").first().asDict()
         offer_model(gbt(settings, trees).fit(known), rows, store)
     held = stored_model(spark, store)
