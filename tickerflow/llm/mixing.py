@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tickerflow.llm.columns import WORD
 from tickerflow.llm.storage import stored
 
-# Documents of a source are dealt over this many seeded groups, so no source is sorted as a whole.
-ORDER_GROUPS = 1024
+# Documents of a source are dealt over seeded groups, so no source is sorted as a whole. There are at
+# least this many, and so many that even a source with all documents has groups of limited size.
+LEAST_GROUPS, GROUP_DOCS = 1024, 20_000
 
 
 def source_targets(
@@ -75,13 +76,14 @@ def _sized(docs: DataFrame, seed: int, *carried: Column) -> DataFrame:
     draw = F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(seed))).otherwise(
         F.xxhash64("doc_id", F.lit(seed))
     )
+    groups = max(LEAST_GROUPS, docs.count() // GROUP_DOCS)
     return docs.select(
         *carried,
         "doc_id",
         "source",
         size.alias("size"),
         draw.alias("draw"),
-        F.pmod(draw, F.lit(ORDER_GROUPS)).cast("int").alias("part"),
+        F.pmod(draw, F.lit(groups)).cast("int").alias("part"),
     )
 
 
