@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tickerflow.operators.trees import TreeSettings, fit_trees
+from tickerflow.operators.trees import Boosting, TreeSettings, fit_trees
 from tickerflow.plans import stock_trees
 
 
@@ -44,6 +44,20 @@ def test_trees_match_exhaustive_search():
         assert np.allclose(fit_trees(x, y, s, 3).predict(x), want)
 
 
+def test_models_side_by_side_equal_models_alone():
+    draw = np.random.default_rng(4)
+    x, unseen = draw.normal(size=(90, 5)), draw.normal(size=(20, 5))
+    y = x[:, 0] * (x[:, 1] > 0) + draw.normal(size=90) / 4
+    settings = [stock_trees.trial_settings(t) for t in range(60)]
+    models = Boosting(x, y, settings, unseen)
+    models.grow(3)
+    assert np.allclose(models.forecast[:, 90:], [fit_trees(x, y, s, 3).predict(unseen) for s in settings])
+    # Models that stay go on from the trees they have.
+    models.keep(np.array([41, 7]))
+    models.grow(4)
+    assert np.allclose(models.forecast[:, 90:], [fit_trees(x, y, settings[t], 7).predict(unseen) for t in (41, 7)])
+
+
 def test_report_and_stored_models(spark, sf001, tmp_path):
     store = str(tmp_path / "trees")
     first = stock_trees.train_stock_trees(spark, sf001, 12, store).toPandas().set_index("stock").sort_index()

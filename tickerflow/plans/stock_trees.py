@@ -1,7 +1,7 @@
 """One boosted-tree model per stock, each with settings tuned for it, kept with its accuracy.
 
 Settings compete in rounds: all of them with few trees, the best quarter with more, and so on. Spark
-deals the pairs of stock and settings, so one stock's search runs in many tasks.
+deals the stocks, and a stock's settings grow their trees side by side.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from tickerflow.functions import utc_instant
 from tickerflow.operators import features as feats
 from tickerflow.operators import models as ops
 from tickerflow.operators.frames import by_stock, materialize
-from tickerflow.operators.trees import Trees, TreeSettings, fit_trees
+from tickerflow.operators.trees import Boosting, Trees, TreeSettings, fit_trees
 from tickerflow.plans.models import AS_OF, MISSING, feature_rows
 from tickerflow.session import new_store_path
 from tickerflow.sinks import read_if_exists
@@ -26,7 +26,6 @@ from tickerflow.sinks import read_if_exists
 MIN_TRAIN = 30
 # Trees per round, and how many times fewer settings each round has. The last count is the model's.
 ROUND_TREES, ROUND_SHARE = (5, 15, 40), 4
-TRIALS_PER_TASK = 10
 
 SETTINGS = (
     "learning_rate double, max_depth int, row_sampling double, feature_sampling double, gamma double, "
@@ -55,8 +54,9 @@ def trial_settings(trial: int) -> TreeSettings:
 
 
 def stock_histories(rows: DataFrame, months: int = 2) -> DataFrame:
-    """One row per stock with its days: part (train, valid or test), inputs, price level and target.
+    """One row per stock with its days in order: inputs (flat), price levels and targets.
 
+    The last `n_test` days are held out, and the last `n_valid` of the `n_train` before them choose settings.
     Prices count relative to the day's open, or to the last close where that is missing. A stock has
     one row per day, so even a century of them is small. Stocks with too few rows are left out.
     """
@@ -77,32 +77,60 @@ def stock_histories(rows: DataFrame, months: int = 2) -> DataFrame:
     days = levels.select("stock", F.struct("date", "part", x.alias("x"), "level", "target").alias("day"))
     packed = days.groupBy("stock").agg(F.sort_array(F.collect_list("day")).alias("days"))
     count = {p: F.size(F.filter("days", lambda d: d["part"] == p)) for p in ("train", "valid", "test")}
-    return packed.where((count["train"] >= MIN_TRAIN) & (count["test"] > 0)).withColumns({
-        "n_train": (count["train"] + count["valid"]).cast("long"), "n_test": count["test"].cast("long"),
-    })
+    return packed.where((count["train"] >= MIN_TRAIN) & (count["test"] > 0)).select(
+        "stock", F.flatten("days.x").alias("x"), *[F.col(f"days.{c}").cast("array<double>").alias(c) for c in ("level", "target")],
+        (count["train"] + count["valid"]).cast("long").alias("n_train"), count["valid"].cast("long").alias("n_valid"),
+        count["test"].cast("long").alias("n_test"),
+    )
 
 
-class History:
-    """A stock's days as arrays."""
+DAYS = ["x", "level", "target", "n_valid", "n_test"]
 
-    def __init__(self, days: Iterable[dict]):
-        frame = pd.DataFrame(list(days))
-        self.part, self.x = frame["part"].to_numpy(), np.stack(frame["x"]).astype(float)
-        self.level, self.target = frame["level"].to_numpy(float), frame["target"].to_numpy(float)
 
-    def fit(self, settings: TreeSettings, trees: int, parts: tuple[str, ...]) -> Trees:
-        """Trees for the close over the level, in units of its usual distance from 1."""
-        own = np.isin(self.part, parts)
-        moved = self.target[own] / self.level[own] - 1
+class History:
+    """A stock's days as arrays, from a row of `stock_histories`."""
+
+    def __init__(self, row):
+        self.level, self.target = row.level, row.target
+        self.x = row.x.reshape(len(self.level), -1)
+        held_out = len(self.level) - row.n_test
+        self.train, self.valid = slice(0, held_out - row.n_valid), slice(held_out - row.n_valid, held_out)
+        self.known, self.test = slice(0, held_out), slice(held_out, None)
+
+    def moves(self, days: slice) -> tuple[np.ndarray, float]:
+        """The close over the level, less 1, in units of its usual distance from 1; and that unit."""
+        moved = self.target[days] / self.level[days] - 1
         spread = float(moved.std()) or 1.0
-        found = fit_trees(self.x[own], moved / spread, settings, trees)
+        return moved / spread, spread
+
+    def fit(self, settings: TreeSettings, trees: int) -> Trees:
+        """Trees for the moves of all days that aren't held out."""
+        moved, spread = self.moves(self.known)
+        found = fit_trees(self.x[self.known], moved, settings, trees)
         found.value, found.base = found.value * spread, found.base * spread
         return found
 
-    def forecast(self, trees: Trees, part: str) -> tuple[np.ndarray, np.ndarray]:
-        """Target and forecast close of each day of a part."""
-        own = self.part == part
-        return self.target[own], self.level[own] * (1 + trees.predict(self.x[own]))
+    def forecast(self, trees: Trees) -> tuple[np.ndarray, np.ndarray]:
+        """Target and forecast close of each held-out day."""
+        return self.target[self.test], self.level[self.test] * (1 + trees.predict(self.x[self.test]))
+
+    def best_trial(self, trials: int) -> int:
+        """The trial with the lowest validation error, or training error without validation days.
+
+        Every round keeps the best quarter of the settings, and their models get more trees.
+        """
+        moved, spread = self.moves(self.train)
+        days = self.valid if self.valid.stop > self.valid.start else self.train
+        left, grown = np.arange(trials), 0
+        models = Boosting(self.x[self.train], moved, [trial_settings(t) for t in left], self.x[days], spread)
+        for trees in ROUND_TREES:
+            models.grow(trees - grown)
+            errors = [rmse(self.target[days], self.level[days] * (1 + f)) for f in models.forecast[:, len(moved):]]
+            trials, grown = max(1, trials // ROUND_SHARE), trees
+            best = np.lexsort([left, errors])[:trials]
+            models.keep(best)
+            left = left[best]
+        return int(left[0])
 
 
 def rmse(target: np.ndarray, forecast: np.ndarray) -> float:
@@ -115,33 +143,13 @@ def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def search_settings(histories: DataFrame, trials: int) -> DataFrame:
-    """The settings with the lowest validation error of each stock, as stock and trial.
+    """The settings with the lowest validation error of each stock, as stock and trial."""
+    def work(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [History(row).best_trial(trials) for row in batch.itertuples()]
+            yield pd.DataFrame({"stock": batch["stock"], "trial": found})
 
-    Every round drops three quarters of a stock's settings and gives the others more trees. That
-    takes about a third of the tree fits of trying all settings in full.
-    """
-    def score(trees: int):
-        def work(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for row in batch.itertuples():
-                    history = History(row.days)
-                    part = "valid" if (history.part == "valid").any() else "train"
-                    errors = [rmse(*history.forecast(history.fit(trial_settings(t), trees, ("train",)), part)) for t in row.trials]
-                    yield pd.DataFrame({"stock": row.stock, "trial": row.trials, "error": errors})
-
-        return work
-
-    left = histories.select("stock", F.explode(F.sequence(F.lit(0), F.lit(trials - 1))).alias("trial"))
-    for trees in ROUND_TREES:
-        tasks = left.groupBy("stock", F.floor(F.col("trial") / TRIALS_PER_TASK).alias("task")).agg(F.sort_array(F.collect_list("trial")).alias("trials"))
-        dealt = spread_out(histories.select("stock", "days").join(tasks, "stock"), "stock", "task")
-        scored = dealt.select("stock", "days", "trials").mapInPandas(score(trees), "stock string, trial int, error double")
-        scored = materialize(scored)
-        trials = max(1, trials // ROUND_SHARE)
-        order = Window.partitionBy("stock").orderBy(F.nanvl("error", F.lit(None)).asc_nulls_last(), "trial")
-        left = scored.withColumn("place", F.row_number().over(order)).where(F.col("place") <= trials).select("stock", "trial")
-    best = Window.partitionBy("stock").orderBy(F.nanvl("error", F.lit(None)).asc_nulls_last(), "trial")
-    return scored.withColumn("place", F.row_number().over(best)).where("place = 1").select("stock", "trial")
+    return spread_out(histories.select("stock", *DAYS), "stock").mapInPandas(work, "stock string, trial int")
 
 
 def fit_models(histories: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -152,10 +160,10 @@ def fit_models(histories: DataFrame, chosen: DataFrame) -> DataFrame:
     def work(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                history, settings = History(row.days), trial_settings(row.trial)
+                history, settings = History(row), trial_settings(row.trial)
                 out = {"stock": row.stock, "status": "failed"}
-                trees = history.fit(settings, ROUND_TREES[-1], ("train", "valid"))
-                target, forecast = history.forecast(trees, "test")
+                trees = history.fit(settings, ROUND_TREES[-1])
+                target, forecast = history.forecast(trees)
                 if np.isfinite(forecast).all():
                     held_out = [{"target": t, "forecast": f} for t, f in zip(target.tolist(), forecast.tolist())]
                     out |= {"status": "ok", "settings": asdict(settings), "trees": stored_trees(trees), "held_out": held_out}
@@ -163,7 +171,7 @@ def fit_models(histories: DataFrame, chosen: DataFrame) -> DataFrame:
                 yield pd.DataFrame([out], columns=["stock", "status", "settings", "trees", "rmse", "held_out"])
 
     schema = f"stock string, status string, settings struct<{SETTINGS}>, trees struct<{TREES}>, rmse double, held_out array<struct<target double, forecast double>>"
-    return spread_out(histories.select("stock", "days").join(chosen, "stock"), "stock").mapInPandas(work, schema)
+    return spread_out(histories.select("stock", *DAYS).join(chosen, "stock"), "stock").mapInPandas(work, schema)
 
 
 def stored_trees(trees: Trees) -> dict:
@@ -176,9 +184,9 @@ def forecast_held_out(histories: DataFrame, models: DataFrame) -> DataFrame:
         for batch in batches:
             for row in batch.itertuples():
                 trees = Trees(**{k: v if k == "base" else np.array(v) for k, v in row.trees.items()})
-                yield pd.DataFrame({"stock": [row.stock], "held_rmse": [rmse(*History(row.days).forecast(trees, "test"))]})
+                yield pd.DataFrame({"stock": [row.stock], "held_rmse": [rmse(*History(row).forecast(trees))]})
 
-    return histories.select("stock", "days").join(models.select("stock", "trees"), "stock").mapInPandas(work, "stock string, held_rmse double")
+    return histories.select("stock", *DAYS).join(models.select("stock", "trees"), "stock").mapInPandas(work, "stock string, held_rmse double")
 
 
 def train_stock_trees(spark: SparkSession, root: str, trials: int = 100, store: str | None = None, as_of=AS_OF) -> DataFrame:
