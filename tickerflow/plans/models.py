@@ -3,13 +3,13 @@
 Per-stock linear models come from `operators.models` (normal equations built
 by Spark aggregates). The pooled boosted-tree jobs use MLlib's
 `GBTRegressor` on all stocks at once, with prices expressed relative to the
-day's open so stocks of any price level share one model.
+day's open so stocks of any price level share one model. The search for its
+settings grows the same kind of trees for all trials together (`operators.tree_search`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
@@ -25,6 +25,7 @@ from tickerflow.operators.frames import by_stock, materialize
 from tickerflow.operators.news import clean_mention_rows, daily_sentiment
 from tickerflow.operators.prices import INDICATOR_COLUMNS, price_indicators
 from tickerflow.operators.ranking import top_n, top_n_per_group
+from tickerflow.operators.tree_search import validation_rmse
 from tickerflow.plans import common
 from tickerflow.session import new_store_path
 from tickerflow.sinks import append_new, replace_table
@@ -443,12 +444,6 @@ def assembled(rows: DataFrame, *carried: str) -> DataFrame:
     return VectorAssembler(inputCols=TREE_INPUTS, outputCol="features").transform(relative_rows(rows, *carried))
 
 
-def pooled_rmse(model, rows: DataFrame) -> float:
-    """RMSE in price units of a relative-close model on the given rows."""
-    pred = model.transform(rows).select(((F.col("prediction") * F.col("level") - F.col("target")) ** 2).alias("se"))
-    return float(pred.agg(F.sqrt(F.avg("se"))).first()[0])
-
-
 def trial_settings(trial: int) -> dict:
     """Seeded random setting of one trial: learning rate log-uniform, depth, sampling rates."""
     rng = np.random.default_rng(trial)
@@ -476,29 +471,24 @@ def gbt(settings: dict | None = None, trees: int = 20, seed: int = 42, early_sto
 
 
 def tune_price_model(spark: SparkSession, root: str, trials: int = 100, trees: int = 20,
-                     parallel: int = 8) -> DataFrame:
+                     rows: DataFrame | None = None) -> DataFrame:
     """Random search over boosted-tree settings, scored on time-ordered validation rows.
 
     Validation is the last two calendar months of each stock's training rows;
     test rows never take part. Boosting stops early once the validation error
-    stalls, as the searched model would in use. Trials run as concurrent Spark
-    jobs over one checkpointed copy of the training rows. Without any such rows there are no trials.
+    grows, as the searched model would in use. All trials grow their trees in the
+    same passes over one stored copy of the training rows. Without any such rows there are no
+    trials. `rows` are feature rows that the caller has already.
     """
-    train = feats.with_split(feature_table(spark, root), 2).where(F.col("split") == "train").drop("cutoff", "split")
+    table = feature_table(spark, root) if rows is None else feats.feature_table(rows)
+    train = feats.with_split(table, 2).where(F.col("split") == "train").drop("cutoff", "split")
     inner = feats.with_split(train, 2).withColumn("is_valid", F.col("split") == "test")
-    rows = materialize(assembled(inner, "is_valid"))
-    valid_rows = rows.where(F.col("is_valid"))
-    if rows.where(~F.col("is_valid")).isEmpty():
+    ready = materialize(relative_rows(inner, "is_valid"))
+    if ready.where(~F.col("is_valid")).isEmpty():
         trials = 0
-
-    def run(trial: int):
-        s = trial_settings(trial)
-        model = gbt(s, trees, early_stop=True).fit(rows)
-        return (trial, s["learning_rate"], s["max_depth"], s["row_sampling"], s["feature_sampling"],
-                pooled_rmse(model, valid_rows))
-
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        results = list(pool.map(run, range(trials)))
+    settings = [trial_settings(t) for t in range(trials)]
+    errors = validation_rmse(ready, TREE_INPUTS, settings, trees) if trials else []
+    results = [(t, *s.values(), e) for t, (s, e) in enumerate(zip(settings, errors))]
     table = spark.createDataFrame(
         results, "trial int, learning_rate double, max_depth int, row_sampling double, feature_sampling double, rmse double"
     )
