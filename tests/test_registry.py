@@ -77,6 +77,16 @@ def test_worse_boosted_model_does_not_replace(spark, sf001, tmp_path):
     assert boosted.settings_of(boosted.stored_model(spark, store)[0]) == SETTINGS
 
 
+def test_search_and_forecast_share_the_feature_rows(spark, sf001, monkeypatch):
+    made = []
+    for module in (boosted, models):
+        monkeypatch.setattr(module, "feature_rows", lambda *a, build=module.feature_rows: made.append(1) or build(*a))
+    search = models.tune_price_model
+    monkeypatch.setattr(boosted, "tune_price_model", lambda *a, **k: search(*a, trials=2, trees=2, **k))
+    assert boosted.boosted_close_forecast(spark, sf001, trees=2).count() > 0
+    assert len(made) == 1
+
+
 def test_too_little_history_gives_no_forecast(spark, sf001, monkeypatch):
     none = models.feature_rows(spark, sf001).limit(0)
     monkeypatch.setattr(boosted, "feature_rows", lambda spark, root: none)

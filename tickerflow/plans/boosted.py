@@ -115,13 +115,16 @@ def boosted_close_forecast(spark: SparkSession, root: str, store: str | None = N
     to train on give no rows.
     """
     store = store or new_store_path(spark, "boosted_close")
-    rows = materialize(next_close_rows(feature_rows(spark, root)))
+    features = feature_rows(spark, root)
+    if train:
+        features = materialize(features)
+    rows = materialize(next_close_rows(features))
     known = rows.where("split = 'train' and label is not null")
     if train and not known.isEmpty():
         held = None if settings or retune else stored_model(spark, store)
         if held is not None:
             settings = settings_of(held[0])
-        settings = settings or tune_price_model(spark, root).where("best").first().asDict()
+        settings = settings or tune_price_model(spark, root, rows=features).where("best").first().asDict()
         offer_model(gbt(settings, trees).fit(known), rows, store)
     held = stored_model(spark, store)
     if held is None:
