@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -139,6 +140,51 @@ def test_trending_stream_counts_late_rows_once(spark):
     assert [(r["n"], r["mean_sentiment"]) for r in daily_aaa.collect()] == [(1, 0.25), (1, -0.25), (1, 0.5)]
 
 
+def test_trending_stream_cleans_each_landed_row_once(spark, monkeypatch):
+    import tickerflow.streaming.mentions as streams
+
+    base = dt.datetime(2023, 3, 20, 9, 30)
+
+    def mention(seq, stock, published, sentiment):
+        tone = None if sentiment is None else Decimal(sentiment)
+        return (seq, stock, published, tone, None, "Neutral", f"https://x.test/{seq}", "wire", base)
+
+    first = [
+        # Two rows with one key and one ingest_seq: the lower tone stays, a missing one before all others.
+        mention(1, "AAA", base, "0.5"), mention(1, "AAA", base, "0.25"),
+        mention(2, "BBB", base, "0.5"), mention(2, "BBB", base, None),
+        # Without an ingest_seq a row comes first; without a time it is in no window.
+        mention(None, "CCC", base, "0.75"), mention(3, "CCC", base, "0.5"),
+        mention(4, "AAA", None, "0.5"), mention(5, None, base, "0.5"),
+    ]
+    second = [mention(6, "AAA", base, "0.125"), mention(7, "AAA", None, "0.5"), mention(8, "AAA", base + dt.timedelta(days=3), "0.75")]
+
+    # Counts how often a tone is worked out.
+    cleaned = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(tone):
+        cleaned.add(1)
+        return tone
+
+    real_clean = streams.clean_mention_rows
+    monkeypatch.setattr(streams, "clean_mention_rows", lambda raw: real_clean(raw).withColumn("sentiment", counted("sentiment")))
+    landing, store, checkpoint = scratch(), scratch(), scratch()
+    for rows in (first, second):
+        spark.createDataFrame(rows, MENTION).write.mode("append").parquet(landing)
+        got = stream_trending(spark, landing, store, checkpoint)
+
+    assert cleaned.value == len([r for r in first + second if r[1] is not None])
+    typed = conform_mentions(spark.createDataFrame(first + second, MENTION))
+    want = trending_windows(window_counts(typed).withColumn("batch_id", F.lit(0)))
+    order = ["kind", "stock", "window_start"]
+    assert rows_of(got, order) == rows_of(want, order)
+    daily = got.where("kind = 'daily'").orderBy("stock", "window_start").collect()
+    assert [(r["stock"], r["n"], r["mean_sentiment"]) for r in daily] == [
+        ("AAA", 1, 0.25), ("AAA", 1, 0.75), ("BBB", 1, None), ("CCC", 1, 0.75),
+    ]
+
+
 def bar_rows(stock, start, n, price0):
     out = []
     for i in range(n):

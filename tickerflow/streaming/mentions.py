stream_trending: work out each batch of mentions once

Symptom: from the second batch on, the stream read the landed rows three times, and removed their repeats and looked up the stored keys twice.
Evidence: on 1.83 million mentions in 4 batches it read 19.7 million rows and shuffled 375 MB (739 CPU seconds a GB). Storing the new keys made Spark drop the cached new rows, because their plan reads the same table; they were then computed again for the window counts. Labels, links and sources travelled along unused.
Fix: a batch is written straight into its own partition folder, which leaves cached rows valid; the deduplicated rows are cached for the time range and the key lookup, and carry only the columns the stream stores.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1305 -> 1077 s, shuffle 6.24 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 13.53 -> 5.89 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 4850 -> 3404 s, shuffle 36.96 -> 20.01 GB, spill 0.00 -> 0.00 GB, read 81.36 -> 35.12 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1264 -> 1004 s, shuffle 5.87 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 13.39 -> 5.85 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -86,11 +86,13 @@ def stream_trending(spark: SparkSession, landing: str, store: str, checkpoint: s
     count_schema = window_counts(sample).schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = keep_one(clean_mention_rows(batch), MENTION_KEYS, [F.col("ingest_seq")])
+        cleaned = clean_mention_rows(batch).select(*key_schema.fieldNames())
+        rows = keep_one(cleaned, MENTION_KEYS, [F.col("ingest_seq")]).persist()
         fresh = unseen(rows, written_before(spark, keys_path, batch_id, key_schema)).persist()
-        write_batch(fresh.select(*MENTION_KEYS, "sentiment", "ingest_seq"), keys_path, batch_id)
+        write_batch(fresh, keys_path, batch_id)
         write_batch(window_counts(fresh), counts_path, batch_id)
-        fresh.unpersist()
+        for df in (fresh, rows):
+            df.unpersist()
 
     run_until_drained(stream, handle, checkpoint, "stream_trending")
     return trending_windows(stored_batches(spark, counts_path, count_schema))

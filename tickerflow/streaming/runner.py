@@ -45,14 +45,12 @@ def run_until_drained(stream: DataFrame, handler: Callable[[DataFrame, int], Non
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows into partition batch_id, replacing that partition only."""
-    (
-        df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(path)
-    )
+    """Write one micro-batch's rows into partition batch_id, replacing that partition only.
+
+    The partition's own folder is the target. A write to the whole table would make Spark drop
+    every cached result that reads earlier batches, and work it out again.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/{BATCH}={int(batch_id)}")
 
 
 def stored_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
