@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -307,3 +308,28 @@ def test_a_batch_writes_the_state_of_its_own_stocks(spark, monkeypatch):
     changed = spark.read.parquet(f"{store}/tail/changed").groupBy("batch_id").agg(F.sort_array(F.collect_set("stock"))).collect()
     assert {b: s for b, s in changed} == {1: ["AAA", "BBB"], 2: ["AAA"], 4: ["AAA"], 5: ["BBB"]}
     assert {r[0] for r in spark.read.parquet(f"{store}/tail/all").select("batch_id").distinct().collect()} == {0, 3}
+
+
+def test_replaced_tails_are_not_read_again(spark):
+    start = dt.date(2021, 1, 1)
+    bars = bar_rows("AAA", start, 420, 10.0) + bar_rows("BBB", start, 420, 50.0)
+    cut = start + dt.timedelta(days=400)
+    later = [b for b in bars if b[1] >= cut]
+    no_ticker, no_date = (None, *later[0][1:]), ("AAA", None, *later[0][2:])
+    first, second = ([b for b in later if (b[1] - cut).days // 5 == i] for i in (0, 1))
+    last = [b for b in later if (b[1] - cut).days >= 10 and b[0] == "AAA"]
+
+    hist_dir, landing, store, checkpoint = f"{scratch()}/history", scratch(), scratch(), scratch()
+    spark.createDataFrame([b for b in bars if b[1] < cut], BAR).write.parquet(hist_dir)
+    for i, part in enumerate([[no_ticker], first, [*second, *second, no_date], last]):
+        if i == 3:
+            # Both stocks changed again after batch 1; its tails are made unreadable for the test.
+            for file in Path(store, "tail/changed/batch_id=1").glob("part-*"):
+                file.write_text("not a table")
+        spark.createDataFrame(part, BAR).write.mode("append").parquet(landing)
+        got = stream_indicators(spark, hist_dir, landing, store, checkpoint)
+
+    landed = spark.createDataFrame([b for b in bars if b[1] < cut] + first + second + last, BAR)
+    want = with_indicators(clean_bars(landed)).where(F.col("date") >= F.lit(cut)).select(*OUTPUT)
+    assert want.count() == 30
+    assert rows_of(got, ["stock", "date"]) == rows_of(want, ["stock", "date"])

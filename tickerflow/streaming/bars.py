@@ -10,6 +10,8 @@ with the stored history.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -49,22 +51,28 @@ def last_bars(bars: DataFrame, n: int = TAIL) -> DataFrame:
     return top_n_per_group(bars, ["stock"], [F.col("date").desc()], n).drop("rank")
 
 
-def newest_batch(stored: DataFrame) -> int | None:
-    """The latest micro-batch that wrote to a table of `write_batch`."""
-    return stored.agg(F.max(BATCH)).first()[0]
+def newest_batch(stored: DataFrame, batch_id: int) -> int | None:
+    """The latest micro-batch before `batch_id` that wrote to a table of `write_batch`, by its folder names."""
+    found = [int(n) for file in stored.inputFiles() for n in re.findall(rf"/{BATCH}=(\d+)/[^/]*$", file)]
+    return max((n for n in found if n < batch_id), default=None)
 
 
-def kept_tails(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> tuple[DataFrame, int] | None:
+def kept_tails(spark: SparkSession, path: str, batch_id: int, schema: StructType,
+               streamed: DataFrame) -> tuple[DataFrame, int] | None:
     """Every stock's tail before a micro-batch, and how many batches ago all of them were written.
 
     That is the last complete copy, with the tails of stocks that changed since then in their place.
+    A batch changes the tails of the stocks it brings bars for, so the `streamed` bars, far fewer
+    than those of the tails, tell which batch wrote a stock's latest tail.
     """
     full = written_before(spark, f"{path}/all", batch_id, schema)
-    written = newest_batch(full)
+    written = newest_batch(full, batch_id)
     if written is None:
         return None
-    changed = written_before(spark, f"{path}/changed", batch_id, schema).where(F.col(BATCH) > written)
-    latest = changed.groupBy("stock").agg(F.max(BATCH).alias(BATCH))
+    latest = streamed.where(F.col(BATCH) > written).groupBy("stock").agg(F.max(BATCH).alias(BATCH))
+    # At most COPY_EVERY numbers; the folders of tails that were all replaced since are not read.
+    current = [r[0] for r in latest.select(BATCH).distinct().collect()]
+    changed = written_before(spark, f"{path}/changed", batch_id, schema).where(F.col(BATCH).isin(current))
     same = full.where(F.col(BATCH) == written).join(latest.select("stock"), "stock", "left_anti")
     tails = same.unionByName(changed.join(latest, ["stock", BATCH], "left_semi")).drop(BATCH)
     return tails, int(batch_id) - written
@@ -93,9 +101,12 @@ def stream_indicators(spark: SparkSession, history: str, landing: str, store: st
         write_batch(fresh, bars_path, batch_id)
         starts = fresh.groupBy("stock").agg(F.min("date").alias("_from")).persist()
 
-        kept = kept_tails(spark, tail_path, batch_id, clean_schema)
+        streamed = written_before(spark, bars_path, batch_id, bar_schema)
+        kept = kept_tails(spark, tail_path, batch_id, clean_schema, streamed)
         tails, age = kept or (last_bars(clean_bars(stored)), COPY_EVERY)
-        tail = tails.join(starts.select("stock"), "stock", "left_semi").persist()
+        tail = tails.join(starts.select("stock"), "stock", "left_semi")
+        # A batch that writes the tails of all stocks reads them all again at its end.
+        held = (tails if age >= COPY_EVERY else tail).persist()
 
         # Stocks whose earliest new bar has fewer than WARMUP held bars
         # before it while the tail is full (so older bars exist): only these
@@ -107,7 +118,7 @@ def stream_indicators(spark: SparkSession, history: str, landing: str, store: st
         rebuild = reach.where((F.col("_before") < WARMUP) & (F.col("_held") >= TAIL)).select("stock")
         prior = tail
         if rebuild.limit(1).count():
-            everything = stored.unionByName(written_before(spark, bars_path, batch_id, bar_schema).select(*BAR_COLUMNS))
+            everything = stored.unionByName(streamed.select(*BAR_COLUMNS))
             prior = prior.join(rebuild, "stock", "left_anti").unionByName(
                 finite_bars(everything.join(rebuild, "stock", "left_semi")).select(*clean_schema.fieldNames())
             )
@@ -125,7 +136,7 @@ def stream_indicators(spark: SparkSession, history: str, landing: str, store: st
             write_batch(others.unionByName(changed), f"{tail_path}/all", batch_id)
         else:
             write_batch(changed, f"{tail_path}/changed", batch_id)
-        for df in (fresh, starts, tail, bars):
+        for df in (fresh, starts, held, bars):
             df.unpersist()
 
     run_until_drained(landed_stream(spark, landing, files_per_batch), handle, checkpoint, "stream_indicators")
