@@ -87,3 +87,23 @@ def test_learning_rate_changes_the_fit_and_no_row_is_lost(spark):
     fits = [gbt({"learning_rate": r, **settings}, 8, early_stop=True).fit(ready) for r in (0.01, 0.5)]
     errors = [m.transform(ready).agg(F.avg((F.col("prediction") - F.col("label")) ** 2)).first()[0] for m in fits]
     assert all(m.getNumTrees > 1 for m in fits) and errors[0] != errors[1]
+
+
+def test_related_stocks_send_links_once_and_score_both_directions(spark):
+    from tickerflow.operators.news import related_stocks
+
+    # Made up: repeated rows, an article without a link, and links that differ in case only.
+    named = {"a": "AAA BBB CCC BBB", "b": "AAA BBB", "A": "AAA CCC", "d": "DDD", None: "AAA DDD AAA EEE", "": "CCC EEE"}
+    rows = [(url, stock) for url, stocks in named.items() for stock in stocks.split()]
+    related = related_stocks(spark.createDataFrame(rows, "article_url string, stock string"), 2)
+
+    articles = {s: {url for url, stock in rows if stock == s} for _, s in rows}
+    want = []
+    for stock, own in articles.items():
+        shared = {other: len((own & theirs) - {None}) for other, theirs in articles.items() if other != stock}
+        scored = [(-n / (len(own) + len(articles[other]) - n), other, n) for other, n in shared.items() if n]
+        want += [(stock, i, other, n, -s) for i, (s, other, n) in enumerate(sorted(scored)[:2], 1)]
+    assert sorted(tuple(r) for r in related.collect()) == sorted(want)
+    plan = related._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    sent = [line for line in plan.splitlines() if "Exchange hashpartitioning(article_url" in line and "ReusedExchange" not in line]
+    assert len(sent) == 1

related_stocks: send article links once and score each pair once

Symptom: the query shuffled many times what it read, mostly article links.
Evidence: on 1.83 million mentions it wrote 431 MB of shuffle and took 82 CPU seconds in tasks. After the mentions were made unique, links were sent again to find each article's distinct stocks and again to join the articles with themselves; every pair of stocks was then joined in both directions.
Fix: one grouping by link gathers an article's stocks, and its pairs are made from that list without a join. A pair is scored in one direction and then turned round.
Effect: at 1 GB of input CPU 675 -> 578 s, shuffle 4.79 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 2901 -> 2203 s, shuffle 30.54 -> 13.81 GB, spill 0.00 -> 0.00 GB, read 2.33 -> 2.33 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 672 -> 611 s, shuffle 4.67 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -285,17 +285,26 @@ def related_stocks(mentions: DataFrame, n: int = 10) -> DataFrame:
     An article counts once per stock, however often the mention was stored. `similarity` is the
     share of articles naming both among those naming either; ties go to the lower ticker.
     """
-    named = mentions.select("article_url", "stock").distinct()
-    counts = named.groupBy("stock").agg(F.count(F.lit(1)).alias("articles"))
-    # An article names few stocks; one that names more pairs can't exceed those of the stock universe.
-    left, right = named, named.withColumnRenamed("stock", "related")
-    pairs = left.join(right, "article_url").where("stock < related").groupBy("stock", "related").agg(F.count(F.lit(1)).alias("together"))
-    both = pairs.unionByName(pairs.select(F.col("related").alias("stock"), F.col("stock").alias("related"), "together"))
+    # An article's stocks are gathered once, bounded by the stock universe, so links travel only once.
+    articles = mentions.groupBy("article_url").agg(F.collect_set("stock").alias("stocks"))
+    counts = articles.select(F.explode("stocks").alias("stock")).groupBy("stock").agg(F.count(F.lit(1)).alias("articles"))
+    # Mentions without a link count for their stock but tie it to no other.
+    linked = F.when(F.col("article_url").isNotNull(), F.col("stocks"))
+    pairs = (
+        articles.select("stocks", F.explode(linked).alias("stock"))
+        .select("stock", F.explode("stocks").alias("related"))
+        .where("stock < related")
+        .groupBy("stock", "related")
+        .agg(F.count(F.lit(1)).alias("together"))
+    )
     either = F.col("own") + F.col("other") - F.col("together")
-    scored = (
-        both.join(counts.withColumnRenamed("articles", "own"), "stock")
+    # Both measures are the same in either direction, so each pair is scored once and then turned round.
+    half = (
+        pairs.join(counts.withColumnRenamed("articles", "own"), "stock")
         .join(counts.select(F.col("stock").alias("related"), F.col("articles").alias("other")), "related")
         .withColumn("similarity", F.col("together") / either)
     )
+    ways = F.array(F.struct("stock", "related"), F.struct(F.col("related").alias("stock"), F.col("stock").alias("related")))
+    scored = half.select(F.inline(ways), "together", "similarity")
     ranked = top_n_per_group(scored, ["stock"], [F.col("similarity").desc(), F.col("related").asc()], n)
     return ranked.select("stock", "rank", "related", "together", "similarity")
